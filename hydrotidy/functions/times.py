@@ -10,80 +10,87 @@ and invalid dates such as 31 February become null instead of failing the job.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from hydrotidy.functions.text import strip_ws
 
 
-@dataclass(frozen=True)
-class Layout:
-    """One accepted text layout: a whole-text regex and the group of each field."""
-
-    name: str
-    regex: str
-    day: int
-    month: int
-    year: int
-    hour: int | None = None
-    minute: int | None = None
-    second: int | None = None
-
-
-_D = r"([0-9]{2})"
-_Y = r"([0-9]{4})"
-
-# Day-first layouts in the order they are tried, then the ISO fallbacks.
+# Accepted text layouts, written as datetime patterns.  Only the digit fields
+# dd, MM, yyyy, HH, mm and ss occur; each must be written with exactly that
+# many digits.
 DAY_FIRST_LAYOUTS = (
-    Layout("dd-MM-yyyy HH:mm:ss", rf"^{_D}-{_D}-{_Y} {_D}:{_D}:{_D}$", 1, 2, 3, 4, 5, 6),
-    Layout("dd-MM-yyyy HH:mm", rf"^{_D}-{_D}-{_Y} {_D}:{_D}$", 1, 2, 3, 4, 5),
-    Layout("dd/MM/yyyy HH:mm:ss", rf"^{_D}/{_D}/{_Y} {_D}:{_D}:{_D}$", 1, 2, 3, 4, 5, 6),
-    Layout("dd/MM/yyyy HH:mm", rf"^{_D}/{_D}/{_Y} {_D}:{_D}$", 1, 2, 3, 4, 5),
-    Layout("dd-MM-yyyy", rf"^{_D}-{_D}-{_Y}$", 1, 2, 3),
-    Layout("dd/MM/yyyy", rf"^{_D}/{_D}/{_Y}$", 1, 2, 3),
-    Layout("yyyy-MM-dd HH:mm:ss", rf"^{_Y}-{_D}-{_D} {_D}:{_D}:{_D}$", 3, 2, 1, 4, 5, 6),
-    Layout("yyyy-MM-dd", rf"^{_Y}-{_D}-{_D}$", 3, 2, 1),
+    "dd-MM-yyyy HH:mm:ss",
+    "dd-MM-yyyy HH:mm",
+    "dd/MM/yyyy HH:mm:ss",
+    "dd/MM/yyyy HH:mm",
+    "dd-MM-yyyy",
+    "dd/MM/yyyy",
+    "yyyy-MM-dd HH:mm:ss",
+    "yyyy-MM-dd",
 )
 
 # Month-first readings of the same shapes, tried first when day_first=False.
 MONTH_FIRST_LAYOUTS = (
-    Layout("MM-dd-yyyy HH:mm:ss", rf"^{_D}-{_D}-{_Y} {_D}:{_D}:{_D}$", 2, 1, 3, 4, 5, 6),
-    Layout("MM-dd-yyyy HH:mm", rf"^{_D}-{_D}-{_Y} {_D}:{_D}$", 2, 1, 3, 4, 5),
-    Layout("MM/dd/yyyy HH:mm:ss", rf"^{_D}/{_D}/{_Y} {_D}:{_D}:{_D}$", 2, 1, 3, 4, 5, 6),
-    Layout("MM/dd/yyyy HH:mm", rf"^{_D}/{_D}/{_Y} {_D}:{_D}$", 2, 1, 3, 4, 5),
-    Layout("MM-dd-yyyy", rf"^{_D}-{_D}-{_Y}$", 2, 1, 3),
-    Layout("MM/dd/yyyy", rf"^{_D}/{_D}/{_Y}$", 2, 1, 3),
+    "MM-dd-yyyy HH:mm:ss",
+    "MM-dd-yyyy HH:mm",
+    "MM/dd/yyyy HH:mm:ss",
+    "MM/dd/yyyy HH:mm",
+    "MM-dd-yyyy",
+    "MM/dd/yyyy",
 )
 
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss"
 
-
-def _field(s: Column, regex: str, group: int | None) -> Column:
-    if group is None:
-        return F.lit(0)
-    return F.regexp_extract(s, regex, group).try_cast("int")
-
-
-def _parse_layout(s: Column, layout: Layout) -> Column:
-    second = _field(s, layout.regex, layout.second)
-    made = F.try_make_timestamp_ntz(
-        _field(s, layout.regex, layout.year),
-        _field(s, layout.regex, layout.month),
-        _field(s, layout.regex, layout.day),
-        _field(s, layout.regex, layout.hour),
-        _field(s, layout.regex, layout.minute),
-        second,
-    )
-    # make_timestamp rolls second 60 into the next minute; a real time never has it.
-    return F.when(s.rlike(layout.regex) & (second < 60), made)
-
-
-def parse_timestamp(c: Column, layouts: tuple[Layout, ...] = DAY_FIRST_LAYOUTS) -> Column:
-    """First layout that fits the trimmed text and names a real instant; else null."""
-    s = strip_ws(c)
-    return F.coalesce(*[_parse_layout(s, layout) for layout in layouts])
+_FIELDS = ("yyyy", "MM", "dd", "HH", "mm", "ss")
+_CANONICAL = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_NOT_CANONICAL = r"^(?![0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$).*$"
+
+
+def layout_rewrite(layout: str) -> tuple[str, str]:
+    """Anchored regex for a layout and the replacement that writes it as ``yyyy-MM-dd HH:mm:ss``."""
+    regex = "^"
+    group: dict[str, int] = {}
+    rest = layout
+    while rest:
+        for f in _FIELDS:
+            if rest.startswith(f):
+                group[f] = len(group) + 1
+                regex += f"([0-9]{{{len(f)}}})"
+                rest = rest[len(f):]
+                break
+        else:
+            ch = rest[0]
+            regex += "\\" + ch if ch in r".^$*+?()[]{}|\/" else ch
+            rest = rest[1:]
+    regex += "$"
+
+    def ref(f: str) -> str:
+        return f"${group[f]}" if f in group else "00"
+
+    replacement = f"{ref('yyyy')}-{ref('MM')}-{ref('dd')} {ref('HH')}:{ref('mm')}:{ref('ss')}"
+    return regex, replacement
+
+
+def _canonical_text(s: Column, layouts: tuple[str, ...]) -> Column:
+    out = s
+    for layout in layouts:
+        regex, replacement = layout_rewrite(layout)
+        out = F.regexp_replace(out, regex, replacement)
+    # Anything not rewritten into the canonical form cannot be a valid time.
+    return F.regexp_replace(out, _NOT_CANONICAL, "invalid")
+
+
+def parse_timestamp(c: Column, layouts: tuple[str, ...] = DAY_FIRST_LAYOUTS) -> Column:
+    """First layout that fits the trimmed text and names a real instant; else null.
+
+    Each layout is an anchored rewrite into ``yyyy-MM-dd HH:mm:ss``; the
+    layouts have distinct shapes, so at most one applies, and the canonical
+    text is cast to ``timestamp_ntz`` with ``try_cast``, which rejects
+    impossible dates such as 31 February.  Every step is evaluated once per
+    value and no time zone is involved.
+    """
+    return _canonical_text(strip_ws(c), layouts).try_cast("timestamp_ntz")
 
 
 def parse_day_first(c: Column) -> Column:
@@ -100,7 +107,11 @@ def normalize_date_text(c: Column, day_first: bool = True) -> Column:
     """Rewrite a date cell as fixed text when it parses; otherwise keep it as is.
 
     Plain numbers never match a date layout, so numeric columns whose names
-    happen to contain 'date' or 'dt' pass through untouched.
+    happen to contain 'date' or 'dt' pass through untouched.  With
+    ``day_first=False`` a month-first reading is tried first and the
+    day-first one only when the month-first date is impossible.
     """
-    layouts = DAY_FIRST_LAYOUTS if day_first else MONTH_FIRST_LAYOUTS + DAY_FIRST_LAYOUTS
-    return F.coalesce(format_timestamp(parse_timestamp(c, layouts)), c)
+    parsed = parse_day_first(c)
+    if not day_first:
+        parsed = F.coalesce(parse_timestamp(c, MONTH_FIRST_LAYOUTS), parsed)
+    return F.coalesce(format_timestamp(parsed), c)

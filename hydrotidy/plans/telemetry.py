@@ -33,7 +33,6 @@ from hydrotidy.sources.headers import (
     RAINFALL_METRICS,
     MetricProfile,
     Role,
-    clean_names,
     roles_with,
     with_measure,
     with_roles,
@@ -74,9 +73,7 @@ def feed_plan(
     if routes is not None:
         files = files.where(route(F.col("file_name")).isin(*routes))
     files = with_measure(with_roles(files, roles), metrics)
-    names = clean_names(F.col("header"))
-    for c in PLACE_COLUMNS:
-        files = files.withColumn(f"has_{c.lower()}", F.array_contains(names, c))
+    files = files.withColumns({f"has_{c.lower()}": F.array_contains(F.col("header_clean"), c) for c in PLACE_COLUMNS})
     missing = F.lit(False)
     for r in required:
         missing = missing | (~F.col(f"has_{r}") if r in PLACE_KEYS else F.col(f"{r}_pos").isNull())
@@ -86,7 +83,9 @@ def feed_plan(
         .when(missing, "failed")
         .otherwise("cleaned")
     )
-    return files.withColumn("status", status)
+    # The plan is one small row per file, read several times (role names,
+    # broadcast, audit); a checkpoint keeps it from being re-derived each time.
+    return cut_lineage(files.withColumn("status", status))
 
 
 PLACE_COLUMNS = ("Tehsil", "Block", "River", "Basin")

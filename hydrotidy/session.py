@@ -8,6 +8,7 @@ the cluster left it unset (local runs and tests).
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,6 +49,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint into the shared checkpoint folder (survives executor loss)."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise ``df`` as a Parquet table in the checkpoint folder and read it back.
+
+    The plan is computed once (an RDD checkpoint would compute it a second
+    time to write its files), the lineage ends at the written table, and
+    later reads get column pruning and filter pushdown.  A lost executor
+    costs a re-read of the table, never a recomputation of what came
+    before it.  Each call writes a fresh folder; nothing is overwritten.
+    """
+    spark = df.sparkSession
+    folder = f"{ensure_checkpoint_dir(spark).rstrip('/')}/table-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return spark.read.parquet(folder)

@@ -205,17 +205,36 @@ def role_position(names: Column, role: Role) -> Column:
     return F.when(exact > 0, exact.cast("int")).otherwise(keyword.cast("int"))
 
 
+def with_header_arrays(feed_files: DataFrame) -> DataFrame:
+    """Add ``header_clean`` and ``header_cols`` once, so later rules reference columns.
+
+    Rules that re-derive the clean names inline would repeat the same
+    nested array expression in every role and metric; computing them once
+    keeps the plan small and the optimizer fast.
+    """
+    out = feed_files
+    if "header_clean" not in out.columns:
+        out = out.withColumn("header_clean", clean_names(F.col("header")))
+    if "header_cols" not in out.columns:
+        out = out.withColumn("header_cols", line_columns(F.col("header")))
+    return out
+
+
 def with_roles(feed_files: DataFrame, roles: tuple[Role, ...] = DEFAULT_ROLES) -> DataFrame:
     """Add ``<role>_pos``, ``<role>_name`` and ``<role>_col`` for every role."""
-    names = clean_names(F.col("header"))
-    cols = line_columns(F.col("header"))
-    out = feed_files
+    out = with_header_arrays(feed_files)
+    names = F.col("header_clean")
+    cols = F.col("header_cols")
+    adds = {}
     for r in roles:
         pos = role_position(names, r)
-        out = out.withColumn(f"{r.role}_pos", pos)
-        out = out.withColumn(f"{r.role}_name", F.try_element_at(names, F.col(f"{r.role}_pos")))
-        out = out.withColumn(f"{r.role}_col", F.try_element_at(cols, F.col(f"{r.role}_pos")))
-    return out
+        adds[f"{r.role}_pos"] = pos
+    out = out.withColumns(adds)
+    adds = {}
+    for r in roles:
+        adds[f"{r.role}_name"] = F.try_element_at(names, F.col(f"{r.role}_pos"))
+        adds[f"{r.role}_col"] = F.try_element_at(cols, F.col(f"{r.role}_pos"))
+    return out.withColumns(adds)
 
 
 def resolve_roles(feed_files: DataFrame, roles: tuple[Role, ...] = DEFAULT_ROLES) -> DataFrame:
@@ -252,9 +271,8 @@ def _rule_position(rule: MetricRule, exclude_prefix: str | None):
     return position
 
 
-def measure_struct(header: Column, profile: MetricProfile) -> Column:
-    """struct(position, name, metric) of the measure column, or null."""
-    names = clean_names(header)
+def measure_struct(names: Column, profile: MetricProfile) -> Column:
+    """struct(position, name, metric) of the measure column among clean ``names``, or null."""
     if profile.by_column:
         tagged = F.transform(
             names, lambda x, i: F.struct((i + 1).cast("int").alias("position"), x.alias("name"), _rule_metric(x, profile).alias("metric"))
@@ -278,15 +296,14 @@ def measure_struct(header: Column, profile: MetricProfile) -> Column:
 
 def with_measure(feed_files: DataFrame, profile: MetricProfile, prefix: str = "measure") -> DataFrame:
     """Add ``metric``, ``<prefix>_column`` (clean name) and ``<prefix>_col`` (line column)."""
-    m = measure_struct(F.col("header"), profile)
-    cols = line_columns(F.col("header"))
-    return (
-        feed_files.withColumn("_m", m)
-        .withColumn("metric", F.col("_m.metric"))
-        .withColumn(f"{prefix}_column", F.col("_m.name"))
-        .withColumn(f"{prefix}_col", F.try_element_at(cols, F.col("_m.position")))
-        .drop("_m")
-    )
+    out = with_header_arrays(feed_files).withColumn("_m", measure_struct(F.col("header_clean"), profile))
+    return out.withColumns(
+        {
+            "metric": F.col("_m.metric"),
+            f"{prefix}_column": F.col("_m.name"),
+            f"{prefix}_col": F.try_element_at(F.col("header_cols"), F.col("_m.position")),
+        }
+    ).drop("_m")
 
 
 def detect_metric(feed_files: DataFrame, profile: MetricProfile = MASTER_METRICS) -> DataFrame:
