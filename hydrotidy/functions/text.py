@@ -11,15 +11,24 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Java regex class for Unicode white space (tabs, NBSP and friends included).
-WS = r"\p{IsWhite_Space}"
-_OUTER_WS = rf"^[{WS}]+|[{WS}]+$"
+# The Unicode White_Space characters, in code point order: tab, LF, VT, FF, CR,
+# space, NEL, no-break space, ogham space, the spaces U+2000 to U+200A, line
+# and paragraph separators, narrow no-break space, math space, ideographic space.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 _LINE_BREAKS = r"[\r\n]+"
 
 
 def strip_ws(c: Column) -> Column:
-    """Remove leading and trailing Unicode white space; null stays null."""
-    return F.regexp_replace(c, _OUTER_WS, "")
+    """Remove leading and trailing Unicode white space; null stays null.
+
+    ``btrim`` with the explicit character set is a plain scan of both ends,
+    much cheaper than a regular expression on every cell.
+    """
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def collapse_line_breaks(c: Column) -> Column:
@@ -28,8 +37,12 @@ def collapse_line_breaks(c: Column) -> Column:
 
 
 def sanitize_text(c: Column) -> Column:
-    """Line-break runs become one space, then the outer white space goes."""
-    return strip_ws(collapse_line_breaks(c))
+    """Line-break runs become one space, then the outer white space goes.
+
+    The regular expression only runs on cells that hold a line break.
+    """
+    has_break = c.contains("\n") | c.contains("\r")
+    return strip_ws(F.when(has_break, collapse_line_breaks(c)).otherwise(c))
 
 
 def clean_header_name(c: Column) -> Column:
@@ -44,7 +57,7 @@ def clean_station(c: Column) -> Column:
     the dot survives, so two spellings of one gauge stay apart exactly as the
     raw feed wrote them.
     """
-    return F.regexp_replace(strip_ws(c), r"\.+$", "")
+    return F.rtrim(strip_ws(c), F.lit("."))
 
 
 def clean_state(c: Column) -> Column:

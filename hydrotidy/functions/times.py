@@ -43,54 +43,52 @@ MONTH_FIRST_LAYOUTS = (
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss"
 
 _FIELDS = ("yyyy", "MM", "dd", "HH", "mm", "ss")
-_CANONICAL = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-_NOT_CANONICAL = r"^(?![0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$).*$"
 
 
-def layout_rewrite(layout: str) -> tuple[str, str]:
-    """Anchored regex for a layout and the replacement that writes it as ``yyyy-MM-dd HH:mm:ss``."""
-    regex = "^"
-    group: dict[str, int] = {}
-    rest = layout
-    while rest:
+def layout_shape(layout: str) -> tuple[str, dict[str, int]]:
+    """Digit shape of a layout (each digit as '9') and the 1-based start of each field."""
+    starts: dict[str, int] = {}
+    shape = ""
+    i = 0
+    while i < len(layout):
         for f in _FIELDS:
-            if rest.startswith(f):
-                group[f] = len(group) + 1
-                regex += f"([0-9]{{{len(f)}}})"
-                rest = rest[len(f):]
+            if layout.startswith(f, i):
+                starts[f] = len(shape) + 1
+                shape += "9" * len(f)
+                i += len(f)
                 break
         else:
-            ch = rest[0]
-            regex += "\\" + ch if ch in r".^$*+?()[]{}|\/" else ch
-            rest = rest[1:]
-    regex += "$"
+            shape += layout[i]
+            i += 1
+    return shape, starts
 
-    def ref(f: str) -> str:
-        return f"${group[f]}" if f in group else "00"
 
-    replacement = f"{ref('yyyy')}-{ref('MM')}-{ref('dd')} {ref('HH')}:{ref('mm')}:{ref('ss')}"
-    return regex, replacement
+def _canonical(s: Column, starts: dict[str, int]) -> Column:
+    def part(f: str, width: int) -> Column:
+        return F.substring(s, starts[f], width) if f in starts else F.lit("0" * width)
 
-
-def _canonical_text(s: Column, layouts: tuple[str, ...]) -> Column:
-    out = s
-    for layout in layouts:
-        regex, replacement = layout_rewrite(layout)
-        out = F.regexp_replace(out, regex, replacement)
-    # Anything not rewritten into the canonical form cannot be a valid time.
-    return F.regexp_replace(out, _NOT_CANONICAL, "invalid")
+    return F.concat(
+        part("yyyy", 4), F.lit("-"), part("MM", 2), F.lit("-"), part("dd", 2), F.lit(" "),
+        part("HH", 2), F.lit(":"), part("mm", 2), F.lit(":"), part("ss", 2),
+    )
 
 
 def parse_timestamp(c: Column, layouts: tuple[str, ...] = DAY_FIRST_LAYOUTS) -> Column:
     """First layout that fits the trimmed text and names a real instant; else null.
 
-    Each layout is an anchored rewrite into ``yyyy-MM-dd HH:mm:ss``; the
-    layouts have distinct shapes, so at most one applies, and the canonical
-    text is cast to ``timestamp_ntz`` with ``try_cast``, which rejects
-    impossible dates such as 31 February.  Every step is evaluated once per
-    value and no time zone is involved.
+    The text's digit shape (every digit turned into '9' by ``translate``)
+    selects the layout; its fixed-width fields are cut out with ``substring``
+    into ``yyyy-MM-dd HH:mm:ss``, and one ``try_cast`` to ``timestamp_ntz``
+    rejects impossible dates such as 31 February.  No regular expression and
+    no time zone is involved.  Layouts that share a shape are tried in order.
     """
-    return _canonical_text(strip_ws(c), layouts).try_cast("timestamp_ntz")
+    s = strip_ws(c)
+    shape = F.translate(s, "0123456789", "9999999999")
+    tries = []
+    for layout in layouts:
+        pattern, starts = layout_shape(layout)
+        tries.append(F.when(shape == F.lit(pattern), _canonical(s, starts).try_cast("timestamp_ntz")))
+    return F.coalesce(*tries)
 
 
 def parse_day_first(c: Column) -> Column:

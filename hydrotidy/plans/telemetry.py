@@ -152,6 +152,34 @@ def carry_and_median(kept: DataFrame, fs: FillSettings, value: str = "v", out: s
     )
 
 
+WORKING_COLUMNS = (
+    "file_name",
+    "line_no",
+    "station_clean",
+    "state",
+    "district",
+    "tehsil",
+    "block",
+    "river",
+    "basin",
+    "acquisition_time",
+    "lat",
+    "lon",
+    "v",
+    "metric",
+    "station_col",
+    "has_tehsil",
+    "has_block",
+    "has_river",
+    "has_basin",
+)
+
+
+def working(lines: DataFrame) -> DataFrame:
+    """Only the columns the cleaners use, so lineage cuts write no raw baggage."""
+    return lines.select(*[c for c in WORKING_COLUMNS if c in lines.columns])
+
+
 def _dedup(lines: DataFrame, has_station: Column) -> DataFrame:
     """Keep the first line per (file, clean station, time); files without a station keep all."""
     keyed = lines.withColumn("_station_key", F.when(has_station, F.col("station_clean"))).withColumn(
@@ -191,7 +219,7 @@ def clean_telemetry(
     lines = derive(bind_lines(feed_rows, plan))
     lines = lines.where(F.col("acquisition_time").isNotNull())
     has_station = F.col("station_col").isNotNull()
-    kept = cut_lineage(_dedup(lines, has_station))
+    kept = cut_lineage(working(_dedup(lines, has_station)))
     kept = kept.withColumn("station", F.when(has_station, F.col("station_clean")).otherwise(F.lit(GENERAL_STATION)))
     kept = _coordinates_when_missing_lat(kept, district_centres, fs)
 
@@ -303,7 +331,7 @@ def clean_rainfall_idw(
     """
     plan = _plan_columns(rainfall_plan(feed_files).where(F.col("status") == "cleaned"), [])
     lines = derive(bind_lines(feed_rows, plan)).where(F.col("acquisition_time").isNotNull())
-    kept = cut_lineage(keep_first(lines, DEDUP_KEYS))
+    kept = cut_lineage(working(keep_first(lines, DEDUP_KEYS)))
     kept = _coordinates_when_missing_lat(kept, district_centres, fs).withColumn("vc", clip(F.col("v")))
     kept = cut_lineage(kept.withColumn("station", F.col("station_clean")))
     est = idw_estimates(kept, ["file_name"], lat="lat", lon="lon", value="vc", k=k, eps=eps, min_known=min_known)
@@ -333,7 +361,7 @@ def clean_hydrology(feed_files: DataFrame, feed_rows: DataFrame, fs: FillSetting
     """
     plan = _plan_columns(hydrology_plan(feed_files).where(F.col("status") == "cleaned"), [])
     lines = derive(bind_lines(feed_rows, plan)).where(F.col("acquisition_time").isNotNull())
-    kept = cut_lineage(keep_first(lines, DEDUP_KEYS))
+    kept = cut_lineage(working(keep_first(lines, DEDUP_KEYS)))
     kept = _coordinates_always(kept, fs).withColumn("station", F.col("station_clean"))
     out = carry_and_median(kept, fs)
     out = _canonical_place_text(out, True).withColumn("latitude", F.col("lat")).withColumn("longitude", F.col("lon"))
@@ -359,7 +387,7 @@ def clean_climate(feed_files: DataFrame, feed_rows: DataFrame, fs: FillSettings
     plan = _plan_columns(climate_plan(feed_files).where(F.col("status") == "cleaned"), [])
     lines = derive(bind_lines(feed_rows, plan)).where(F.col("acquisition_time").isNotNull())
     has_station = F.col("station_col").isNotNull()
-    kept = cut_lineage(_dedup(lines, has_station))
+    kept = cut_lineage(working(_dedup(lines, has_station)))
     kept = _coordinates_always(kept, fs).withColumn("station", F.col("station_clean"))
     with_st = carry_and_median(kept.where(has_station), fs)
     no_st = kept.where(~has_station)
