@@ -3,6 +3,13 @@
 A data root is a folder holding one Parquet dataset per table
 (``feed_files.parquet``, ``feed_rows.parquet`` and so on).  Readers return
 lazy DataFrames; Catalyst pushes later filters and projections into the scan.
+
+Line tables are parsed cell by cell, which is CPU work proportional to the
+lines.  A Parquet file splits only at row-group boundaries, so a small but
+dense table (a few row groups) can arrive in fewer scan partitions than the
+cluster has cores.  ``spread_lines`` then hashes such a scan on its line key
+across all cores; a large table already has at least one split per core and
+is returned untouched, so at scale the plan has no extra exchange.
 """
 
 from __future__ import annotations
@@ -22,9 +29,33 @@ TABLE_NAMES = (
 )
 
 
+# Line tables and the columns that identify one of their rows.
+LINE_KEYS = {
+    "feed_rows": ("file_name", "line_no"),
+    "reservoir_log": ("file_name", "line_no"),
+    "quality_samples": ("file_name", "line_no"),
+    "gis_features": ("archive_name", "record_no"),
+}
+
+def spread_lines(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Hash-partition a scan on ``keys`` over all cores when it has fewer splits than cores.
+
+    The split count comes from planning the scan (a file listing), no job
+    runs.  The hash on the full row key is deterministic, so a retried task
+    reads the same rows.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` under the data root ``root``."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    if name in LINE_KEYS:
+        return spread_lines(df, LINE_KEYS[name])
+    return df
 
 
 class Tables:
