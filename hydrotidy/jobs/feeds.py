@@ -59,12 +59,12 @@ def normalize_headers(spark: SparkSession, root: str) -> DataFrame:
 
 def resolve_roles(spark: SparkSession, root: str) -> DataFrame:
     """Role columns of every station feed."""
-    return headers.resolve_roles(catalog.station_feed_files(_files(spark, root)))
+    return headers.resolve_roles(catalog.station_feed_headers(_files(spark, root)))
 
 
 def detect_metric(spark: SparkSession, root: str) -> DataFrame:
     """Measure column and metric name of every station feed."""
-    return headers.detect_metric(catalog.station_feed_files(_files(spark, root)))
+    return headers.detect_metric(catalog.station_feed_headers(_files(spark, root)))
 
 
 # ------------------------------------------------------------------ per-line expressions

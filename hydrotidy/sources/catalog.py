@@ -46,10 +46,15 @@ def is_copy_or_lock(name: Column) -> Column:
     return name.startswith(".") | name.contains(COPY_MARK)
 
 
-def is_station_feed_name(name: Column) -> Column:
-    """Station series feed by name (copies excluded); rainfall matches anywhere."""
+def is_station_series_name(name: Column) -> Column:
+    """Station series feed by name, copies included; rainfall matches anywhere."""
     low = F.lower(name)
-    return (low.contains("rainfall") | _any_prefix(low, STATION_PREFIXES)) & ~name.contains(COPY_MARK)
+    return low.contains("rainfall") | _any_prefix(low, STATION_PREFIXES)
+
+
+def is_station_feed_name(name: Column) -> Column:
+    """Station series feed by name, copies excluded."""
+    return is_station_series_name(name) & ~name.contains(COPY_MARK)
 
 
 def is_rainfall_name(name: Column) -> Column:
@@ -62,6 +67,15 @@ def station_feed_files(feed_files: DataFrame) -> DataFrame:
     return feed_files.where(F.col("header").isNotNull() & is_station_feed_name(name) & ~is_copy_or_lock(name))
 
 
+def station_feed_headers(feed_files: DataFrame) -> DataFrame:
+    """Catalog rows of every station feed with a header, re-downloaded copies included.
+
+    Header analysis describes each file as delivered; which files a cleaner
+    then reads is decided separately.
+    """
+    return feed_files.where(F.col("header").isNotNull() & is_station_series_name(F.col("file_name")))
+
+
 def rainfall_files(feed_files: DataFrame) -> DataFrame:
     """Catalog rows of rainfall feeds (header present, not a copy or dot-file)."""
     name = F.col("file_name")
