@@ -50,22 +50,40 @@ def reader_path(c: Column) -> Column:
     return F.url_decode(F.replace(c, F.lit("+"), F.lit("%2B")))
 
 
-def header_groups(files: DataFrame) -> list[tuple[list, list[str]]]:
-    """(line column per header position, paths) for each distinct header.
+def header_groups(files: DataFrame) -> list[tuple[list, bool, list[str]]]:
+    """(line column per header position, header spans lines, paths) for each distinct header.
 
-    Only catalog metadata reaches the driver (one short row per file): a
-    reader needs its paths when the plan is built.
+    A header whose raw names hold a line break is quoted over several
+    physical lines, so its files must be read in multi-line mode.  Only
+    catalog metadata reaches the driver (one short row per file): a reader
+    needs its paths when the plan is built.
     """
     cat = with_header_arrays(files.where(F.col("header").isNotNull() & F.col("path").isNotNull()))
+    spans = F.exists("header", lambda h: h.rlike("[\r\n]"))
     groups: dict[tuple, list[str]] = defaultdict(list)
-    for row in cat.select("header_cols", "path").collect():
-        groups[tuple(row["header_cols"])].append(row["path"])
-    return [(list(cols), sorted(paths)) for cols, paths in sorted(groups.items(), key=lambda kv: kv[1][0])]
+    for row in cat.select("header_cols", spans.alias("spans"), "path").collect():
+        groups[(tuple(row["header_cols"]), bool(row["spans"]))].append(row["path"])
+    return [(list(cols), spans, sorted(paths)) for (cols, spans), paths in sorted(groups.items(), key=lambda kv: kv[1][0])]
 
 
 def _group_read(spark: SparkSession, cols: list, paths: list[str], multi_line: bool) -> DataFrame:
+    """One CSV read for files sharing a header, each position bound to its line column.
+
+    In multi-line mode the parser would otherwise guess the line separator
+    from the first one it meets, which may be a CR LF inside a quoted header
+    name; the separator is fixed to LF instead, and a CR that a CR LF file
+    leaves at the end of the last cell is removed (a cell left empty is null,
+    like every empty cell).
+    """
     schema = StructType([StructField(f"_c{i}", StringType()) for i in range(len(cols))])
-    raw = spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", str(multi_line).lower()).csv(paths)
+    reader = spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", str(multi_line).lower())
+    if multi_line:
+        reader = reader.option("lineSep", "\n")
+    raw = reader.csv(paths)
+    last = len(cols) - 1
+    if multi_line and last >= 0:
+        trimmed = F.regexp_replace(F.col(f"_c{last}"), "\r$", "")
+        raw = raw.withColumn(f"_c{last}", F.when(trimmed != "", trimmed))
     first_position = {}
     for i, col in enumerate(cols):
         if col is not None and col not in first_position:
@@ -105,7 +123,8 @@ def scan_feed_files(spark: SparkSession, files: DataFrame, multi_line: bool = Fa
     from ``read.format("binaryFile")``) and ``header`` (``array<string>``, the
     raw column names in file order).  Files without a header or path are
     skipped.  ``multi_line`` allows line breaks inside quoted cells; it makes
-    each file one task, so it is off unless the data needs it.
+    each file one task, so it is off unless the data needs it.  Files whose
+    header itself holds a line break are always read in multi-line mode.
 
     Returns ``file_name, line_no`` and every line column; a column the file's
     header lacks is null.
@@ -117,7 +136,7 @@ def scan_feed_files(spark: SparkSession, files: DataFrame, multi_line: bool = Fa
             + [StructField(c, StringType()) for c in LINE_COLUMNS]
         )
         return spark.createDataFrame([], empty).withColumn("line_no", F.col("line_no").cast("long"))
-    reads = [_group_read(spark, cols, paths, multi_line) for cols, paths in groups]
+    reads = [_group_read(spark, cols, paths, multi_line or spans) for cols, spans, paths in groups]
     stacked = reads[0]
     for r in reads[1:]:
         stacked = stacked.unionByName(r)

@@ -190,3 +190,18 @@ def test_csv_line_numbers_follow_file_order_across_splits(spark):
         assert got.where(F.col("line_no") != F.col("reading").cast("long")).count() == 0
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+
+
+def test_csv_header_spanning_lines_reads_in_multi_line_mode(spark):
+    folder = tempfile.mkdtemp(prefix="feed-csv-")
+    # Made-up files whose header quotes a name over two physical lines, one with LF and one with CR LF line ends.
+    head = 'Station,"Data Acquisition\r\nTime",Rain (mm)'
+    body = ['Gauge A,01-01-2021 10:00,1.5', '"Gauge ""B""",01-01-2021 11:00,', 'Gauge C,01-01-2021 12:00,2']
+    lf = _write(folder, "rainfall_lf.csv", head + "\n" + "\n".join(body) + "\n")
+    crlf = _write(folder, "rainfall_crlf.csv", head + "\r\n" + "\r\n".join(body) + "\r\n")
+    header = ["Station", "Data Acquisition\r\nTime", "Rain (mm)"]
+    listed = spark.read.format("binaryFile").load([lf, crlf]).select("path", F.regexp_extract("path", r"([^/]*)$", 1).alias("file_name"))
+    got = feed_csv.scan_feed_files(spark, listed.withColumn("header", F.array(*[F.lit(h) for h in header])))
+    rows = sorted((r["file_name"], r["line_no"], r["station"], r["acq_time"], r["reading"]) for r in got.collect())
+    expected = [(1, "Gauge A", "01-01-2021 10:00", "1.5"), (2, 'Gauge "B"', "01-01-2021 11:00", None), (3, "Gauge C", "01-01-2021 12:00", "2")]
+    assert rows == sorted([("rainfall_crlf.csv", *e) for e in expected] + [("rainfall_lf.csv", *e) for e in expected])
