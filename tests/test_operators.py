@@ -222,3 +222,20 @@ def test_merge_and_widen_records(spark):
     wide = sorted(tuple(r) for r in widen_records(feats).collect())
     assert [r for r in wide if r[1] == 2] == [("arc", 2, 1, "a", None), ("arc", 2, 2, "b", "y"), ("arc", 2, 3, "c", "z")]
     assert len(wide) == 9
+
+
+def test_spread_lines_only_when_the_scan_has_fewer_splits_than_cores(spark, tmp_path):
+    from hydrotidy.sources.tables import spread_lines
+
+    cores = spark.sparkContext.defaultParallelism
+    one_file = str(tmp_path / "one")
+    spark.range(1000).selectExpr("'f' AS file_name", "id AS line_no").coalesce(1).write.parquet(one_file)
+    small = spark.read.parquet(one_file)
+    spread = spread_lines(small, ("file_name", "line_no"))
+    assert spread.rdd.getNumPartitions() == cores
+    assert sorted(r.line_no for r in spread.collect()) == list(range(1000))
+
+    many_files = str(tmp_path / "many")
+    spark.range(1000).selectExpr("'f' AS file_name", "id AS line_no").repartition(cores * 2).write.parquet(many_files)
+    wide = spark.read.parquet(many_files)
+    assert spread_lines(wide, ("file_name", "line_no")) is wide
