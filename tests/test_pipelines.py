@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from hydrotidy.plans import outputs, quality, telemetry
@@ -115,3 +116,21 @@ def test_union_master_compares_numbers_as_numbers(spark):
     df = spark.createDataFrame(rows, cols)
     got = sorted(tuple(r) for r in quality.union_master(df).collect())
     assert got == [("S", "12", "Clear"), ("T", "7", "Brown")]
+
+
+@pytest.mark.parametrize("group_job,master_job", [("build_waterbody_atlas", "atlas_master"), ("build_wetland_atlas", "wetland_master")])
+def test_national_masters_equal_brute_force_union(spark, sf001, group_job, master_job):
+    from hydrotidy.jobs import gis as gis_jobs
+
+    long = getattr(gis_jobs, group_job)(spark, sf001).select("group_key", "record_no", "column_name", "value", "number").collect()
+    records: dict[tuple, set] = {}
+    for r in long:
+        cells = records.setdefault((r["group_key"], r["record_no"]), set())
+        if r["value"] is not None or r["number"] is not None:
+            cells.add((r["column_name"], r["value"], r["number"]))
+    first: dict[frozenset, tuple] = {}
+    for key in sorted(records):
+        first.setdefault(frozenset(records[key]), key)
+    expected = sorted((g, n, *cell) for cells, (g, n) in first.items() for cell in cells)
+    got = getattr(gis_jobs, master_job)(spark, sf001).collect()
+    assert sorted((r["group_key"], r["record_no"], r["column_name"], r["value"], r["number"]) for r in got) == expected
