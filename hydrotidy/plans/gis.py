@@ -301,12 +301,13 @@ def build_waterbody_atlas(feed_files: DataFrame, features: DataFrame) -> DataFra
     )
 
 
-def build_wetland_atlas(feed_files: DataFrame, features: DataFrame) -> DataFrame:
+def build_wetland_atlas(feed_files: DataFrame, features: DataFrame, with_position: bool = False) -> DataFrame:
     """Cleaned wetland records in long form, per state group.
 
     Text is sanitised and keys renamed (leftmost of each name kept); records
     equal in every column are dropped first, and only then are latitude,
-    longitude and area read as numbers.
+    longitude and area read as numbers.  ``with_position`` adds each
+    column's 1-based place in its group's table.
     """
     columns = surviving_columns(archive_columns(_chosen(feed_files, features, "wetland")), WETLAND_ALIASES, True)
 
@@ -320,26 +321,35 @@ def build_wetland_atlas(feed_files: DataFrame, features: DataFrame) -> DataFrame
     return long.select(
         "group_key",
         "record_no",
+        *(["position"] if with_position else []),
         "column_name",
         F.when(~numeric, F.col("text")).alias("value"),
         F.when(numeric, to_number(F.col("text"))).alias("number"),
     )
 
 
-def build_dam_register(feed_files: DataFrame, features: DataFrame) -> DataFrame:
-    """National dam register in long form: renamed (exact case), sanitised, deduplicated, no casts."""
+def build_dam_register(feed_files: DataFrame, features: DataFrame, with_position: bool = False) -> DataFrame:
+    """National dam register in long form: renamed (exact case), sanitised, deduplicated, no casts.
+
+    ``with_position`` adds each column's 1-based place in the register.
+    """
     columns = surviving_columns(archive_columns(_chosen(feed_files, features, "dam")), DAM_ALIASES, False)
 
     def value(c: Column, raw: Column) -> Column:
-        return F.struct(c["column_name"].alias("column_name"), sanitize_text(raw).alias("value"))
+        return F.struct(c["position"].alias("position"), c["column_name"].alias("column_name"), sanitize_text(raw).alias("value"))
 
     recs = _record_values(_chosen(feed_files, features, "dam"), columns, value)
     kept = _dedup_records(recs, ["group_key"])
-    return kept.select("record_no", F.inline("_vals")).select("record_no", "column_name", "value")
+    return kept.select("record_no", F.inline("_vals")).select(
+        "record_no", *(["position"] if with_position else []), "column_name", "value"
+    )
 
 
-def build_boundaries(features: DataFrame) -> DataFrame:
-    """Boundary archives flattened to attribute tables, names unchanged, text sanitised, deduplicated."""
+def build_boundaries(features: DataFrame, with_position: bool = False) -> DataFrame:
+    """Boundary archives flattened to attribute tables, names unchanged, text sanitised, deduplicated.
+
+    ``with_position`` adds each column's 1-based place in its table.
+    """
     feats = features.where(F.col("archive_name").isin(*BOUNDARY_ARCHIVES)).withColumn(
         "group_key", F.regexp_replace(F.col("archive_name"), r"(_shp|_geojson)\.zip$", "")
     )
@@ -348,12 +358,12 @@ def build_boundaries(features: DataFrame) -> DataFrame:
     )
 
     def value(c: Column, raw: Column) -> Column:
-        return F.struct(c["column_name"].alias("column_name"), sanitize_text(raw).alias("value"))
+        return F.struct(c["position"].alias("position"), c["column_name"].alias("column_name"), sanitize_text(raw).alias("value"))
 
     recs = _record_values(feats, columns, value)
     kept = _dedup_records(recs, ["group_key"])
     return kept.select(F.col("group_key").alias("dataset"), "record_no", F.inline("_vals")).select(
-        "dataset", "record_no", "column_name", "value"
+        "dataset", "record_no", *(["position"] if with_position else []), "column_name", "value"
     )
 
 

@@ -7,14 +7,14 @@ are reported from what is read back from the written files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hydrotidy.plans import gis
 from hydrotidy.plans.lines import CANONICAL_COLUMNS
 from hydrotidy.plans.telemetry import clean_telemetry
-from hydrotidy.session import cut_lineage
-from hydrotidy.sinks.csv_out import read_datasets, records_per_part, write_datasets, written_files
+from hydrotidy.session import bounded_broadcast, cut_lineage
+from hydrotidy.sinks.csv_out import read_datasets, records_per_part, write_datasets, write_wide_tables, written_files
 
 # Columns of a written observation file; the value column is named after the metric.
 OBSERVATION_COLUMNS = [c for c in CANONICAL_COLUMNS if c not in ("file_name", "metric", "value")]
@@ -98,3 +98,66 @@ def export_manifest(feed_files: DataFrame, features: DataFrame, out: str) -> Dat
         F.concat(F.lit("cleaned_"), F.col("dataset"), F.lit(".csv")).alias("clean_file"),
         F.bround(F.coalesce(F.col("_bytes"), F.lit(0)) / F.lit(1048576.0), 2).alias("size_mb"),
     )
+
+
+def _master_positions(long: DataFrame, group_col: str) -> DataFrame:
+    """Column places of a master stacked by name: first appearance over groups in name order.
+
+    The window runs over the distinct column names only (a schema, not data).
+    """
+    first = long.groupBy("column_name").agg(F.min(F.struct(group_col, "position")).alias("_first"))
+    w = Window.orderBy(F.col("_first"))
+    return first.select("column_name", F.row_number().over(w).cast("int").alias("position"))
+
+
+def _master_long(long: DataFrame, group_col: str, name: str) -> DataFrame:
+    """A national master in long form, each record keyed by its first member (group, record)."""
+    master = gis.long_master(long.drop("position"), group_col)
+    return master.join(bounded_broadcast(_master_positions(long, group_col)), "column_name").select(
+        F.lit(name).alias("dataset"), F.col(group_col).alias("group_key"), "record_no", "position", "column_name", "value", "number"
+    )
+
+
+def write_gis_tables(feed_files: DataFrame, features: DataFrame, out: str) -> DataFrame:
+    """Write every GIS table as a wide CSV folder and list what was written.
+
+    Tables: one per water-body atlas group and per wetland group (the
+    archive ``pick_source`` chose), the dam register, one per boundary
+    archive, and the two national masters (groups stacked by column name,
+    equal records kept once).  The manifest row of each dataset gives its
+    kind, source archive, records and the bytes of the files written.
+    """
+    spark = features.sparkSession
+    picks = gis.pick_source(feed_files).select(F.col("group_key").alias("dataset"), "archive_name")
+    atlas = cut_lineage(gis.build_waterbody_atlas(feed_files, features))
+    wetland = cut_lineage(gis.build_wetland_atlas(feed_files, features, with_position=True))
+    cols = ["dataset", "record_no", "position", "column_name", "value", "number"]
+    tables = [
+        ("atlas", atlas.withColumnRenamed("group_key", "dataset").select(*cols)),
+        ("wetland", wetland.withColumnRenamed("group_key", "dataset").select(*cols)),
+        ("dam", gis.build_dam_register(feed_files, features, with_position=True).select(
+            F.lit("dam").alias("dataset"), "record_no", "position", "column_name", "value", F.lit(None).cast("double").alias("number"))),
+        ("boundary", gis.build_boundaries(features, with_position=True).withColumn("number", F.lit(None).cast("double")).select(*cols)),
+        ("atlas master", _master_long(atlas, "group_key", "atlas_master")),
+        ("wetland master", _master_long(wetland, "group_key", "wetland_master")),
+    ]
+    counts = []
+    for kind, table in tables:
+        # Each table is read three times (layouts, write, count); one cut keeps it from being rebuilt.
+        long = cut_lineage(table)
+        keys = ("group_key", "record_no") if "group_key" in long.columns else ("record_no",)
+        write_wide_tables(long, out, "dataset", keys)
+        records = F.count_distinct(*keys).cast("long").alias("records")
+        counts.append(long.groupBy("dataset").agg(records).withColumn("kind", F.lit(kind)))
+    stacked = counts[0]
+    for c in counts[1:]:
+        stacked = stacked.unionByName(c)
+    sizes = written_files(spark, out).groupBy("dataset").agg(F.sum("bytes").cast("long").alias("bytes"))
+    sources = picks.unionByName(
+        features.where(F.col("archive_name").isin(*gis.BOUNDARY_ARCHIVES)).select(
+            F.regexp_replace("archive_name", r"(_shp|_geojson)\.zip$", "").alias("dataset"), "archive_name"
+        ).distinct()
+    ).withColumn("dataset", F.when(F.col("dataset") == "dam", F.lit("dam")).otherwise(F.col("dataset")))
+    return stacked.join(sources, "dataset", "left").join(sizes, "dataset", "left").select(
+        "dataset", "kind", F.col("archive_name").alias("source"), "records", F.coalesce(F.col("bytes"), F.lit(0)).alias("bytes")
+    )

@@ -4,8 +4,8 @@ A data root is a folder holding one Parquet dataset per table
 (``feed_files.parquet``, ``feed_rows.parquet`` and so on).  Readers return
 lazy DataFrames; Catalyst pushes later filters and projections into the scan.
 
-Line tables are parsed cell by cell, which is CPU work proportional to the
-lines.  A Parquet file splits only at row-group boundaries, so a small but
+The station line table is parsed cell by cell, which is CPU work proportional
+to the lines.  A Parquet file splits only at row-group boundaries, so a small but
 dense table (a few row groups) can arrive in fewer scan partitions than the
 cluster has cores.  ``spread_lines`` then hashes such a scan on its line key
 across all cores; a large table already has at least one split per core and
@@ -29,12 +29,11 @@ TABLE_NAMES = (
 )
 
 
-# Line tables and the columns that identify one of their rows.
+# The station line table is by far the largest input and every cleaner parses
+# it cell by cell; these columns identify one of its rows.  The other tables are
+# small next to it, so an exchange would cost them more than it saves.
 LINE_KEYS = {
     "feed_rows": ("file_name", "line_no"),
-    "reservoir_log": ("file_name", "line_no"),
-    "quality_samples": ("file_name", "line_no"),
-    "gis_features": ("archive_name", "record_no"),
 }
 
 def spread_lines(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:

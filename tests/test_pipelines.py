@@ -134,3 +134,29 @@ def test_national_masters_equal_brute_force_union(spark, sf001, group_job, maste
     expected = sorted((g, n, *cell) for cells, (g, n) in first.items() for cell in cells)
     got = getattr(gis_jobs, master_job)(spark, sf001).collect()
     assert sorted((r["group_key"], r["record_no"], r["column_name"], r["value"], r["number"]) for r in got) == expected
+
+
+def test_gis_tables_read_back_as_their_long_form(spark, sf001):
+    from hydrotidy.plans import gis
+
+    t = Tables(spark, sf001)
+    out = tempfile.mkdtemp(prefix="gis-tables-")
+    manifest = {r["dataset"]: r for r in outputs.write_gis_tables(t.feed_files, t.gis_features, out).collect()}
+    long = gis.build_waterbody_atlas(t.feed_files, t.gis_features).collect()
+    groups = {r["group_key"] for r in long}
+    assert groups and groups <= set(manifest)
+    for group in groups:
+        expected_cols = [c for _, c in sorted({(r["position"], r["column_name"]) for r in long if r["group_key"] == group})]
+        expected = {}
+        for r in long:
+            if r["group_key"] == group:
+                text = r["value"] if r["value"] is not None else (None if r["number"] is None else str(r["number"]))
+                expected.setdefault(r["record_no"], {})[r["column_name"]] = text
+        written = spark.read.option("header", True).option("escape", '"').csv(os.path.join(out, f"dataset={group}"))
+        assert written.columns == expected_cols
+        got = sorted(tuple(row) for row in written.collect())
+        want = sorted(tuple(rec.get(c) for c in expected_cols) for rec in expected.values())
+        assert got == want
+        assert manifest[group]["records"] == len(expected) and manifest[group]["bytes"] > 0
+    assert manifest["atlas_master"]["records"] <= sum(manifest[g]["records"] for g in groups)
+    assert {"dam", "atlas_master", "wetland_master"} <= set(manifest)
