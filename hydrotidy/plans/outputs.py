@@ -10,11 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hydrotidy.plans import gis
+from hydrotidy.functions.text import clean_header_name
+from hydrotidy.plans import gis, quality
 from hydrotidy.plans.lines import CANONICAL_COLUMNS
 from hydrotidy.plans.telemetry import clean_telemetry
 from hydrotidy.session import bounded_broadcast, cut_lineage
 from hydrotidy.sinks.csv_out import read_datasets, records_per_part, write_datasets, write_wide_tables, written_files
+from hydrotidy.sources.headers import with_header_arrays
 
 # Columns of a written observation file; the value column is named after the metric.
 OBSERVATION_COLUMNS = [c for c in CANONICAL_COLUMNS if c not in ("file_name", "metric", "value")]
@@ -161,3 +163,95 @@ def write_gis_tables(feed_files: DataFrame, features: DataFrame, out: str) -> Da
     return stacked.join(sources, "dataset", "left").join(sizes, "dataset", "left").select(
         "dataset", "kind", F.col("archive_name").alias("source"), "records", F.coalesce(F.col("bytes"), F.lit(0)).alias("bytes")
     )
+
+
+# Water-quality files list the shared columns, then the measures of their kind,
+# in this order; a header maps onto these table columns position by position.
+QUALITY_SHARED = ("station", "agency", "state", "district", "river", "basin", "latitude", "longitude", "sample_date")
+QUALITY_MEASURES = {
+    "physical": ("conductivity", "colour", "odour", "turbidity", "temperature", "total_solids"),
+    "biological": ("bod", "cod", "fecal_coliform", "total_coliform"),
+}
+
+
+def _unique_names(names: list[str]) -> list[str]:
+    """Header names made unique as CSV tools do: a repeated name gets ``.1``, ``.2`` and so on."""
+    seen: dict[str, int] = {}
+    out = []
+    for n in names:
+        k = seen.get(n, 0)
+        out.append(n if k == 0 else f"{n}.{k}")
+        seen[n] = k + 1
+    return out
+
+
+def _write_layouts(rows: DataFrame, layouts: dict[tuple, list[str]], out: str) -> None:
+    """One write per layout: the files sharing it, each table column selected under its header name."""
+    for layout, files in sorted(layouts.items()):
+        names = _unique_names([name for name, _ in layout])
+        cols = [(F.col(src) if src else F.lit(None).cast("string")).alias(name) for name, (_, src) in zip(names, layout)]
+        part = rows.where(F.col("file_name").isin(*files)).sortWithinPartitions("file_name", "line_no")
+        write_datasets(part.select(F.col("file_name").alias("dataset"), *cols), out, "dataset")
+
+
+def _manifest(spark: SparkSession, counts: DataFrame, out: str) -> DataFrame:
+    sizes = written_files(spark, out).groupBy("dataset").agg(F.sum("bytes").cast("long").alias("bytes"))
+    return counts.join(sizes, "dataset", "left").select("dataset", "records", F.coalesce(F.col("bytes"), F.lit(0)).alias("bytes"))
+
+
+def quality_layouts(feed_files: DataFrame) -> dict[tuple, list[str]]:
+    """Per distinct water-quality header: ((clean name, table column), ...) and its files.
+
+    Only catalog rows of water-quality files reach the driver.
+    """
+    rows = feed_files.where(F.lower("file_name").startswith("swq_") & F.col("header").isNotNull()).select(
+        "file_name", F.transform("header", clean_header_name).alias("names")
+    ).collect()
+    layouts: dict[tuple, list[str]] = {}
+    for r in rows:
+        kind = "biological" if "biological" in r["file_name"].lower() else "physical"
+        sources = QUALITY_SHARED + QUALITY_MEASURES[kind]
+        layout = tuple((name, sources[i] if i < len(sources) else None) for i, name in enumerate(r["names"]))
+        layouts.setdefault(layout, []).append(r["file_name"])
+    return layouts
+
+
+def write_quality_tables(feed_files: DataFrame, samples: DataFrame, out: str, normalize_dates: bool = True) -> DataFrame:
+    """Write one tidy table per water-quality file under its own header, plus the national master.
+
+    Per file: text sanitised, dates rewritten, repeated lines kept once
+    (``quality.tidy_samples``).  The master (``water_quality_master``) stacks
+    all files with repeats across files removed (``quality.union_master``).
+    Returns the manifest: records and bytes written per dataset.
+    """
+    spark = samples.sparkSession
+    tidy = cut_lineage(quality.tidy_samples(samples, normalize_dates))
+    _write_layouts(tidy, quality_layouts(feed_files), out)
+    master = cut_lineage(quality.union_master(samples))
+    write_datasets(master.select(F.lit("water_quality_master").alias("dataset"), *master.columns), out, "dataset")
+    counts = tidy.groupBy(F.col("file_name").alias("dataset")).agg(F.count(F.lit(1)).alias("records")).unionByName(
+        master.agg(F.count(F.lit(1)).alias("records")).select(F.lit("water_quality_master").alias("dataset"), "records")
+    )
+    return _manifest(spark, counts, out)
+
+
+def generic_layouts(feed_files: DataFrame, files: list[str] | None = None) -> dict[tuple, list[str]]:
+    """Per distinct station-feed header: ((clean name, line column), ...) and its files."""
+    cat = with_header_arrays(feed_files.where(F.col("header").isNotNull()))
+    if files is not None:
+        cat = cat.where(F.col("file_name").isin(*files))
+    layouts: dict[tuple, list[str]] = {}
+    for r in cat.select("file_name", "header_clean", "header_cols").collect():
+        layout = tuple(zip(r["header_clean"], r["header_cols"]))
+        layouts.setdefault(layout, []).append(r["file_name"])
+    return layouts
+
+
+def write_generic_tables(feed_files: DataFrame, feed_rows: DataFrame, out: str) -> DataFrame:
+    """Write one tidy table per station CSV under its own header (nothing filled or cast); the manifest."""
+    spark = feed_rows.sparkSession
+    tidy = cut_lineage(quality.tidy_generic_lines(feed_files, feed_rows))
+    counts = cut_lineage(tidy.groupBy(F.col("file_name").alias("dataset")).agg(F.count(F.lit(1)).alias("records")))
+    written = [r["dataset"] for r in counts.select("dataset").collect()]
+    _write_layouts(tidy, generic_layouts(feed_files, written), out)
+    return _manifest(spark, counts, out)

@@ -160,3 +160,44 @@ def test_gis_tables_read_back_as_their_long_form(spark, sf001):
         assert manifest[group]["records"] == len(expected) and manifest[group]["bytes"] > 0
     assert manifest["atlas_master"]["records"] <= sum(manifest[g]["records"] for g in groups)
     assert {"dam", "atlas_master", "wetland_master"} <= set(manifest)
+
+
+def _read_table(spark, folder):
+    return spark.read.option("header", True).option("escape", '"').option("enforceSchema", False).csv(folder)
+
+
+def test_quality_tables_keep_each_file_header_and_rows(spark, sf001):
+    t = Tables(spark, sf001)
+    out = tempfile.mkdtemp(prefix="quality-tables-")
+    manifest = {r["dataset"]: r["records"] for r in outputs.write_quality_tables(t.feed_files, t.quality_samples, out).collect()}
+    tidy = quality.tidy_samples(t.quality_samples)
+    headers = {r["file_name"]: r["header"] for r in t.feed_files.where(F.lower("file_name").startswith("swq_")).collect()}
+    for name, header in headers.items():
+        written = _read_table(spark, os.path.join(out, f"dataset={name}"))
+        assert written.columns == [h.strip() for h in header]
+        sources = outputs.QUALITY_SHARED + outputs.QUALITY_MEASURES["biological" if "biological" in name else "physical"]
+        want = tidy.where(F.col("file_name") == name).select(*sources[: len(header)])
+        assert sorted(tuple(r) for r in written.collect()) == sorted(tuple(r) for r in want.collect())
+        assert manifest[name] == want.count()
+    master = _read_table(spark, os.path.join(out, "dataset=water_quality_master"))
+    assert master.count() == manifest["water_quality_master"] == quality.union_master(t.quality_samples).count()
+
+
+def test_generic_tables_read_back_as_tidy_lines(spark, sf001):
+    t = Tables(spark, sf001)
+    out = tempfile.mkdtemp(prefix="generic-tables-")
+    manifest = {r["dataset"]: r["records"] for r in outputs.write_generic_tables(t.feed_files, t.feed_rows, out).collect()}
+    tidy = quality.tidy_generic_lines(t.feed_files, t.feed_rows)
+    layouts = outputs.generic_layouts(t.feed_files, list(manifest))
+    assert sum(len(files) for files in layouts.values()) == len(manifest)
+    for layout, files in layouts.items():
+        name = files[0]
+        written = _read_table(spark, os.path.join(out, f"dataset={name}"))
+        assert written.columns == outputs._unique_names([n for n, _ in layout])
+        want = tidy.where(F.col("file_name") == name).select(*[F.col(c) if c else F.lit(None).cast("string") for _, c in layout])
+        # A plain CSV read gives null for an empty cell, quoted or not.
+        def rows(df):
+            return sorted((tuple(None if v == "" else v for v in r) for r in df.collect()), key=repr)
+
+        assert rows(written) == rows(want)
+        assert manifest[name] == want.count()
