@@ -34,8 +34,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, creating a private one if unset.
 
     Clusters name a shared folder in ``spark.checkpoint.dir``; that setting is
-    always respected.  Only when it is missing (a local session) is a fresh
-    temporary folder made for this session.
+    always respected.  Only a local session without it gets a fresh temporary
+    folder; on a cluster a missing setting is an error, since a folder local
+    to one machine cannot hold tables that executors elsewhere write and read.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
@@ -43,6 +44,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(current)
         return current
+    if not sc.master.startswith("local"):
+        raise RuntimeError(
+            "spark.checkpoint.dir is not set; name a folder every executor can reach (for example on the cluster's "
+            "shared file system) so that lineage cuts survive lost executors"
+        )
     folder = tempfile.mkdtemp(prefix="hydrotidy-ckpt-")
     sc.setCheckpointDir(folder)
     return folder
