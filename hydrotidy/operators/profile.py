@@ -71,19 +71,45 @@ def missing_cells_over_header(stats: DataFrame, catalog: DataFrame) -> Column:
     )
 
 
-def duplicate_counts(lines: DataFrame) -> DataFrame:
-    """Per file: ``duplicate_keys`` (repeated clean station and valid time) and ``duplicate_lines``.
+def _marked(c: str) -> Column:
+    """A cell as hash input that keeps null apart from every text (the hash skips nulls)."""
+    return F.coalesce(F.concat(F.lit("v"), F.col(c)), F.lit("n"))
 
-    ``duplicate_lines`` counts lines beyond the first among lines equal in
-    every column except ``line_no``, nulls equal.
+
+def repeated_line_counts(lines: DataFrame, by: str = "file_name") -> DataFrame:
+    """Per ``by`` group: lines beyond the first among lines equal in every other column but ``line_no``.
+
+    Exact, in two steps.  Lines are first grouped by two independent 64-bit
+    hashes of all their cells, so the shuffle carries three narrow columns
+    instead of every cell.  Only lines whose hash group has more than one
+    member can be repeats; those alone are compared on their full cells
+    (nulls equal), which also rules out hash collisions.  Repeats are rare,
+    so the full-width shuffle touches a small part of the data.
     """
-    data_cols = [c for c in lines.columns if c not in ("file_name", "line_no")]
-    dup_lines = (
-        lines.groupBy("file_name", *data_cols)
+    data_cols = [c for c in lines.columns if c not in (by, "line_no")]
+    marked = [_marked(c) for c in data_cols]
+    keyed = lines.select(
+        by, *data_cols, F.xxhash64(*marked).alias("_h1"), F.xxhash64(F.lit("salt"), *marked).alias("_h2")
+    )
+    shared = keyed.groupBy(by, "_h1", "_h2").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).drop("_n")
+    candidates = keyed.join(shared, [by, "_h1", "_h2"], "left_semi")
+    repeats = (
+        candidates.groupBy(by, *data_cols)
         .agg(F.count(F.lit(1)).alias("_n"))
-        .groupBy("file_name")
+        .groupBy(by)
         .agg(F.sum(F.col("_n") - 1).cast("long").alias("duplicate_lines"))
     )
+    files = lines.select(by).distinct()
+    return files.join(repeats, by, "left").select(by, F.coalesce(F.col("duplicate_lines"), F.lit(0)).cast("long").alias("duplicate_lines"))
+
+
+def duplicate_counts(lines: DataFrame) -> DataFrame:
+    """Per file: ``duplicate_keys`` (repeated clean station and valid time) and ``duplicate_lines``.
+
+    ``duplicate_lines`` counts lines beyond the first among lines equal in
+    every column except ``line_no``, nulls equal (``repeated_line_counts``).
+    """
+    dup_lines = repeated_line_counts(lines)
     keyed = lines.select(
         "file_name",
         clean_station(F.col("station")).alias("_st"),

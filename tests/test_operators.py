@@ -239,3 +239,25 @@ def test_spread_lines_only_when_the_scan_has_fewer_splits_than_cores(spark, tmp_
     spark.range(1000).selectExpr("'f' AS file_name", "id AS line_no").repartition(cores * 2).write.parquet(many_files)
     wide = spark.read.parquet(many_files)
     assert spread_lines(wide, ("file_name", "line_no")) is wide
+
+
+def test_repeated_line_counts_equal_brute_force(spark):
+    from collections import Counter
+
+    from hydrotidy.operators.profile import repeated_line_counts
+
+    # Made-up lines: swapped nulls, empty text against null, exact repeats and a file with none.
+    rows = [
+        ("a", 1, "x", None), ("a", 2, None, "x"), ("a", 3, "x", None), ("a", 4, "", None),
+        ("a", 5, None, None), ("a", 6, None, None), ("a", 7, None, None), ("b", 1, "x", "y"), ("b", 2, "y", "x"),
+    ]
+    rnd = random.Random(7)
+    rows += [("c", i, rnd.choice(["p", "q", None]), rnd.choice(["1", "1.0", None])) for i in range(1, 400)]
+    df = spark.createDataFrame(rows, "file_name string, line_no long, u string, w string")
+    want = {}
+    for f in {r[0] for r in rows}:
+        counts = Counter((r[2], r[3]) for r in rows if r[0] == f)
+        want[f] = sum(n - 1 for n in counts.values())
+    got = {r["file_name"]: r["duplicate_lines"] for r in repeated_line_counts(df).collect()}
+    assert got == want
+    assert want["a"] == 3 and want["b"] == 0
