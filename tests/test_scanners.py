@@ -43,6 +43,18 @@ def _shp(contents):
     return struct.pack(">7i", 9994, 0, 0, 0, 0, 0, (100 + len(body)) // 2) + struct.pack("<2i8d", 1000, 5, *([0.0] * 8)) + body
 
 
+def _damaged_zip():
+    """A ZIP whose directory is intact but whose compressed member data is corrupt."""
+    out = io.BytesIO()
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as zf:
+        zf.writestr("b.shp", bytes(range(256)) * 8)
+    raw = bytearray(out.getvalue())
+    start = 30 + len("b.shp")
+    for i in range(start + 5, start + 40):
+        raw[i] ^= 0xFF
+    return bytes(raw)
+
+
 def _attrs(row):
     return [(a["key"], a["value"]) for a in row["attrs"]]
 
@@ -56,10 +68,13 @@ def test_member_choice_ignores_case_and_prefers_shapefiles(spark):
         ("empty.zip", _zip([])),
         ("plain.kml", b"<kml></kml>"),
         ("notes.txt", b"not an archive"),
+        ("broken.zip", _damaged_zip()),
     ]
     df = spark.createDataFrame(rows, "archive_name string, content binary")
     got = {r["archive_name"]: r for r in archives.scan_archives(df).collect()}
-    assert set(got) == {"both.zip", "geo.zip", "doc.kmz", "plain.kml"}
+    assert set(got) == {"both.zip", "geo.zip", "doc.kmz", "plain.kml", "broken.zip"}
+    assert got["broken.zip"]["member_name"] is None and got["broken.zip"]["error"]
+    assert all(got[n]["error"] is None for n in ("both.zip", "geo.zip", "doc.kmz", "plain.kml"))
     assert got["both.zip"]["member_name"] == "x/B.SHP"
     assert bytes(got["both.zip"]["attributes"]) == table
     assert got["both.zip"]["text"] is None
@@ -205,3 +220,11 @@ def test_csv_header_spanning_lines_reads_in_multi_line_mode(spark):
     rows = sorted((r["file_name"], r["line_no"], r["station"], r["acq_time"], r["reading"]) for r in got.collect())
     expected = [(1, "Gauge A", "01-01-2021 10:00", "1.5"), (2, 'Gauge "B"', "01-01-2021 11:00", None), (3, "Gauge C", "01-01-2021 12:00", "2")]
     assert rows == sorted([("rainfall_crlf.csv", *e) for e in expected] + [("rainfall_lf.csv", *e) for e in expected])
+
+
+def test_damaged_shapes_do_not_fail_or_loop():
+    truncated_polygon = struct.pack("<i4d2i", 5, 1, 2, 3, 4, 1, 4) + struct.pack("<i", 0) + struct.pack("<d", 70.0)
+    good = struct.pack("<i2d", 1, 77.5, 12.25)
+    data = _shp([truncated_polygon, good])
+    damaged = data + struct.pack(">2i", 3, -50)
+    assert list(archives.shp_vertices(damaged)) == [(1, 5, None, None), (2, 1, 77.5, 12.25)]
