@@ -228,3 +228,17 @@ def test_damaged_shapes_do_not_fail_or_loop():
     data = _shp([truncated_polygon, good])
     damaged = data + struct.pack(">2i", 3, -50)
     assert list(archives.shp_vertices(damaged)) == [(1, 5, None, None), (2, 1, 77.5, 12.25)]
+
+
+def test_shapefile_records_pair_attributes_with_shapes_by_record_number(spark):
+    # Made-up shapefile: the second record is deleted, the third has a null shape.
+    table = _dbf([("id", "C", 2)], [[b"a"], [b"b"], [b"c"], [b"d"]], deleted={1})
+    shapes = _shp([struct.pack("<i2d", 1, 1.0, 2.0), struct.pack("<i2d", 1, 3.0, 4.0), struct.pack("<i", 0), struct.pack("<i2d", 1, 7.0, 8.0)])
+    df = spark.createDataFrame([("s.zip", _zip([("s.dbf", table), ("s.shp", shapes)]))], "archive_name string, content binary")
+    members = archives.scan_archives(df, (".shp",))
+    rows = archives.scan_shapefile_records(members).orderBy("record_no").collect()
+    assert [(r["record_no"], _attrs(r), r["x"], r["y"]) for r in rows] == [
+        (1, [("id", "a")], 1.0, 2.0),
+        (3, [("id", "c")], None, None),
+        (4, [("id", "d")], 7.0, 8.0),
+    ]
