@@ -242,3 +242,26 @@ def test_shapefile_records_pair_attributes_with_shapes_by_record_number(spark):
         (3, [("id", "c")], None, None),
         (4, [("id", "d")], 7.0, 8.0),
     ]
+
+
+def test_listing_reads_headers_from_first_bytes_and_feeds_the_scan(spark):
+    from hydrotidy.sources import listing
+
+    folder = tempfile.mkdtemp(prefix="raw-folder-")
+    # Made-up raw folder: two station files with padded and multi-line header names, and an archive.
+    _write(folder, "rainfall_a.csv", ' Station ,"Data Acquisition\r\nTime",Rain (mm)\nG1,01-01-2021 10:00,1.5\nG2,01-01-2021 11:00,2\n')
+    _write(folder, "rwl_b.csv", "Station,Date,Level\nW1,02-01-2021,3.25\n")
+    with open(os.path.join(folder, "wb_x.kml"), "w") as f:
+        f.write("<kml></kml>")
+    cat = listing.list_raw_files(spark, folder)
+    rows = {r["file_name"]: r for r in cat.collect()}
+    assert set(rows) == {"rainfall_a.csv", "rwl_b.csv", "wb_x.kml"}
+    assert rows["rainfall_a.csv"]["header"] == [" Station ", "Data Acquisition\r\nTime", "Rain (mm)"]
+    assert rows["wb_x.kml"]["header"] is None and rows["wb_x.kml"]["size_bytes"] == 11
+    lines = feed_csv.scan_feed_files(spark, cat)
+    got = sorted((r["file_name"], r["line_no"], r["station"], r["acq_time"], r["reading"]) for r in lines.collect())
+    assert got == [
+        ("rainfall_a.csv", 1, "G1", "01-01-2021 10:00", "1.5"),
+        ("rainfall_a.csv", 2, "G2", "01-01-2021 11:00", "2"),
+        ("rwl_b.csv", 1, "W1", "02-01-2021", "3.25"),
+    ]
