@@ -265,3 +265,13 @@ def test_listing_reads_headers_from_first_bytes_and_feeds_the_scan(spark):
         ("rainfall_a.csv", 2, "G2", "01-01-2021 11:00", "2"),
         ("rwl_b.csv", 1, "W1", "02-01-2021", "3.25"),
     ]
+
+
+def test_document_scanners_are_jvm_expressions_without_shuffle(spark):
+    import json
+
+    docs = spark.createDataFrame([("w.kml", "<kml/>")], "archive_name string, text string")
+    for scan in (documents.scan_kml_descriptions, documents.scan_kml_placemarks, documents.scan_geojson_properties):
+        nodes = json.loads(scan(docs)._jdf.queryExecution().sparkPlan().toJSON())
+        classes = {n["class"].rsplit(".", 1)[-1] for n in nodes}
+        assert not classes & {"BatchEvalPythonExec", "ArrowEvalPythonExec", "MapInPandasExec", "ShuffleExchangeExec"}, scan.__name__
