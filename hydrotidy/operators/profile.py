@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hydrotidy.functions.numbers import to_number
-from hydrotidy.session import bounded_broadcast
+from hydrotidy.session import bounded_broadcast, cut_lineage
 from hydrotidy.functions.text import clean_station, is_missing_cell
 from hydrotidy.functions.times import parse_day_first
 from hydrotidy.sources.headers import LINE_COLUMNS, line_columns
@@ -95,6 +95,9 @@ def repeated_line_counts(lines: DataFrame, by: str = "file_name") -> DataFrame:
         by, *data_cols, F.xxhash64(*marked).alias("_h1"), F.xxhash64(F.lit("salt"), *marked).alias("_h2")
     )
     shared = keyed.groupBy(by, "_h1", "_h2").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).drop("_n")
+    # Written once (it is small when repeats are rare), so the size check and
+    # the join both read it instead of aggregating the lines twice.
+    shared = cut_lineage(shared)
     hinted = bounded_broadcast(shared)
     if hinted is shared:
         candidates = lines.select(by, *data_cols)
