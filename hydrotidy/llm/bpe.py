@@ -22,8 +22,8 @@ from hydrotidy.llm.text_arrays import gather
 from hydrotidy.llm.word_tokens import WordEncoder, tokenizer_folder
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
-# Neighbour pairs a worker remembers before it starts anew.
-REMEMBERED_PAIRS = 2_000_000
+# Neighbour pairs a worker remembers (about 130 bytes each) before it starts anew.
+REMEMBERED_PAIRS = 500_000
 
 
 class BytePairCoder:
@@ -41,7 +41,7 @@ class BytePairCoder:
         self.merged: dict[tuple[int, int], int] = {}
         self.left = list(range(len(self.tokens)))
         self.right = list(range(len(self.tokens)))
-        self.remembered: dict[tuple[int, int], bool] = {}
+        self.remembered: dict[int, bool] = {}
         for rank, token in enumerate(self.tokens):
             self._find_halves(rank, token)
         self.remembered.clear()
@@ -89,7 +89,7 @@ class BytePairCoder:
 
     def compatible(self, a: int, b: int) -> bool:
         """``_survives``, remembered."""
-        key = (a, b)
+        key = a << 32 | b
         known = self.remembered.get(key)
         if known is None:
             if len(self.remembered) >= REMEMBERED_PAIRS:

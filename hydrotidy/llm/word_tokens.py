@@ -21,7 +21,7 @@ import pandas as pd
 from hydrotidy.llm.text_arrays import LETTER, SPACE, Points, char_classes, gather, span_hashes
 
 # Distinct words whose ids a worker keeps (about 150 bytes each); then it starts anew.
-CACHED_WORDS = 1_500_000
+CACHED_WORDS = 700_000
 
 
 def piece_starts(points: Points) -> np.ndarray:
@@ -104,3 +104,15 @@ def library_encoder(definition: bytes) -> WordEncoder:
     tokenizer = Tokenizer.from_str(definition.decode())
     tokenizer.encode_special_tokens = True
     return WordEncoder(lambda words: (e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)))
+
+
+def read_definition(folder: str | None = None, name: str = "byte_bpe_50k.json") -> bytes:
+    """A ``tokenizers`` JSON definition (a few megabytes; it travels with the tasks)."""
+    with open(os.path.join(tokenizer_folder(folder), name), "rb") as f:
+        return f.read()
+
+
+def ended_documents(encoder: WordEncoder, texts: list[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    """All ids with ``end_id`` after each text, and each text's start among them with the end of the last."""
+    ids, bounds = encoder(texts)
+    return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
