@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hydrotidy.llm import bpe, exact_copies, neighbours
+from hydrotidy.llm import bpe, exact_copies, languages, licenses, near_copies, neighbours, packing, page_text, token_files, toxicity
+from hydrotidy.llm.word_tokens import read_definition
+
+# Documents that score at least this count as toxic.
+TOXIC_SCORE = 0.7
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -13,6 +17,11 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def fold(folds: int) -> Column:
+    """A fixed fold number for every document, from its id alone."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
 def find_exact_copies(spark: SparkSession, root: str) -> DataFrame:
     """Every document with the copy that stays in its place."""
     return exact_copies.exact_copies(table(spark, root, "documents"))
@@ -28,3 +37,45 @@ def encode_and_decode(spark: SparkSession, root: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth embedding."""
     return neighbours.nearest_vectors(table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def pack_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """All documents packed into sequences of 1024 ids."""
+    return packing.pack_documents(table(spark, root, "documents"), read_definition())
+
+
+def write_and_read_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """All documents written as grammar-compressed token files, and what these files hold."""
+    folder = token_files.write_token_files(table(spark, root, "documents"), read_definition())
+    return token_files.read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def identify_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's language, from models that never saw fold 2 of 4."""
+    docs = table(spark, root, "documents")
+    found = languages.identify_languages(docs, languages.train_models(docs.where(fold(4) != 2)))
+    return found.withColumn("held_out", fold(4) == 2).select("doc_id", "held_out", "lang_pred", "score", "rejected")
+
+
+def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's toxicity, from labels outside fold 1 of 3."""
+    docs = table(spark, root, "documents")
+    model = toxicity.train_toxicity(docs, table(spark, root, "labels").where(fold(3) != 1))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", (fold(3) == 1).alias("held_out"), "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
+    )
+
+
+def scan_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """The licence notices of every document."""
+    return licenses.scan_licenses(table(spark, root, "documents"))
+
+
+def find_near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with its group of near copies."""
+    return near_copies.near_copies(table(spark, root, "documents"))
+
+
+def extract_page_text(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_text.extract_pages(table(spark, root, "pages"))
