@@ -27,6 +27,8 @@ from hydrotidy.session import cut_lineage
 
 DIMENSIONS = 32
 BLOCK = 2000
+# Rows of small buckets that one call of the tree search takes together.
+BUNDLE = 4000
 LEVEL_STEP = 1.3
 
 
@@ -134,22 +136,31 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def tree_pairs(buckets: DataFrame, percent: int) -> DataFrame:
     """Pairs of different components, within each ``key, low, high`` group, that the R-tree cannot rule out."""
 
-    def search(rows: pd.DataFrame) -> pd.DataFrame:
-        points = np.frombuffer(b"".join(rows["point"]), "<u4").reshape(len(rows), -1).astype(np.int64)
-        sizes, component = rows["size"].to_numpy(np.int64), rows["component"].to_numpy()
-        ids, block = rows["rep"].to_numpy(), rows["block"].to_numpy()
-        low, high = int(rows["low"].iloc[0]), int(rows["high"].iloc[0])
-        tree = CountTree(points, sizes)
+    def search(rows: dict[str, np.ndarray]) -> Iterator[tuple[int, int]]:
+        component, ids = rows["component"], rows["rep"]
         names, counts = np.unique(component, return_counts=True)
-        found = []
+        tree = CountTree(rows["point"], rows["size"])
         for i in np.flatnonzero(component != names[counts.argmax()]):
-            near = tree.reachable(points[i], int(sizes[i]), percent)
-            near = near[(component[near] != component[i]) & ((block[near] != block[i]) | (low == high))]
-            found += [(min(ids[i], ids[j]), max(ids[i], ids[j])) for j in near]
-        return pd.DataFrame(found, columns=["a", "b"]).drop_duplicates()
+            near = tree.reachable(rows["point"][i], int(rows["size"][i]), percent)
+            near = near[component[near] != component[i]]
+            if rows["low"][0] != rows["high"][0]:
+                near = near[rows["block"][near] != rows["block"][i]]
+            yield from ((min(ids[i], ids[j]), max(ids[i], ids[j])) for j in near)
+
+    def search_all(frame: pd.DataFrame) -> pd.DataFrame:
+        frame = frame.sort_values(["key", "low", "high"])
+        rows = {c: frame[c].to_numpy() for c in ("key", "low", "high", "block", "rep", "component", "size")}
+        rows["point"] = np.frombuffer(b"".join(frame["point"]), "<u4").reshape(len(frame), -1).astype(np.int64)
+        new = np.logical_or.reduce([np.diff(rows[c]) != 0 for c in ("key", "low", "high")])
+        cuts = (np.flatnonzero(new) + 1).tolist()
+        found = {pair for a, b in zip([0, *cuts], [*cuts, len(frame)], strict=True) for pair in search({c: v[a:b] for c, v in rows.items()})}
+        return pd.DataFrame(sorted(found), columns=["a", "b"])
 
     kind = buckets.schema["rep"].dataType.simpleString()
-    return buckets.groupBy("key", "low", "high").applyInPandas(search, f"a {kind}, b {kind}").distinct()
+    buckets = cut_lineage(buckets)
+    bundles = max(1, buckets.count() // BUNDLE)
+    bundle = F.pmod(F.xxhash64("key", "low", "high"), F.lit(bundles))
+    return buckets.groupBy(bundle.alias("bundle")).applyInPandas(search_all, f"a {kind}, b {kind}").distinct()
 
 
 def near_copies(docs: DataFrame, percent: int = 90, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
