@@ -20,8 +20,9 @@ import pandas as pd
 
 from hydrotidy.llm.text_arrays import LETTER, SPACE, Points, char_classes, gather, span_hashes
 
-# Distinct words whose ids a worker keeps (about 150 bytes each); then it starts anew.
-CACHED_WORDS = 700_000
+# Distinct words a worker keeps in each of two generations (about 150 bytes a word). When the new one is full it becomes
+# the old one, and only words that are still in use move on.
+CACHED_WORDS = 500_000
 
 
 def piece_starts(points: Points) -> np.ndarray:
@@ -63,6 +64,7 @@ class WordEncoder:
         self.encode = encode
         self.cached_words = cached_words
         self.known: dict[int, bytes] = {}
+        self.older: dict[int, bytes] = {}
 
     def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order (uint32), and each text's start among them with the end of the last."""
@@ -75,8 +77,10 @@ class WordEncoder:
         at = np.empty(len(distinct), np.int64)
         at[codes[::-1]] = np.arange(len(codes))[::-1]
         if len(self.known) > self.cached_words:
-            self.known.clear()
+            self.known, self.older = {}, self.known
         keys = distinct.tolist()
+        if self.older:
+            self.known.update((k, self.older[k]) for k in keys if k in self.older and k not in self.known)
         missing = [i for i, k in enumerate(keys) if k not in self.known]
         words = [points.text[a : a + n] for a, n in zip(starts[at[missing]].tolist(), lengths[at[missing]].tolist(), strict=True)]
         for i, ids in zip(missing, self.encode(words) if words else [], strict=True):
@@ -95,15 +99,26 @@ def tokenizer_folder(folder: str | None = None) -> str:
     return folder or os.environ["TOKENIZER_DIR"]
 
 
+@functools.cache
+def byte_letters() -> dict[int, str]:
+    """The printable letter that byte-level models use for each byte: itself, or the next free one from U+0100 on."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = (b for b in range(256) if b not in printable)
+    return {b: chr(b) for b in printable} | {b: chr(0x100 + i) for i, b in enumerate(others)}
+
+
 @functools.lru_cache(maxsize=2)
 def library_encoder(definition: bytes) -> WordEncoder:
-    """One encoder per worker for a ``tokenizers`` JSON definition; strings of special tokens are ordinary text."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    """One encoder per worker for a byte-level ``tokenizers`` JSON definition.
+
+    Words go straight to the library's BPE model, as the split is already done. Strings of special tokens are ordinary
+    text.
+    """
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_str(definition.decode())
-    tokenizer.encode_special_tokens = True
-    return WordEncoder(lambda words: (e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)))
+    model, letters = Tokenizer.from_str(definition.decode()).model, byte_letters()
+    spelled = lambda word: word.encode("utf-8", "surrogatepass").decode("latin-1").translate(letters)
+    return WordEncoder(lambda words: ([t.id for t in model.tokenize(spelled(w))] for w in words))
 
 
 def read_definition(folder: str | None = None, name: str = "byte_bpe_50k.json") -> bytes:
