@@ -26,15 +26,19 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 REMEMBERED_PAIRS = 500_000
 
 
+def token_list(ranks: bytes) -> list[tuple[int, bytes]]:
+    """Ranks and tokens of a rank file, in order."""
+    return sorted((int(rank), base64.b64decode(token)) for token, rank in map(bytes.split, ranks.splitlines()))
+
+
 class BytePairCoder:
-    """Encodes single words and decodes ids for a rank file (one base64 token and its rank a line).
+    """Encodes single words for a rank file (one base64 token and its rank a line).
 
     Ranks count up from 0 without gaps, and the 256 single bytes come first.
     """
 
     def __init__(self, ranks: bytes):
-        pairs = sorted((int(rank), base64.b64decode(token)) for token, rank in map(bytes.split, ranks.splitlines()))
-        self.tokens = [token for _, token in pairs]
+        self.tokens = [token for _, token in token_list(ranks)]
         self.sizes = [len(t) for t in self.tokens]
         self.rank_of = {t: i for i, t in enumerate(self.tokens)}
         self.shorter = [self._longest_proper_prefix(t) for t in self.tokens]
@@ -49,9 +53,6 @@ class BytePairCoder:
         for rank, token in enumerate(self.tokens):
             self.automaton.add_word(token.decode("latin-1"), (rank, len(token) - 1))
         self.automaton.make_automaton()
-        self.pool = np.frombuffer(b"".join(self.tokens), np.uint8)
-        self.pool_sizes = np.array(self.sizes, np.int64)
-        self.pool_starts = np.cumsum(self.pool_sizes) - self.pool_sizes
 
     def _longest_proper_prefix(self, token: bytes) -> int:
         return next((self.rank_of[token[:n]] for n in range(len(token) - 1, 0, -1) if token[:n] in self.rank_of), -1)
@@ -124,22 +125,26 @@ class BytePairCoder:
                 token = ids.pop()
                 at -= self.sizes[token]
 
-    def decode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The bytes of all ids in order, and each id's number of bytes."""
-        sizes = self.pool_sizes[ids]
-        return gather(self.pool, self.pool_starts[ids], sizes), sizes
 
+class TokenBytes:
+    """The bytes of every token, for decoding."""
 
-@functools.lru_cache(maxsize=2)
-def coder(ranks: bytes) -> BytePairCoder:
-    """One coder per worker and rank file."""
-    return BytePairCoder(ranks)
+    def __init__(self, ranks: bytes):
+        tokens = [t for _, t in token_list(ranks)]
+        self.pool = np.frombuffer(b"".join(tokens), np.uint8)
+        self.sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
+        self.starts = np.cumsum(self.sizes) - self.sizes
+
+    def decode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes of all ids in order, and each id's number of bytes."""
+        sizes = self.sizes[ids]
+        return gather(self.pool, self.starts[ids], sizes), sizes
 
 
 @functools.lru_cache(maxsize=2)
 def text_encoder(ranks: bytes) -> WordEncoder:
     """An encoder of whole texts, one per worker and rank file."""
-    own = coder(ranks)
+    own = BytePairCoder(ranks)
     return WordEncoder(lambda words: map(own.encode_word, words))
 
 
@@ -170,7 +175,7 @@ def decode_ids(encoded: DataFrame, ranks: bytes) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches):
-        own = coder(shared.value)
+        own = TokenBytes(shared.value)
         for batch in batches:
             for start in range(0, len(batch), 500):
                 rows = batch.iloc[start : start + 500]
