@@ -145,7 +145,7 @@ class TokenBytes:
 def text_encoder(ranks: bytes) -> WordEncoder:
     """An encoder of whole texts, one per worker and rank file."""
     own = BytePairCoder(ranks)
-    return WordEncoder(lambda words: map(own.encode_word, words))
+    return WordEncoder(lambda words: map(own.encode_word, words), cached_words=250_000)
 
 
 def read_ranks(folder: str | None = None, name: str = RANKS_FILE) -> bytes:
