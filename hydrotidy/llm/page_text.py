@@ -149,7 +149,7 @@ def extract_pages(pages: DataFrame) -> DataFrame:
             for name, rows in batch.groupby("host"):
                 found = pd.concat([page_paths(PageReader(html), number) for number, html in zip(rows["number"], rows["html"], strict=True)])
                 sums = found.groupby("path").agg({"pages": "sum", "once": "sum", "vector": np.bitwise_xor.reduce, "chars": "sum"})
-                yield sums.reset_index().assign(host=name)
+                yield pd.DataFrame({"host": str(name), "path": np.array([*sums.index, None], object)[:-1], **{c: sums[c].to_numpy() for c in sums}})
 
     numbered = given.select("host", "html", F.xxhash64("page_id", "html").alias("number"))
     schema = "host string, path string, pages long, once long, vector long, chars long"
