@@ -1,9 +1,9 @@
-"""Keep-first deduplication and duplicate counting.
+"""Keep-first deduplication.
 
 ``keep_first`` is a ``row_number() == 1`` rank filter, which Spark plans as a
 ``WindowGroupLimit``: a partial limit runs on each map task before the
 shuffle, so a key repeated a billion times ships one row per task instead of
-all of its copies.  The counters use hash aggregates with map-side combining.
+all of its copies.
 """
 
 from __future__ import annotations
@@ -17,27 +17,3 @@ def keep_first(df: DataFrame, keys: list[str], order: str = "line_no", extra_ord
     order_cols = [F.col(order).asc()] + [F.col(c).asc() for c in (extra_order or [])]
     w = Window.partitionBy(*keys).orderBy(*order_cols)
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
-
-
-def key_groups(df: DataFrame, keys: list[str], order: str = "line_no") -> DataFrame:
-    """Per key: its line count and first line, aggregated with map-side combine."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.min(order).alias("first_line"))
-
-
-def count_key_duplicates(df: DataFrame, keys: list[str], by: list[str]) -> DataFrame:
-    """Per ``by`` group: lines beyond the first of each key, and distinct keys."""
-    return (
-        df.groupBy(*by, *keys)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .groupBy(*by)
-        .agg(F.sum(F.col("_n") - 1).cast("long").alias("duplicates"), F.count(F.lit(1)).cast("long").alias("kept"))
-    )
-
-
-def distinct_rows(df: DataFrame, by: list[str], columns: list[str], order: str = "line_no") -> DataFrame:
-    """Rows of ``df`` not equal to an earlier row of the same group in ``columns``.
-
-    Equality treats nulls as equal (grouping semantics); the first row in
-    ``order`` of each set of equal rows is kept.
-    """
-    return keep_first(df, [*by, *columns], order)

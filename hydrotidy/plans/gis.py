@@ -429,6 +429,7 @@ def long_master(long: DataFrame, group_col: str = "group_key") -> DataFrame:
     record is its set of non-null (column, value, number) entries; equal
     sets collapse in a hash aggregate and the first (group, record) of each
     set represents it.  Each record's entry list is bounded by its width.
+    A record without any value stays as one row with a null column name.
     """
     entry = F.when(
         F.col("value").isNotNull() | F.col("number").isNotNull(), F.struct("column_name", "value", "number")
@@ -436,5 +437,5 @@ def long_master(long: DataFrame, group_col: str = "group_key") -> DataFrame:
     recs = long.groupBy(group_col, "record_no").agg(F.array_sort(F.collect_list(entry)).alias("_rec"))
     kept = recs.groupBy("_rec").agg(F.min(F.struct(group_col, "record_no")).alias("_first"))
     return kept.select(
-        F.col(f"_first.{group_col}").alias(group_col), F.col("_first.record_no").alias("record_no"), F.inline("_rec")
+        F.col(f"_first.{group_col}").alias(group_col), F.col("_first.record_no").alias("record_no"), F.inline_outer("_rec")
     ).select(group_col, "record_no", "column_name", "value", "number")

@@ -159,7 +159,7 @@ def write_gis_tables(feed_files: DataFrame, features: DataFrame, out: str) -> Da
         features.where(F.col("archive_name").isin(*gis.BOUNDARY_ARCHIVES)).select(
             F.regexp_replace("archive_name", r"(_shp|_geojson)\.zip$", "").alias("dataset"), "archive_name"
         ).distinct()
-    ).withColumn("dataset", F.when(F.col("dataset") == "dam", F.lit("dam")).otherwise(F.col("dataset")))
+    )
     return stacked.join(sources, "dataset", "left").join(sizes, "dataset", "left").select(
         "dataset", "kind", F.col("archive_name").alias("source"), "records", F.coalesce(F.col("bytes"), F.lit(0)).alias("bytes")
     )

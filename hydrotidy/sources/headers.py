@@ -311,12 +311,3 @@ def detect_metric(feed_files: DataFrame, profile: MetricProfile = MASTER_METRICS
     return with_measure(feed_files.where(F.col("header").isNotNull()), profile).select(
         "file_name", "measure_column", "metric"
     )
-
-
-def pick_line_column(column_name: Column, columns: tuple[str, ...] = LINE_COLUMNS) -> Column:
-    """Per line, the value of the line column whose name ``column_name`` holds."""
-    expr = None
-    for c in columns:
-        cond = column_name == F.lit(c)
-        expr = F.when(cond, F.col(c)) if expr is None else expr.when(cond, F.col(c))
-    return expr

@@ -261,3 +261,18 @@ def test_repeated_line_counts_equal_brute_force(spark):
     got = {r["file_name"]: r["duplicate_lines"] for r in repeated_line_counts(df).collect()}
     assert got == want
     assert want["a"] == 3 and want["b"] == 0
+
+
+def test_written_csv_keeps_line_breaks_padding_and_names_that_differ_in_case(spark, tmp_path):
+    from hydrotidy.sinks import csv_out
+
+    rows = spark.createDataFrame([("d", " two\nlines "), ("d", 'a "quoted", text'), ("d", " " * 50 + "x")], "dataset string, text string")
+    csv_out.write_datasets(rows, str(tmp_path / "a"))
+    back = csv_out.read_datasets(spark, str(tmp_path / "a"), "text string")
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, rows.collect()))
+    assert csv_out.max_line_bytes(rows.where("text like '%x'").select("text")) >= 51
+
+    long = spark.createDataFrame([("d", 1, 0, "Name", "A"), ("d", 1, 1, "name", "b")], "dataset string, record_no int, position int, column_name string, value string")
+    csv_out.write_wide_tables(long, str(tmp_path / "b"))
+    table = spark.read.option("header", True).csv(str(tmp_path / "b" / "dataset=d"))
+    assert (table.columns, tuple(table.first())) == (["Name", "name_2"], ("A", "b"))
