@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from hydrotidy.llm.rows import keyed_text, map_texts
 from hydrotidy.llm.text_arrays import LETTER, Points, char_classes, chunks, lower_case, span_hashes
+from hydrotidy.session import cut_lineage
 
 # Common insults and slurs on a person's worth.
 LEXICON = (
@@ -182,7 +183,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS
     """
     marked = labels.select(labels["doc_id"].alias("labelled"), labels["toxic"].cast("int").alias("toxic"))
     pick = lambda value: marked.where(F.col("toxic") == value).orderBy(F.xxhash64("labelled"), "labelled").limit(rows)
-    sample = keyed_text(docs).join(pick(1).unionByName(pick(0)), F.col("doc_id") == F.col("labelled")).select("text", "toxic")
+    # The picked ids are written first: Spark then knows how few they are and need not shuffle the texts.
+    picked = cut_lineage(pick(1).unionByName(pick(0)))
+    sample = keyed_text(docs).join(picked, F.col("doc_id") == F.col("labelled")).select("text", "toxic")
     found = find_beginnings(sample)
     fixed = lexicon_hashes()
     sizes = np.array([min(len(w), LENGTHS[-1]) for w in LEXICON])
