@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hydrotidy.functions.numbers import to_number
-from hydrotidy.session import bounded_broadcast, cut_lineage
+from hydrotidy.session import cut_lineage
 from hydrotidy.functions.text import clean_station, is_missing_cell
 from hydrotidy.functions.times import parse_day_first
 from hydrotidy.sources.headers import LINE_COLUMNS, line_columns
@@ -74,7 +74,7 @@ def missing_cells_over_header(stats: DataFrame, catalog: DataFrame) -> Column:
 
 def _marked(c: str) -> Column:
     """A cell as hash input that keeps null apart from every text (the hash skips nulls)."""
-    return F.coalesce(F.concat(F.lit("v"), F.col(c)), F.lit("n"))
+    return F.coalesce(F.concat(F.lit("v"), F.col(c).cast("string")), F.lit("n"))
 
 
 def repeated_line_counts(lines: DataFrame, by: str = "file_name") -> DataFrame:
@@ -84,10 +84,7 @@ def repeated_line_counts(lines: DataFrame, by: str = "file_name") -> DataFrame:
     hashes of all their cells, so the shuffle carries three narrow columns
     instead of every cell.  Only lines whose hash group has more than one
     member can be repeats; those alone are compared on their full cells
-    (nulls equal), which also rules out hash collisions.  The shared hash
-    groups are broadcast after a size check, so unique lines never cross the
-    network in full; with too many repeats for that, every line is grouped
-    on its full cells as a single step.
+    (nulls equal), which also rules out hash collisions.
     """
     data_cols = [c for c in lines.columns if c not in (by, "line_no")]
     marked = [_marked(c) for c in data_cols]
@@ -95,14 +92,9 @@ def repeated_line_counts(lines: DataFrame, by: str = "file_name") -> DataFrame:
         by, *data_cols, F.xxhash64(*marked).alias("_h1"), F.xxhash64(F.lit("salt"), *marked).alias("_h2")
     )
     shared = keyed.groupBy(by, "_h1", "_h2").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).drop("_n")
-    # Written once (it is small when repeats are rare), so the size check and
-    # the join both read it instead of aggregating the lines twice.
+    # Written once, so that its size is known when the join is planned.
     shared = cut_lineage(shared)
-    hinted = bounded_broadcast(shared)
-    if hinted is shared:
-        candidates = lines.select(by, *data_cols)
-    else:
-        candidates = keyed.join(hinted, [by, "_h1", "_h2"], "left_semi")
+    candidates = keyed.join(shared, [by, "_h1", "_h2"], "left_semi")
     repeats = (
         candidates.groupBy(by, *data_cols)
         .agg(F.count(F.lit(1)).alias("_n"))

@@ -26,7 +26,6 @@ from hydrotidy.operators.records import (
     record_map,
     surviving_columns,
 )
-from hydrotidy.session import bounded_broadcast
 from hydrotidy.sources.catalog import BOUNDARY_ARCHIVES
 
 # Water-body atlas attribute names (trimmed, lower-cased) and their canonical column names.
@@ -218,7 +217,7 @@ def pick_source(feed_files: DataFrame) -> DataFrame:
 
 def _chosen(feed_files: DataFrame, features: DataFrame, family: str) -> DataFrame:
     picks = pick_source(feed_files).where(F.col("family") == family).select("archive_name", "group_key")
-    return features.join(bounded_broadcast(picks), "archive_name")
+    return features.join(picks, "archive_name")
 
 
 # ------------------------------------------------------------------ column lists

@@ -5,7 +5,7 @@ named after the header entries.  A cleaning run first builds a *feed plan*
 (one row per file: status, role columns and measure, all derived from the
 catalog) and then binds each line to its file's roles.  Only the names of
 the columns that play a role anywhere (a handful of strings) reach the
-driver; the plan itself is a size-checked broadcast.
+driver.
 """
 
 from __future__ import annotations
@@ -17,8 +17,8 @@ from hydrotidy.functions.numbers import to_number
 from hydrotidy.functions.text import clean_district, clean_state, clean_station
 from hydrotidy.functions.times import parse_day_first
 from hydrotidy.operators.dedup import keep_first
-from hydrotidy.session import bounded_broadcast
 from hydrotidy.sources.catalog import is_station_feed_name
+from hydrotidy.sources.headers import OTHER_CELLS
 
 ROLE_TARGETS = {
     "station": "station",
@@ -87,8 +87,13 @@ def bind_lines(feed_rows: DataFrame, plan: DataFrame, roles: dict[str, str] | No
     """
     roles = roles or ROLE_TARGETS
     choices = _role_choices(plan, [role for role in roles if f"{role}_col" in plan.columns])
-    joined = feed_rows.join(bounded_broadcast(plan), "file_name")
+    joined = feed_rows.join(plan, "file_name")
     bound = {target: _pick(F.col(f"{role}_col"), choices[role]) for role, target in roles.items() if role in choices}
+    if OTHER_CELLS in feed_rows.columns and "measure_column" in plan.columns and "reading" in bound:
+        # A file with several measures has one in ``reading``; a cleaner may want another.
+        named = F.filter(OTHER_CELLS, lambda cell: cell["name"] == F.col("measure_column"))
+        other = F.when(F.col("measure_col").isNull(), F.get(named, F.lit(0))["value"])
+        bound["reading"] = F.coalesce(other, bound["reading"])
     keep = [c for c in feed_rows.columns if c not in bound]
     extra = [c for c in plan.columns if c != "file_name" and c not in feed_rows.columns]
     return joined.select(*keep, *[expr.alias(t) for t, expr in bound.items()], *extra)

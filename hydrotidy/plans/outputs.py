@@ -7,16 +7,16 @@ are reported from what is read back from the written files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hydrotidy.functions.text import clean_header_name
 from hydrotidy.plans import gis, quality
 from hydrotidy.plans.lines import CANONICAL_COLUMNS
 from hydrotidy.plans.telemetry import clean_telemetry
-from hydrotidy.session import bounded_broadcast, cut_lineage
+from hydrotidy.session import cut_lineage
 from hydrotidy.sinks.csv_out import read_datasets, records_per_part, write_datasets, write_wide_tables, written_files
-from hydrotidy.sources.headers import with_header_arrays
+from hydrotidy.sources.headers import OTHER_CELLS, other_positions, with_header_arrays
 
 # Columns of a written observation file; the value column is named after the metric.
 OBSERVATION_COLUMNS = [c for c in CANONICAL_COLUMNS if c not in ("file_name", "metric", "value")]
@@ -115,7 +115,7 @@ def _master_positions(long: DataFrame, group_col: str) -> DataFrame:
 def _master_long(long: DataFrame, group_col: str, name: str) -> DataFrame:
     """A national master in long form, each record keyed by its first member (group, record)."""
     master = gis.long_master(long.drop("position"), group_col)
-    return master.join(bounded_broadcast(_master_positions(long, group_col)), "column_name").select(
+    return master.join(_master_positions(long, group_col), "column_name").select(
         F.lit(name).alias("dataset"), F.col(group_col).alias("group_key"), "record_no", "position", "column_name", "value", "number"
     )
 
@@ -175,21 +175,28 @@ QUALITY_MEASURES = {
 
 
 def _unique_names(names: list[str]) -> list[str]:
-    """Header names made unique as CSV tools do: a repeated name gets ``.1``, ``.2`` and so on."""
+    """Header names made unique as CSV tools do: a repeated name (in any case) gets ``.1``, ``.2`` and so on."""
     seen: dict[str, int] = {}
     out = []
     for n in names:
-        k = seen.get(n, 0)
+        k = seen.get(n.lower(), 0)
         out.append(n if k == 0 else f"{n}.{k}")
-        seen[n] = k + 1
+        seen[n.lower()] = k + 1
     return out
 
 
+def _source_cell(src: str | int | None) -> Column:
+    """A layout entry's cell: a table column by name, one of the other cells by place, or null."""
+    if src is None:
+        return F.lit(None).cast("string")
+    return F.get(F.col(OTHER_CELLS), F.lit(src))["value"] if isinstance(src, int) else F.col(src)
+
+
 def _write_layouts(rows: DataFrame, layouts: dict[tuple, list[str]], out: str) -> None:
-    """One write per layout: the files sharing it, each table column selected under its header name."""
+    """One write per layout: the files sharing it, each cell selected under its header name."""
     for layout, files in sorted(layouts.items()):
         names = _unique_names([name for name, _ in layout])
-        cols = [(F.col(src) if src else F.lit(None).cast("string")).alias(name) for name, (_, src) in zip(names, layout)]
+        cols = [_source_cell(src).alias(name) for name, (_, src) in zip(names, layout)]
         part = rows.where(F.col("file_name").isin(*files)).sortWithinPartitions("file_name", "line_no")
         write_datasets(part.select(F.col("file_name").alias("dataset"), *cols), out, "dataset")
 
@@ -235,14 +242,21 @@ def write_quality_tables(feed_files: DataFrame, samples: DataFrame, out: str, no
     return _manifest(spark, counts, out)
 
 
-def generic_layouts(feed_files: DataFrame, files: list[str] | None = None) -> dict[tuple, list[str]]:
-    """Per distinct station-feed header: ((clean name, line column), ...) and its files."""
+def generic_layouts(feed_files: DataFrame, files: list[str] | None = None, other_cells: bool = False) -> dict[tuple, list[str]]:
+    """Per distinct station-feed header: ((clean name, line column), ...) and its files.
+
+    With ``other_cells``, header entries outside the line columns name their place in that array.
+    """
     cat = with_header_arrays(feed_files.where(F.col("header").isNotNull()))
     if files is not None:
         cat = cat.where(F.col("file_name").isin(*files))
     layouts: dict[tuple, list[str]] = {}
     for r in cat.select("file_name", "header_clean", "header_cols").collect():
-        layout = tuple(zip(r["header_clean"], r["header_cols"]))
+        sources = list(r["header_cols"])
+        if other_cells:
+            for place, i in enumerate(other_positions(r["header_cols"])):
+                sources[i] = place
+        layout = tuple(zip(r["header_clean"], sources))
         layouts.setdefault(layout, []).append(r["file_name"])
     return layouts
 
@@ -253,5 +267,5 @@ def write_generic_tables(feed_files: DataFrame, feed_rows: DataFrame, out: str)
     tidy = cut_lineage(quality.tidy_generic_lines(feed_files, feed_rows))
     counts = cut_lineage(tidy.groupBy(F.col("file_name").alias("dataset")).agg(F.count(F.lit(1)).alias("records")))
     written = [r["dataset"] for r in counts.select("dataset").collect()]
-    _write_layouts(tidy, generic_layouts(feed_files, written), out)
+    _write_layouts(tidy, generic_layouts(feed_files, written, OTHER_CELLS in tidy.columns), out)
     return _manifest(spark, counts, out)

@@ -15,7 +15,6 @@ from hydrotidy.functions.numbers import to_number
 from hydrotidy.functions.text import is_missing_cell
 from hydrotidy.operators.profile import EVENT_THRESHOLDS, duplicate_counts, half_even_ratio, line_stats, missing_cells_over_header, size_text, units_text
 from hydrotidy.plans.lines import station_feed_rows
-from hydrotidy.session import bounded_broadcast
 from hydrotidy.sources.catalog import rainfall_files, station_feed_files
 
 ELIGIBLE = "[ELIGIBLE]"
@@ -35,7 +34,7 @@ PROFILE_MIN_BYTES = 100
 
 def _rainfall_rows(feed_files: DataFrame, feed_rows: DataFrame) -> DataFrame:
     files = rainfall_files(feed_files).select("file_name")
-    return feed_rows.join(bounded_broadcast(files), "file_name", "left_semi")
+    return feed_rows.join(files, "file_name", "left_semi")
 
 
 def dataset_state(feed_rows: DataFrame, default: str | None = None) -> DataFrame:
@@ -133,7 +132,7 @@ def lookup_state_code(feed_files: DataFrame, feed_rows: DataFrame, state_list: D
     """Each rainfall file's state (default ``Unknown``) and its official code, else ``N/A``."""
     files = rainfall_files(feed_files).select("file_name")
     states = dataset_state(_rainfall_rows(feed_files, feed_rows), default="Unknown")
-    codes = bounded_broadcast(state_list.select(F.col("state_name").alias("state"), "state_code"))
+    codes = state_list.select(F.col("state_name").alias("state"), "state_code")
     j = files.join(states, "file_name", "left").withColumn("state", F.coalesce(F.col("state"), F.lit("Unknown")))
     return j.join(codes, "state", "left").select("file_name", "state", F.coalesce(F.col("state_code"), F.lit("N/A")).alias("state_code"))
 

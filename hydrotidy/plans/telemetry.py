@@ -20,9 +20,9 @@ from hydrotidy.functions.times import parse_day_first
 from hydrotidy.operators.coords import attach_district_centre
 from hydrotidy.operators.dedup import keep_first
 from hydrotidy.operators.fill import DEFAULT_BLOCK_LINES, backward_fill, forward_fill
-from hydrotidy.operators.idw import idw_estimates
+from hydrotidy.operators.idw import location_estimates
 from hydrotidy.plans.lines import DEDUP_KEYS, bind_lines, canonical_schema_select, canonical_text, derive
-from hydrotidy.session import bounded_broadcast, cut_lineage
+from hydrotidy.session import cut_lineage
 from hydrotidy.sources.catalog import MIN_BYTES, is_rainfall_name, route, station_feed_files
 from hydrotidy.sources.headers import (
     CLIMATE_METRICS,
@@ -93,7 +93,7 @@ PLACE_KEYS = tuple(c.lower() for c in PLACE_COLUMNS)
 
 
 def _plan_columns(plan: DataFrame, extra: list[str]) -> DataFrame:
-    keep = ["file_name", "metric", *[c for c in plan.columns if c.endswith("_col") or c.startswith("has_")], *extra]
+    keep = ["file_name", "metric", "measure_column", *[c for c in plan.columns if c.endswith("_col") or c.startswith("has_")], *extra]
     return plan.select(*dict.fromkeys(keep))
 
 
@@ -246,7 +246,7 @@ def cleaning_audit(feed_files: DataFrame, feed_rows: DataFrame, min_bytes: int =
     """
     plan = master_plan(feed_files, min_bytes).select("file_name", "metric", "status")
     cleaned = plan.where(F.col("status") == "cleaned").select("file_name")
-    lines = feed_rows.join(bounded_broadcast(cleaned), "file_name", "left_semi").select(
+    lines = feed_rows.join(cleaned, "file_name", "left_semi").select(
         "file_name",
         "line_no",
         clean_station(F.col("station")).alias("station_clean"),
@@ -334,8 +334,9 @@ def clean_rainfall_idw(
     kept = cut_lineage(working(keep_first(lines, DEDUP_KEYS)))
     kept = _coordinates_when_missing_lat(kept, district_centres, fs).withColumn("vc", clip(F.col("v")))
     kept = cut_lineage(kept.withColumn("station", F.col("station_clean")))
-    est = idw_estimates(kept, ["file_name"], lat="lat", lon="lon", value="vc", k=k, eps=eps, min_known=min_known)
-    out = kept.join(est, ["file_name", "line_no"], "left").withColumn("value", F.coalesce(F.col("vc"), F.col("estimate")))
+    est = location_estimates(kept, ["file_name"], value="vc", k=k, eps=eps, min_known=min_known)
+    out = kept.join(est, ["file_name", "lat", "lon"], "left")
+    out = out.withColumn("value", F.coalesce(F.col("vc"), F.col("estimate"), F.lit(0.0)))
     out = _canonical_place_text(out, True).withColumn("latitude", F.col("lat")).withColumn("longitude", F.col("lon"))
     return canonical_schema_select(out.withColumn("metric", F.lit(RAIN_METRIC)))
 
@@ -411,7 +412,8 @@ def clean_climate_lean(feed_files: DataFrame, feed_rows: DataFrame, default_lat:
     the bare 'level' and 'rh' keywords; the metric keeps the climate name.
     """
     plan = climate_plan(feed_files).where(F.col("status") == "cleaned")
-    plan = plan.select("file_name", "metric", *[c for c in plan.columns if c.endswith("_col") and c != "measure_col"])
+    roles = [c for c in plan.columns if c.endswith("_col") and c != "measure_col"]
+    plan = plan.select("file_name", "metric", F.col("lean_measure_column").alias("measure_column"), *roles)
     plan = plan.withColumnRenamed("lean_measure_col", "measure_col")
     lines = bind_lines(feed_rows, plan).withColumn("acquisition_time", parse_day_first(F.col("acq_time")))
     lines = lines.where(F.col("acquisition_time").isNotNull())

@@ -1,4 +1,4 @@
-"""Session-level helpers: size-checked broadcasts and lineage cuts.
+"""Session-level helpers: the checkpoint folder and lineage cuts.
 
 Nothing here changes the caller's session settings except
 ``ensure_checkpoint_dir``, which only fills in ``spark.checkpoint.dir`` when
@@ -11,23 +11,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Lookup and catalog tables are broadcast only while they stay under this many
-# rows; above it the join falls back to a shuffle join chosen by the planner.
-BROADCAST_ROW_LIMIT = 200_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it holds at most ``max_rows``.
-
-    The check is a bounded ``limit(max_rows + 1).count()``, so it never scans
-    more than the limit.  Past the limit the frame is returned unhinted and
-    the planner (with adaptive execution) picks a shuffle join instead.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:

@@ -5,8 +5,9 @@ reordered from agency to agency.  A multi-file CSV read binds by position and
 would silently mix such files up, so the scan reads the catalog first, groups
 files by their header, and runs one splittable CSV read per header group, each
 with a schema that sends every position to its line-table column
-(``sources.headers.HEADER_COLUMNS``; the last entry is the measure).  The group
-reads are stacked into one table of ``(file_name, line_no, <line columns>)``.
+(``sources.headers.HEADER_COLUMNS``; the measure goes to ``reading``).  Every other
+cell is kept, with its header name, in the array ``other_cells``.  The group reads
+are stacked into one table of ``(file_name, line_no, <line columns>, other_cells)``.
 
 Line numbers are exact and need no single-task window over a file.  Each
 scanned row carries its split (``_metadata.file_block_start``) and a
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from hydrotidy.session import cut_lineage
-from hydrotidy.sources.headers import LINE_COLUMNS, with_header_arrays
+from hydrotidy.sources.headers import LINE_COLUMNS, OTHER_CELLS, OTHER_CELLS_TYPE, other_positions, with_header_arrays
 
 # Options shared by every group read: cells stay text exactly as written (no
 # trimming), a doubled quote inside a quoted cell is one quote, and an empty
@@ -50,8 +51,8 @@ def reader_path(c: Column) -> Column:
     return F.url_decode(F.replace(c, F.lit("+"), F.lit("%2B")))
 
 
-def header_groups(files: DataFrame) -> list[tuple[list, bool, list[str]]]:
-    """(line column per header position, header spans lines, paths) for each distinct header.
+def header_groups(files: DataFrame) -> list[tuple[list, list[str], bool, list[str]]]:
+    """(line column per header position, names of the other cells, header spans lines, paths) per distinct header.
 
     A header whose raw names hold a line break is quoted over several
     physical lines, so its files must be read in multi-line mode.  Only
@@ -61,12 +62,16 @@ def header_groups(files: DataFrame) -> list[tuple[list, bool, list[str]]]:
     cat = with_header_arrays(files.where(F.col("header").isNotNull() & F.col("path").isNotNull()))
     spans = F.exists("header", lambda h: h.rlike("[\r\n]"))
     groups: dict[tuple, list[str]] = defaultdict(list)
-    for row in cat.select("header_cols", spans.alias("spans"), "path").collect():
-        groups[(tuple(row["header_cols"]), bool(row["spans"]))].append(row["path"])
-    return [(list(cols), spans, sorted(paths)) for (cols, spans), paths in sorted(groups.items(), key=lambda kv: kv[1][0])]
+    for row in cat.select("header_cols", "header_clean", spans.alias("spans"), "path").collect():
+        others = tuple(row["header_clean"][i] for i in other_positions(row["header_cols"]))
+        groups[(tuple(row["header_cols"]), others, bool(row["spans"]))].append(row["path"])
+    return [
+        (list(cols), list(others), spans, sorted(paths))
+        for (cols, others, spans), paths in sorted(groups.items(), key=lambda kv: kv[1][0])
+    ]
 
 
-def _group_read(spark: SparkSession, cols: list, paths: list[str], multi_line: bool) -> DataFrame:
+def _group_read(spark: SparkSession, cols: list, others: list[str], paths: list[str], multi_line: bool) -> DataFrame:
     """One CSV read for files sharing a header, each position bound to its line column.
 
     In multi-line mode the parser would otherwise guess the line separator
@@ -92,6 +97,10 @@ def _group_read(spark: SparkSession, cols: list, paths: list[str], multi_line: b
         (F.col(f"_c{first_position[c]}") if c in first_position else F.lit(None).cast("string")).alias(c)
         for c in LINE_COLUMNS
     ]
+    cells = [
+        F.struct(F.lit(name).alias("name"), F.col(f"_c{i}").alias("value")) for name, i in zip(others, other_positions(cols))
+    ]
+    values.append(F.array(*cells).cast(OTHER_CELLS_TYPE).alias(OTHER_CELLS))
     return raw.select(
         reader_path(F.col("_metadata.file_path")).alias("path"),
         F.col("_metadata.file_block_start").alias("block_start"),
@@ -113,7 +122,7 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     splits = splits.withColumn("lines_before", F.coalesce(F.sum("n").over(before), F.lit(0)))
     numbered = scanned.join(splits, ["file_name", "block_start"])
     line_no = (F.col("lines_before") + F.col("row_id") - F.col("first_id") + 1).cast("long")
-    return numbered.select("file_name", line_no.alias("line_no"), *LINE_COLUMNS)
+    return numbered.select("file_name", line_no.alias("line_no"), *LINE_COLUMNS, OTHER_CELLS)
 
 
 def scan_feed_files(spark: SparkSession, files: DataFrame, multi_line: bool = False) -> DataFrame:
@@ -126,8 +135,9 @@ def scan_feed_files(spark: SparkSession, files: DataFrame, multi_line: bool = Fa
     each file one task, so it is off unless the data needs it.  Files whose
     header itself holds a line break are always read in multi-line mode.
 
-    Returns ``file_name, line_no`` and every line column; a column the file's
-    header lacks is null.
+    Returns ``file_name, line_no``, every line column (null where the file's
+    header lacks it) and ``other_cells``, the name and text of every other
+    cell in header order, so no source column is lost.
     """
     groups = header_groups(files)
     if not groups:
@@ -135,8 +145,10 @@ def scan_feed_files(spark: SparkSession, files: DataFrame, multi_line: bool = Fa
             [StructField("file_name", StringType()), StructField("line_no", StringType())]
             + [StructField(c, StringType()) for c in LINE_COLUMNS]
         )
-        return spark.createDataFrame([], empty).withColumn("line_no", F.col("line_no").cast("long"))
-    reads = [_group_read(spark, cols, paths, multi_line or spans) for cols, spans, paths in groups]
+        return spark.createDataFrame([], empty).withColumns(
+            {"line_no": F.col("line_no").cast("long"), OTHER_CELLS: F.array().cast(OTHER_CELLS_TYPE)}
+        )
+    reads = [_group_read(spark, cols, others, paths, multi_line or spans) for cols, others, spans, paths in groups]
     stacked = reads[0]
     for r in reads[1:]:
         stacked = stacked.unionByName(r)

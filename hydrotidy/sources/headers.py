@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from hydrotidy.functions.text import clean_header_name
 
-# Clean header name -> the line-table column that carries its values.  The last
-# header entry of a station feed is its measure and lands in ``reading``.
+# Clean header name -> the line-table column that carries its values.  The
+# measure of a station feed, wherever it stands, lands in ``reading``.
 HEADER_COLUMNS = {
     "SlNo": "sl_no",
     "Station": "station",
@@ -58,6 +58,10 @@ LINE_COLUMNS = (
     "reading",
 )
 
+# Cells of the header entries that no line column takes, in header order.
+OTHER_CELLS = "other_cells"
+OTHER_CELLS_TYPE = "array<struct<name:string,value:string>>"
+
 
 @dataclass(frozen=True)
 class Role:
@@ -171,11 +175,19 @@ def clean_names(header: Column) -> Column:
 
 
 def line_columns(header: Column) -> Column:
-    """array<string>: the line-table column behind each header position."""
-    names = clean_names(header)
+    """array<string>: the line-table column behind each header position, null where there is none."""
+    return _columns_of(clean_names(header))
+
+
+def _columns_of(names: Column) -> Column:
     mapping = F.create_map(*[x for k, v in HEADER_COLUMNS.items() for x in (F.lit(k), F.lit(v))])
-    n = F.size(names)
-    return F.transform(names, lambda x, i: F.when(i + 1 == n, F.lit("reading")).otherwise(F.try_element_at(mapping, x)))
+    measure = measure_struct(names, MASTER_METRICS)["position"]
+    return F.transform(names, lambda x, i: F.when(i + 1 == measure, F.lit("reading")).otherwise(F.try_element_at(mapping, x)))
+
+
+def other_positions(columns: list[str | None]) -> list[int]:
+    """Header positions (from 0) kept in ``other_cells``: no line column, or one that an earlier position took."""
+    return [i for i, c in enumerate(columns) if c is None or c in columns[:i]]
 
 
 def normalize_headers(feed_files: DataFrame) -> DataFrame:
@@ -216,7 +228,7 @@ def with_header_arrays(feed_files: DataFrame) -> DataFrame:
     if "header_clean" not in out.columns:
         out = out.withColumn("header_clean", clean_names(F.col("header")))
     if "header_cols" not in out.columns:
-        out = out.withColumn("header_cols", line_columns(F.col("header")))
+        out = out.withColumn("header_cols", _columns_of(F.col("header_clean")))
     return out
 
 

@@ -1,10 +1,10 @@
 """List a folder of raw files as a catalog: name, size, modification time and CSV header.
 
 Names, sizes and times come from a ``binaryFile`` listing that selects no
-contents, so no file is read.  Headers are read by the tasks: each opens only
-the first ``HEADER_BYTES`` of its CSV files through Arrow's file systems
-(local, HDFS, S3 and others by URI) and parses the first record with the CSV
-rules, so a quoted header name may span lines.  The result has the layout of
+contents, so no file is read.  Headers are read by the tasks: each opens its CSV
+files as streams through Arrow's file systems (local, HDFS, S3 and others by
+URI) and reads on until the first record closes under the CSV rules, so a header
+may have any length and a quoted name may span lines.  The result has the layout of
 the ``feed_files`` table plus each file's ``path``, ready for
 ``sources.feed_csv.scan_feed_files``.
 """
@@ -15,21 +15,18 @@ import csv
 import io
 import re
 from collections.abc import Iterator
+from typing import BinaryIO
 from urllib.parse import quote
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-HEADER_BYTES = 1 << 16
 
-
-def first_record(head: bytes) -> list[str] | None:
-    """The first CSV record of a file's leading bytes (a byte-order mark dropped), or None for an empty file."""
-    text = head.decode("utf-8", errors="replace").lstrip("\ufeff")
-    if not text:
-        return None
-    return next(csv.reader(io.StringIO(text, newline="")), None)
+def first_record(stream: BinaryIO) -> list[str] | None:
+    """The first CSV record of a stream (a byte-order mark dropped), or None for an empty file."""
+    text = io.TextIOWrapper(stream, encoding="utf-8-sig", errors="replace", newline="")
+    return next(csv.reader(text), None)
 
 
 def open_path(path: str):
@@ -47,14 +44,14 @@ def open_path(path: str):
 
 
 def read_csv_headers(paths: DataFrame) -> DataFrame:
-    """``path, header``: the header of every CSV path, read from its first bytes in the tasks."""
+    """``path, header``: the header of every CSV path, read in the tasks."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
             for path in batch["path"]:
                 with open_path(path) as f:
-                    out.append((path, first_record(f.read(HEADER_BYTES))))
+                    out.append((path, first_record(f)))
             yield pd.DataFrame(out, columns=["path", "header"])
 
     return paths.select("path").mapInPandas(run, "path string, header array<string>")

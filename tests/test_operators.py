@@ -199,6 +199,24 @@ def test_idw_grid_search_equals_brute_force(spark):
         assert got[key] == pytest.approx(value, abs=1e-9), key
 
 
+def test_idw_with_wild_coordinates_equals_brute_force_in_small_cells(spark):
+    from hydrotidy.operators.idw import _grid
+
+    rnd = random.Random(5)
+    gauges = [(round(rnd.uniform(8, 30), 4), round(rnd.uniform(68, 90), 4)) for _ in range(400)]
+    rows = [("f", i, la, lo, float(i % 50) if i % 2 else None) for i, (la, lo) in enumerate(gauges, 1)]
+    # Made-up wild coordinates, as an unscaled or misplaced decimal point gives: one known, one missing.
+    rows += [("f", 1001, 230750.0, 77.0, 5.0), ("f", 1002, 21.0, -8.0e6, None)]
+    df = _idw_input(spark, rows)
+    got = {("f", r["line_no"]): r["estimate"] for r in idw_estimates(df, ["file_name"]).collect()}
+    want = _brute_idw(rows)
+    assert got.keys() == want.keys()
+    for key, value in want.items():
+        assert got[key] == pytest.approx(value, abs=1e-9), key
+    cuts = _grid(df.where("v is not null"), ["file_name"]).collect()[0]
+    assert len(cuts["_lat_cuts"]) > 10 and max(cuts["_lat_cuts"]) < 31
+
+
 def test_detect_metric_skips_flag_column(spark):
     header = ["SlNo", "Station", "Latitude", "Longitude", "Is_DischargeDataAvailable", "Data Acquisition Time", "River Water Level Telemetry Hourly (meter)"]
     cat = spark.createDataFrame([("rwl_x.csv", 500, header)], "file_name string, size_bytes long, header array<string>")

@@ -275,3 +275,45 @@ def test_document_scanners_are_jvm_expressions_without_shuffle(spark):
         nodes = json.loads(scan(docs)._jdf.queryExecution().sparkPlan().toJSON())
         classes = {n["class"].rsplit(".", 1)[-1] for n in nodes}
         assert not classes & {"BatchEvalPythonExec", "ArrowEvalPythonExec", "MapInPandasExec", "ShuffleExchangeExec"}, scan.__name__
+
+
+RIVER_HEADER = (
+    "SlNo,Station,Agency,State LGD Code,State,District LGD Code,District,Tehsil,Block,Village,River,Basin,Tributary,"
+    "Local River,Latitude,Longitude,Is_DischargeDataAvailable,River Water Level Telemetry Hourly (meter),MeanSeaLevel,Data Acquisition Time"
+)
+
+
+def test_river_feed_keeps_every_column_through_scan_tidying_and_writing(spark, tmp_path):
+    from hydrotidy.plans import outputs, quality
+    from hydrotidy.sources import listing
+
+    folder = tempfile.mkdtemp(prefix="river-feed-")
+    # Made-up river feed: the measure is not last, lines 1 and 2 differ only in Tributary, line 3 repeats line 1.
+    line = "1,Weir,Bihar,10,Bihar,193,BHOJPUR,-,-,-,Son,Ganga,{},Nala,25.25,84.63,No,0.595,12,2000-01-01 06:00:00\n"
+    _write(folder, "rwl_tele_hr_bihar.csv", RIVER_HEADER + "\n" + line.format("East") + line.format("West") + line.format("East"))
+    catalog = listing.list_raw_files(spark, folder)
+    lines = feed_csv.scan_feed_files(spark, catalog)
+    rows = lines.orderBy("line_no").collect()
+    assert [r["reading"] for r in rows] == ["0.595"] * 3
+    assert [[(c["name"], c["value"]) for c in r["other_cells"]] for r in rows[:2]] == [
+        [("Tributary", t), ("Local River", "Nala"), ("MeanSeaLevel", "12")] for t in ("East", "West")
+    ]
+    assert rows[0]["acq_time"] == "2000-01-01 06:00:00"
+
+    files = catalog.withColumn("size_bytes", F.lit(1 << 20))
+    assert sorted(r["line_no"] for r in quality.tidy_generic_lines(files, lines).collect()) == [1, 2]
+    out = str(tmp_path / "out")
+    manifest = outputs.write_generic_tables(files, lines, out).collect()
+    assert [(r["dataset"], r["records"]) for r in manifest] == [("rwl_tele_hr_bihar.csv", 2)]
+    written = spark.read.option("header", "true").csv(f"{out}/dataset=rwl_tele_hr_bihar.csv")
+    assert written.columns == RIVER_HEADER.split(",")
+    assert sorted(r["Tributary"] for r in written.collect()) == ["East", "West"]
+
+
+def test_a_header_of_any_length_is_read_whole(spark):
+    from hydrotidy.sources import listing
+
+    folder = tempfile.mkdtemp(prefix="wide-feed-")
+    names = [f"made up column {i} " + "x" * 80 for i in range(2000)]
+    _write(folder, "rainfall_wide.csv", ",".join(names) + "\n" + ",".join("1" for _ in names) + "\n")
+    assert listing.list_raw_files(spark, folder).collect()[0]["header"] == names
