@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hydrotidy.functions.text import clean_header_name
-from hydrotidy.plans import gis, quality
+from hydrotidy.plans import gis, quality, telemetry
 from hydrotidy.plans.lines import CANONICAL_COLUMNS
 from hydrotidy.plans.telemetry import clean_telemetry
 from hydrotidy.session import cut_lineage
@@ -34,7 +34,7 @@ def _metrics(observations: DataFrame) -> list[str]:
 
 def _per_metric(observations: DataFrame, metric: str) -> DataFrame:
     return observations.where(F.col("metric") == metric).select(
-        F.col("file_name").alias("dataset"), *OBSERVATION_COLUMNS, F.col("value").alias(metric)
+        F.col("file_name").alias("dataset"), *[c for c in OBSERVATION_COLUMNS if c in observations.columns], F.col("value").alias(metric)
     )
 
 
@@ -77,6 +77,56 @@ def write_bounded(feed_files: DataFrame, feed_rows: DataFrame, centres: DataFram
     return rows.join(parts, "dataset", "left")
 
 
+def run_batch_cleaners(
+    feed_files: DataFrame, feed_rows: DataFrame, reservoir_log: DataFrame, centres: DataFrame, out: str
+) -> DataFrame:
+    """Run every batch cleaner, write one folder per cleaner and file, and audit each file.
+
+    A file with no lines, too few bytes or no measure is skipped, one without
+    a column its cleaner needs has failed; neither stops the others.
+    ``rows_written`` is counted from the written files.  A rerun into the
+    same folder replaces the files it writes with equal ones.
+    """
+    spark = feed_rows.sparkSession
+    runs = {
+        "clean_rainfall_idw": (
+            telemetry.clean_rainfall_idw(feed_files, feed_rows, centres), telemetry.rainfall_audit(feed_files, feed_rows), feed_rows),
+        "clean_hydrology": (telemetry.clean_hydrology(feed_files, feed_rows), telemetry.hydrology_audit(feed_files, feed_rows), feed_rows),
+        "clean_climate": (telemetry.clean_climate(feed_files, feed_rows), telemetry.climate_audit(feed_files, feed_rows), feed_rows),
+        "clean_climate_lean": (telemetry.clean_climate_lean(feed_files, feed_rows), telemetry.lean_audit(feed_files, feed_rows), feed_rows),
+        "clean_reservoir_log": (
+            telemetry.clean_reservoir_log(reservoir_log), telemetry.reservoir_audit(feed_files, reservoir_log), reservoir_log),
+    }
+    reports = []
+    for cleaner, (observations, audit, lines) in runs.items():
+        observations = cut_lineage(observations)
+        folder = f"{out.rstrip('/')}/{cleaner}"
+        write_observations(observations, folder)
+        if observations.isEmpty():
+            written = observations.select(F.col("file_name").alias("dataset"))
+        else:
+            schema = ", ".join(c for c in READ_BACK_SCHEMA.split(", ") if c.split()[0] in observations.columns)
+            written = read_datasets(spark, folder, schema)
+        written = written.groupBy(F.col("dataset").alias("file_name")).agg(F.count(F.lit(1)).alias("rows_written"))
+        with_lines = lines.select("file_name").distinct().withColumn("_lines", F.lit(True))
+        audit = audit.join(with_lines, "file_name", "left").join(written, "file_name", "left")
+        status = F.when(F.col("_lines").isNull(), "skipped").otherwise(F.col("status"))
+        cleaned = status == "cleaned"
+        reports.append(
+            audit.select(
+                F.lit(cleaner).alias("cleaner"),
+                "file_name",
+                *[F.when(cleaned, F.col(c)).alias(c) for c in ("metric", *telemetry.AUDIT_COUNTS)],
+                F.when(cleaned, F.coalesce("rows_written", F.lit(0))).cast("long").alias("rows_written"),
+                status.alias("status"),
+            )
+        )
+    stacked = reports[0]
+    for report in reports[1:]:
+        stacked = stacked.unionByName(report)
+    return stacked
+
+
 def export_manifest(feed_files: DataFrame, features: DataFrame, out: str) -> DataFrame:
     """Write each water-body atlas group (long form) and list what was written.
 

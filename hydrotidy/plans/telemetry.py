@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hydrotidy.functions.numbers import clip, round_half_even, to_number
-from hydrotidy.functions.text import clean_district, clean_state, clean_station
+from hydrotidy.functions.text import clean_district, clean_state
 from hydrotidy.functions.times import parse_day_first
 from hydrotidy.operators.coords import attach_district_centre
 from hydrotidy.operators.dedup import keep_first
@@ -23,7 +23,7 @@ from hydrotidy.operators.fill import DEFAULT_BLOCK_LINES, backward_fill, forward
 from hydrotidy.operators.idw import location_estimates
 from hydrotidy.plans.lines import DEDUP_KEYS, bind_lines, canonical_schema_select, canonical_text, derive
 from hydrotidy.session import cut_lineage
-from hydrotidy.sources.catalog import MIN_BYTES, is_rainfall_name, route, station_feed_files
+from hydrotidy.sources.catalog import MIN_BYTES, is_copy_or_lock, is_rainfall_name, route, station_feed_files
 from hydrotidy.sources.headers import (
     CLIMATE_METRICS,
     DEFAULT_ROLES,
@@ -235,62 +235,61 @@ def clean_telemetry(
     return canonical_schema_select(out)
 
 
-def cleaning_audit(feed_files: DataFrame, feed_rows: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
-    """Per station feed: what the master cleaner removed and repaired, and its status.
+AUDIT_COUNTS = ("rows_before", "invalid_times", "duplicates_removed", "rows_after", "missing_lat", "missing_value")
+
+
+def _audit(plan: DataFrame, lines: DataFrame, keys: dict[str, Column]) -> DataFrame:
+    """Status and counts per file of ``plan``, over the bound ``lines`` of its cleaned files.
 
-    Counts are over the file's lines: ``invalid_times`` fail to parse,
-    ``duplicates_removed`` repeat an earlier (clean station, time),
-    ``rows_after`` survive; ``missing_lat`` and ``missing_value`` are kept
-    lines with no latitude or reading.  They are null for skipped and failed
-    files, and ``rows_before = rows_after + invalid_times + duplicates_removed``.
+    The cleaner keeps the first line per file, time and ``keys``.
+    ``invalid_times`` fail to parse, ``duplicates_removed`` repeat an earlier
+    line's keys, ``rows_after`` survive; ``missing_lat`` and
+    ``missing_value`` are kept lines with no latitude or reading.  Counts are
+    null for skipped and failed files, and
+    ``rows_before = rows_after + invalid_times + duplicates_removed``.
     """
-    plan = master_plan(feed_files, min_bytes).select("file_name", "metric", "status")
-    cleaned = plan.where(F.col("status") == "cleaned").select("file_name")
-    lines = feed_rows.join(cleaned, "file_name", "left_semi").select(
+    lines = lines.select(
         "file_name",
         "line_no",
-        clean_station(F.col("station")).alias("station_clean"),
-        parse_day_first(F.col("acq_time")).alias("acquisition_time"),
+        "acquisition_time",
         to_number(F.col("latitude")).isNull().alias("_lat_null"),
         to_number(F.col("reading")).isNull().alias("_v_null"),
+        *[expr.alias(name) for name, expr in keys.items()],
     )
-    totals = lines.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("rows_before"), F.count_if(F.col("acquisition_time").isNull()).alias("invalid_times")
-    )
-    keys = (
-        lines.where(F.col("acquisition_time").isNotNull())
-        .groupBy("file_name", "station_clean", "acquisition_time")
-        .agg(
-            F.count(F.lit(1)).alias("_n"),
-            F.min_by("_lat_null", "line_no").alias("_lat_null"),
-            F.min_by("_v_null", "line_no").alias("_v_null"),
-        )
-        .groupBy("file_name")
-        .agg(
-            F.sum(F.col("_n") - 1).alias("duplicates_removed"),
-            F.count(F.lit(1)).alias("rows_after"),
-            F.count_if("_lat_null").alias("missing_lat"),
-            F.count_if("_v_null").alias("missing_value"),
-        )
+    # One aggregate serves all counts: lines without a time form groups of their own.
+    groups = lines.groupBy("file_name", "acquisition_time", *keys).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min_by("_lat_null", "line_no").alias("_lat_null"),
+        F.min_by("_v_null", "line_no").alias("_v_null"),
     )
-    counts = cleaned.join(totals, "file_name", "left").join(keys, "file_name", "left")
-    zero = F.lit(0).cast("long")
-    counts = counts.select(
-        "file_name",
-        *[F.coalesce(F.col(c), zero).cast("long").alias(c) for c in ("rows_before", "invalid_times", "duplicates_removed", "rows_after", "missing_lat", "missing_value")],
-    )
-    out = plan.join(counts, "file_name", "left")
-    return out.select(
-        "file_name",
-        "metric",
-        "rows_before",
-        "invalid_times",
-        "duplicates_removed",
-        "rows_after",
-        "missing_lat",
-        "missing_value",
-        "status",
+    timed = F.col("acquisition_time").isNotNull()
+    counts = groups.groupBy("file_name").agg(
+        F.sum("_n").alias("rows_before"),
+        F.sum(F.when(timed, 0).otherwise(F.col("_n"))).alias("invalid_times"),
+        F.sum(F.when(timed, F.col("_n") - 1).otherwise(0)).alias("duplicates_removed"),
+        F.count_if(timed).alias("rows_after"),
+        F.count_if(timed & F.col("_lat_null")).alias("missing_lat"),
+        F.count_if(timed & F.col("_v_null")).alias("missing_value"),
     )
+    out = plan.select("file_name", "metric", "status").join(counts, "file_name", "left")
+    cleaned = F.col("status") == "cleaned"
+    filled = [F.when(cleaned, F.coalesce(F.col(c), F.lit(0))).cast("long").alias(c) for c in AUDIT_COUNTS]
+    return out.select("file_name", "metric", *filled, "status")
+
+
+def _audit_feeds(plan: DataFrame, feed_rows: DataFrame, general_station: bool) -> DataFrame:
+    """Audit of a cleaner keyed by clean station; with ``general_station``, files without one lose no line."""
+    lines = derive(bind_lines(feed_rows, _plan_columns(plan.where(F.col("status") == "cleaned"), [])))
+    if not general_station:
+        return _audit(plan, lines, {"_station": F.col("station_clean")})
+    has_station = F.col("station_col").isNotNull()
+    keys = {"_station": F.when(has_station, F.col("station_clean")), "_solo": F.when(~has_station, F.col("line_no"))}
+    return _audit(plan, lines, keys)
+
+
+def cleaning_audit(feed_files: DataFrame, feed_rows: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
+    """Per station feed: what the master cleaner removed and repaired, and its status (see ``_audit``)."""
+    return _audit_feeds(master_plan(feed_files, min_bytes), feed_rows, True)
 
 
 def _canonical_place_text(lines: DataFrame, dash_when_absent: bool) -> DataFrame:
@@ -341,6 +340,11 @@ def clean_rainfall_idw(
     return canonical_schema_select(out.withColumn("metric", F.lit(RAIN_METRIC)))
 
 
+def rainfall_audit(feed_files: DataFrame, feed_rows: DataFrame) -> DataFrame:
+    """Per rainfall file: what ``clean_rainfall_idw`` removed and repaired, and its status."""
+    return _audit_feeds(rainfall_plan(feed_files), feed_rows, False)
+
+
 # ---------------------------------------------------------------- hydrology
 
 HYDROLOGY_REQUIRED = ("station", "state", "district", "tehsil", "block", "river", "basin", "time")
@@ -369,6 +373,11 @@ def clean_hydrology(feed_files: DataFrame, feed_rows: DataFrame, fs: FillSetting
     return canonical_schema_select(out)
 
 
+def hydrology_audit(feed_files: DataFrame, feed_rows: DataFrame) -> DataFrame:
+    """Per discharge, storage or level file: what ``clean_hydrology`` removed and repaired, and its status."""
+    return _audit_feeds(hydrology_plan(feed_files), feed_rows, False)
+
+
 # ---------------------------------------------------------------- climate
 
 def climate_plan(feed_files: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
@@ -399,9 +408,29 @@ def clean_climate(feed_files: DataFrame, feed_rows: DataFrame, fs: FillSettings
     return canonical_schema_select(out)
 
 
+def climate_audit(feed_files: DataFrame, feed_rows: DataFrame) -> DataFrame:
+    """Per climate file: what ``clean_climate`` removed and repaired, and its status."""
+    return _audit_feeds(climate_plan(feed_files), feed_rows, True)
+
+
 LEAN_COLUMNS = ["file_name", "line_no", "station", "state", "district", "latitude", "longitude", "acquisition_time", "metric", "value"]
 
 
+def _lean_lines(plan: DataFrame, feed_rows: DataFrame) -> DataFrame:
+    """Lines of the cleaned files bound to the lean measure column, text as delivered."""
+    plan = plan.where(F.col("status") == "cleaned")
+    roles = [c for c in plan.columns if c.endswith("_col") and c != "measure_col"]
+    plan = plan.select("file_name", "metric", F.col("lean_measure_column").alias("measure_column"), *roles)
+    plan = plan.withColumnRenamed("lean_measure_col", "measure_col")
+    return bind_lines(feed_rows, plan).withColumn("acquisition_time", parse_day_first(F.col("acq_time")))
+
+
+def lean_audit(feed_files: DataFrame, feed_rows: DataFrame) -> DataFrame:
+    """Per climate file: what ``clean_climate_lean`` removed and filled, and its status."""
+    plan = climate_plan(feed_files)
+    return _audit(plan, _lean_lines(plan, feed_rows), {"_station": F.col("station")})
+
+
 def clean_climate_lean(feed_files: DataFrame, feed_rows: DataFrame, default_lat: float = 20.0, default_lon: float = 78.0) -> DataFrame:
     """Seven-column climate observations filled with constants only.
 
@@ -411,11 +440,7 @@ def clean_climate_lean(feed_files: DataFrame, feed_rows: DataFrame, default_lat:
     (20, 78) and missing values 0.  The measure column is re-picked without
     the bare 'level' and 'rh' keywords; the metric keeps the climate name.
     """
-    plan = climate_plan(feed_files).where(F.col("status") == "cleaned")
-    roles = [c for c in plan.columns if c.endswith("_col") and c != "measure_col"]
-    plan = plan.select("file_name", "metric", F.col("lean_measure_column").alias("measure_column"), *roles)
-    plan = plan.withColumnRenamed("lean_measure_col", "measure_col")
-    lines = bind_lines(feed_rows, plan).withColumn("acquisition_time", parse_day_first(F.col("acq_time")))
+    lines = _lean_lines(climate_plan(feed_files), feed_rows)
     lines = lines.where(F.col("acquisition_time").isNotNull())
     kept = keep_first(lines, ["file_name", "station", "acquisition_time"])
     out = kept.select(
@@ -483,3 +508,20 @@ def clean_reservoir_log(
         round_half_even(F.coalesce(F.col("_bf"), F.lit(0.0)), 3).alias("value"),
     )
     return canonical_schema_select(out)
+
+
+def reservoir_audit(feed_files: DataFrame, reservoir_log: DataFrame, default_station: str = "Reservoir", min_bytes: int = MIN_BYTES) -> DataFrame:
+    """Per reservoir log: what ``clean_reservoir_log`` removed and filled, and its status; logs have no latitude."""
+    files = feed_files.where(F.col("header").isNotNull() & ~is_copy_or_lock(F.col("file_name")))
+    files = with_roles(files.where(route(F.col("file_name")) == "reservoir"), DEFAULT_ROLES)
+    status = F.when(F.col("size_bytes") < min_bytes, "skipped").when(F.col("time_pos").isNull(), "failed").otherwise("cleaned")
+    plan = files.select("file_name", F.lit(RESERVOIR_METRIC).alias("metric"), status.alias("status"))
+    lines = reservoir_log.select(
+        "file_name",
+        "line_no",
+        F.coalesce(F.col("reservoir_name"), F.lit(default_station)).alias("station"),
+        parse_day_first(F.col("monitoring_date")).alias("acquisition_time"),
+        F.lit(None).cast("string").alias("latitude"),
+        F.col("level_ft").alias("reading"),
+    )
+    return _audit(plan, lines, {"_station": F.col("station")}).withColumn("missing_lat", F.lit(None).cast("long"))

@@ -36,8 +36,33 @@ def test_master_cleaner_rules(spark, sf001):
     audit = {r["file_name"]: r for r in telemetry.cleaning_audit(t.feed_files, t.feed_rows).collect()}
     per_file = {r["file_name"]: r["count"] for r in obs.groupBy("file_name").count().collect()}
     for name, n in per_file.items():
-        if obs.where((F.col("file_name") == name) & (F.col("station") == "General")).count() == 0:
-            assert n == audit[name]["rows_after"]
+        assert n == audit[name]["rows_after"]
+
+
+def test_batch_cleaners_write_and_audit_every_file(spark, data_dir, tmp_path):
+    t = Tables(spark, os.path.join(data_dir, "sf0.001"))
+    # Made-up catalog rows: a file below the size limit, one without lines and a level feed without a time column.
+    rain = t.feed_files.where(F.lower("file_name").contains("rainfall") & F.col("header").isNotNull()).limit(1)
+    level = t.feed_files.where(F.lower("file_name").startswith("rwl_") & ~F.col("file_name").contains("(1)")).limit(1)
+    tiny = rain.withColumn("file_name", F.lit("rainfall_tiny.csv")).withColumn("size_bytes", F.lit(10).cast("long"))
+    bare = rain.withColumn("file_name", F.lit("rainfall_bare.csv"))
+    untimed = level.withColumn("file_name", F.lit("rwl_untimed.csv")).withColumn("header", F.filter("header", lambda h: ~F.lower(h).contains("time")))
+    files = t.feed_files.unionByName(tiny).unionByName(bare).unionByName(untimed)
+    name = level.select("file_name").collect()[0][0]
+    lines = t.feed_rows.unionByName(t.feed_rows.where(F.col("file_name") == name).withColumn("file_name", F.lit("rwl_untimed.csv")))
+    runs = [
+        {(r["cleaner"], r["file_name"]): r.asDict() for r in outputs.run_batch_cleaners(files, lines, t.reservoir_log, t.district_centres, str(tmp_path)).collect()}
+        for _ in range(2)
+    ]
+    assert runs[0] == runs[1]
+    assert runs[0][("clean_rainfall_idw", "rainfall_tiny.csv")]["status"] == "skipped"
+    assert runs[0][("clean_rainfall_idw", "rainfall_bare.csv")]["status"] == "skipped"
+    assert runs[0][("clean_hydrology", "rwl_untimed.csv")]["status"] == "failed"
+    cleaned = [r for r in runs[0].values() if r["status"] == "cleaned"]
+    assert {r["cleaner"] for r in cleaned} == {"clean_rainfall_idw", "clean_hydrology", "clean_climate", "clean_climate_lean", "clean_reservoir_log"}
+    for r in cleaned:
+        assert r["rows_before"] == r["rows_after"] + r["invalid_times"] + r["duplicates_removed"]
+        assert r["rows_written"] == r["rows_after"] > 0
 
 
 def test_results_do_not_depend_on_partitioning(spark, sf001):
