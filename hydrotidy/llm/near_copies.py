@@ -1,14 +1,16 @@
 r"""Exact n-gram Jaccard join by count vectors in R-trees.
 
-A document's distinct word triples are hashed into groups. If two sets differ in at most d triples, then of d + 1
-groups at least one is the same in both; so documents are brought together by the contents of single groups, and no
-link is missed. Documents with equal sets are one class from the start.
-
-Within a bucket, every class is first compared with the bucket's smallest one. Most buckets then hold a single
-component and are done. In the others the classes' count vectors (triples per group, as points) form an R-tree: the
-overlap of two sets is at most the sum of the smaller counts, so a subtree whose largest counts give too small a sum is
-skipped. Surviving pairs of different components are verified on their sets. A large bucket is split into blocks that
-meet pair by pair in separate tasks.
+A document's distinct word n-grams are hashed into groups. If two sets differ in at most d n-grams, they differ in at
+most d groups. Every document names its d + 1 + s largest groups, in an order that depends on a group's content alone;
+so two linked documents name at least s + 1 groups of equal content, and no link is missed. Documents that share fewer
+groups with others are done: a passage that many documents quote doesn't bring them together. Documents with equal sets
+are one class from the start.
+
+Within a bucket (the classes that name a group), every class is first compared with the smallest one. Most buckets then
+hold a single component and are done. In the others the classes' count vectors (n-grams per group, as points) form an
+R-tree: the overlap of two sets is at most the sum of the smaller counts, so a subtree whose largest counts give too
+small a sum is skipped. Surviving pairs of different components are verified on their sets. A large bucket is split into
+blocks that meet pair by pair in separate tasks.
 """
 
 from __future__ import annotations
@@ -30,57 +32,88 @@ BLOCK = 2000
 # Rows of small buckets that one call of the tree search takes together.
 BUNDLE = 4000
 LEVEL_STEP = 1.3
+# A key's lowest bits hold its size class.
+LEVELS = 64
 
 
-def shingle_sets(texts: list[str]) -> list[np.ndarray]:
-    """Sorted distinct hashes of every text's word triples (or of its one or two words)."""
+def shingle_sets(texts: list[str], words: int = 3) -> list[np.ndarray]:
+    """Sorted distinct hashes of every text's n-grams of ``words`` words (of all its words, if it has fewer)."""
     points = Points(texts)
     v = points.values
     low = np.where((v >= 65) & (v <= 90), v + 32, v)
     starts, lengths = points.spans(~((v == 32) | ((v >= 9) & (v <= 13))))
-    words = span_hashes(low, starts, lengths)
-    bounds = np.searchsorted(starts, points.bounds)
-    second, third = mix64(words), mix64(mix64(words))
-    triples = mix64(words[:-2] + second[1:-1] * np.uint64(3) + third[2:] * np.uint64(5)) if len(words) > 2 else words[:0]
+    by_place = [span_hashes(low, starts, lengths)]
+    while len(by_place) < words:
+        by_place.append(mix64(by_place[-1]))
+
+    def grams(start: int, stop: int, size: int) -> np.ndarray:
+        """Hashes of all n-grams of ``size`` words between two word positions."""
+        count = stop - start - size + 1
+        total = np.full(max(count, 0), size, np.uint64)
+        for place in range(size if count > 0 else 0):
+            total += by_place[place][start + place : start + place + count] * np.uint64(2 * place + 1)
+        return mix64(total)
+
+    bounds = np.searchsorted(starts, points.bounds).tolist()
+    whole = grams(0, len(starts), words)
     out = []
-    for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
-        few = words[a:b] if b - a == 1 else mix64(words[a : a + 1] + second[a + 1 : b])
-        out.append(np.unique(triples[a : b - 2]) if b - a > 2 else few if b > a else words[:0])
+    for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+        out.append(np.unique(whole[a : b - words + 1]) if b - a >= words else grams(a, b, b - a) if b > a else whole[:0])
     return out
 
 
-def level_of(size: np.ndarray) -> np.ndarray:
+def level_of(size: int) -> int:
     """Size class of a set; sizes within a class differ by at most the factor ``LEVEL_STEP``."""
-    return np.floor(np.log(np.maximum(size, 1)) / np.log(LEVEL_STEP)).astype(np.int64)
+    return int(np.floor(np.log(max(size, 1)) / np.log(LEVEL_STEP)))
+
+
+def level_plan(level: int, percent: int) -> tuple[int, int, int]:
+    """Of a size class: a bound of its set sizes, the number of groups, and how many more than one linked sets share."""
+    largest = int(np.ceil(LEVEL_STEP ** (level + 1)))
+    differences = largest * (100 - percent) // percent
+    return largest, differences + differences // 4 + 12, differences // 8 + 1
 
 
 def group_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """One key per group and size class: equal where two documents have the same triples in that group.
+    """Keys of a document's largest groups, for every size class that the smaller set of a link may have.
 
-    A partner is at least ``percent`` % as large, and two linked sets differ in at most (100 - percent) / percent of
-    the smaller one's size. Each class has one group more than its largest set allows differences.
+    Linked sets of x and y n-grams differ in at most (x + y) * (100 - percent) / (100 + percent) of them, and the
+    smaller one has at least ``percent`` % of the larger one's size. Sets that can't differ at all need no key.
     """
     size = len(shingles)
-    if not size:
-        return np.zeros(0, np.int64)
     mixed = mix64(shingles)
-    keys = []
-    for level in range(int(level_of(np.array(-(-size * percent // 100)))), int(level_of(np.array(size))) + 1):
-        largest = int(np.ceil(LEVEL_STEP ** (level + 1)))
-        groups = largest * (100 - percent) // percent + 1
-        of = (shingles >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)
-        first = np.flatnonzero(np.diff(of, prepend=np.uint64(groups)))
+    keys = [np.zeros(0, np.uint64)]
+    own = level_of(size)
+    for level in range(level_of(-(-size * percent // 100)), own + 1) if size else ():
+        largest, groups, spare = level_plan(level, percent)
+        partner = size * 100 // percent if level == own else min(largest, size)
+        differences = (size + partner) * (100 - percent) // (100 + percent)
+        if not differences:
+            continue
+        of = ((shingles >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)).astype(np.int64)
+        first = np.flatnonzero(np.diff(of, prepend=-1))
         sums = np.zeros(groups, np.uint64)
         sums[of[first]] = np.add.reduceat(mixed, first)
-        keys.append(mix64(sums + mix64(np.arange(groups) + (level << 32))))
+        named = mix64(sums + mix64(np.arange(groups, dtype=np.uint64) + np.uint64(level << 32)))
+        order = np.lexsort((named, -np.bincount(of, minlength=groups)))[: differences + spare + 1]
+        keys.append(named[order] & ~np.uint64(LEVELS - 1) | np.uint64(level % LEVELS))
     return np.concatenate(keys).view(np.int64)
 
 
-def describe(docs: DataFrame, percent: int) -> DataFrame:
+def meeting(members: DataFrame, percent: int) -> DataFrame:
+    """The rows ``key, rep`` of documents that share enough keys with others to be linked."""
+    common = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    shared = cut_lineage(members.join(common, "key").withColumn("level", F.col("key").bitwiseAND(LEVELS - 1).cast("int")))
+    needed = F.array(*(F.lit(level_plan(level, percent)[2] + 1) for level in range(LEVELS)))[F.col("level")]
+    enough = shared.groupBy("rep", "level").agg(F.count("*").alias("n")).where(F.col("n") >= needed)
+    return shared.join(enough, ["rep", "level"], "left_semi").select("key", "rep")
+
+
+def describe(docs: DataFrame, percent: int, words: int) -> DataFrame:
     """Per document: set size, a 128-bit fingerprint of the set, its group keys and its count vector."""
 
     def work(rows: pd.DataFrame) -> pd.DataFrame:
-        sets = shingle_sets(rows["text"].tolist())
+        sets = shingle_sets(rows["text"].tolist(), words)
         total = [(int(mix64(s).sum()) if len(s) else 0, int(np.bitwise_xor.reduce(s)) if len(s) else 0) for s in sets]
         signed = np.array(total, np.uint64).reshape(-1, 2).view(np.int64)
         return pd.DataFrame(
@@ -163,26 +196,26 @@ def tree_pairs(buckets: DataFrame, percent: int) -> DataFrame:
     return buckets.groupBy(bundle.alias("bundle")).applyInPandas(search_all, f"a {kind}, b {kind}").distinct()
 
 
-def near_copies(docs: DataFrame, percent: int = 90, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Groups of documents linked by a Jaccard similarity of word triples of at least ``percent`` %.
+def near_copies(docs: DataFrame, percent: int = 90, words: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Groups of linked documents: their n-grams of ``words`` words have a Jaccard similarity of at least ``percent`` %.
 
     Returns ``doc_id, n_shingles, component_id`` (the smallest id reachable by links). Null and empty texts, and those
-    of white space only, have no triples and are linked with nothing. Rows that repeat an id are repeated in the
+    of white space only, have no n-grams and are linked with nothing. Rows that repeat an id are repeated in the
     result. A null id is never another's component. An empty table gives an empty result.
     """
     texts = keyed_text(docs, id_col, text_col)
-    rows = cut_lineage(describe(texts, percent))
+    rows = cut_lineage(describe(texts, percent, words))
     same = ["f1", "f2", "size"]
     classes = rows.where("size > 0 and doc_id is not null").groupBy(*same).agg(F.min("doc_id").alias("rep"))
     classes = cut_lineage(classes)
     reps = rows.join(classes.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    members = reps.select(F.explode("keys").alias("key"), F.col("doc_id").alias("rep"))
+    members = cut_lineage(meeting(reps.select(F.explode("keys").alias("key"), F.col("doc_id").alias("rep")), percent))
     pivots = members.groupBy("key").agg(F.min("rep").alias("pivot"), F.max("rep").alias("last"), F.count("*").alias("n")).where("pivot < last")
     shared = cut_lineage(members.join(pivots.drop("last"), "key"))
 
     wanted = shared.select(F.col("rep").alias("doc_id")).distinct()
     needed = texts.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    as_lists = lambda r: pd.DataFrame({"doc_id": r["doc_id"].array, "shingles": [s.view(np.int64) for s in shingle_sets(r["text"].tolist())]})
+    as_lists = lambda r: pd.DataFrame({"doc_id": r["doc_id"].array, "shingles": [s.view(np.int64) for s in shingle_sets(r["text"].tolist(), words)]})
     kind = docs.schema[id_col].dataType.simpleString()
     sets = cut_lineage(map_texts(needed, as_lists, f"doc_id {kind}, shingles array<long>"))
 

@@ -103,25 +103,27 @@ def test_packing_covers_every_id_once(spark, texts):
         assert at == len(ids)
 
 
-def test_near_copies_equal_brute_force(spark, texts):
+@pytest.mark.parametrize(("percent", "words"), [(90, 3), (80, 5)])
+def test_near_copies_equal_brute_force(spark, texts, percent, words):
     rng = random.Random(2)
     base = [f"w{rng.randint(0, 500)}" for _ in range(150)]
     chain = []  # each text differs a little from the one before, so the ends are linked only through the middle
     for i in range(30):
         base[i * 4] = f"new{i}"
         chain.append(" ".join(base))
-    every = [*texts, *chain]
+    short = [" ".join(f"v{rng.randint(0, 1)}" for _ in range(rng.randint(4, 14))) for _ in range(150)]
+    every = [*texts, *chain, *short]
     sets = []
     for t in every:
         w = re.findall("[^\x20\x09-\x0d]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
-        sets.append(set(zip(w, w[1:], w[2:])) if len(w) > 2 else {tuple(w)} - {()})
+        sets.append({tuple(w[i : i + words]) for i in range(max(len(w) - words, 0) + 1)} - {()})
     component = list(range(len(every)))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
-            if a and 100 * len(a & b) >= 90 * len(a | b) and component[i] != component[j]:
+            if a and 100 * len(a & b) >= percent * len(a | b) and component[i] != component[j]:
                 low, high = sorted((component[i], component[j]))
                 component = [low if c == high else c for c in component]
-    found = near_copies.near_copies(documents(spark, every)).collect()
+    found = near_copies.near_copies(documents(spark, every), percent, words).collect()
     assert {tuple(r) for r in found} == {(i, len(sets[i]), component[i]) for i in range(len(every))}
     assert near_copies.near_copies(documents(spark, [])).count() == 0
 
