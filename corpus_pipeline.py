@@ -45,8 +45,9 @@ def no_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 
 def no_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the first of every group of near copies."""
-    return without(docs, near_copies.near_copies(docs).where(F.col("doc_id") != F.col("component_id")))
+    """Keep the first of every group of documents that share four fifths of their runs of five words."""
+    groups = near_copies.near_copies(docs, percent=80, words=5)
+    return without(docs, groups.where(F.col("doc_id") != F.col("component_id")))
 
 
 def packed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
