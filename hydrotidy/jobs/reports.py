@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hydrotidy.plans import reports as R
+from hydrotidy.plans import summaries
 from hydrotidy.sources.tables import Tables
 
 
@@ -116,3 +117,15 @@ def assess_training_eligibility(spark: SparkSession, root: str) -> DataFrame:
     """Eligibility per rainfall file with state, events and date span."""
     t = Tables(spark, root)
     return R.assess_training_eligibility(t.feed_files, t.feed_rows)
+
+
+def rain_and_river_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Each basin's daily rainfall beside the rise of its rivers."""
+    t = Tables(spark, root)
+    return summaries.rain_and_river_by_day(t.feed_files, t.feed_rows)
+
+
+def water_presence_by_survey(spark: SparkSession, root: str) -> DataFrame:
+    """Water bodies with and without water, per state, phase and survey month."""
+    t = Tables(spark, root)
+    return summaries.water_presence_by_survey(t.feed_files, t.gis_features)
