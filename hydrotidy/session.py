@@ -9,6 +9,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,6 +40,34 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return folder
 
 
+# Folders of the tables that the running job cut its lineage at; None outside such a job.
+_made: ContextVar[list[str] | None] = ContextVar("made", default=None)
+
+
+def leaves_only_outputs(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Delete the intermediate tables of a writing job once it ends or fails.
+
+    ``job`` takes the session first and returns a short report of what it wrote. The report is written as a table of
+    its own, since its plan may still read the intermediate ones. Only folders made by this very call are deleted.
+    """
+
+    @wraps(job)
+    def run(spark: SparkSession, *args, **kwargs) -> DataFrame:
+        made: list[str] = []
+        before = _made.set(made)
+        try:
+            report = cut_lineage(job(spark, *args, **kwargs))
+            made.pop()
+            return report
+        finally:
+            _made.reset(before)
+            for folder in made:
+                path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+                path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+    return run
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` as a Parquet table in the checkpoint folder and read it back.
 
@@ -48,5 +79,8 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     folder = f"{ensure_checkpoint_dir(spark).rstrip('/')}/table-{uuid.uuid4().hex}"
+    made = _made.get()
+    if made is not None:
+        made.append(folder)
     df.write.parquet(folder)
     return spark.read.parquet(folder)

@@ -26,6 +26,7 @@ TABLE_NAMES = (
     "state_list",
     "district_centres",
     "expected_feeds",
+    "raw_csvs",
 )
 
 
