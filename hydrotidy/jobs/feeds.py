@@ -22,7 +22,6 @@ from hydrotidy.operators.profile import duplicate_counts
 from hydrotidy.plans.lines import canonical_schema_select, kept_lines, station_feed_rows, station_lines
 from hydrotidy.session import cut_lineage
 from hydrotidy.sources import catalog, headers
-from hydrotidy.sources.csv_bytes import scan_csv_bytes
 from hydrotidy.sources.tables import Tables
 
 
@@ -68,11 +67,6 @@ def detect_metric(spark: SparkSession, root: str) -> DataFrame:
     return headers.detect_metric(catalog.station_feed_headers(_files(spark, root)))
 
 
-def scan_feed_files_multiline(spark: SparkSession, root: str) -> DataFrame:
-    """Every cell of the station CSVs delivered as whole files, line breaks included."""
-    return scan_csv_bytes(Tables(spark, root).raw_csvs)
-
-
 # ------------------------------------------------------------------ per-line expressions
 
 
