@@ -159,6 +159,22 @@ def test_languages_and_rejection(spark):
     assert {r.lang_pred for r in languages.identify_languages(documents(spark, ["a", ""]), empty).collect()} == {"und"}
 
 
+def test_rare_language_keeps_its_model(spark, monkeypatch):
+    """Made-up texts: half a million n-grams of one language are all more frequent than any of the other two."""
+    rng = random.Random(6)
+    long = "".join(map(chr, rng.choices(range(0x4E00, 0x9F00), k=520_000)))
+    rare = {"fi": "kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan", "pl": "wszyscy ludzie rodzą się wolni i równi pod względem godności"}
+    train = spark.createDataFrame([(long * 4, "zh"), *((text, lang) for lang, text in rare.items())], "text string, lang string")
+    models = languages.train_models(train)
+    docs = documents(spark, ["ihmiset vapaina ja arvoltaan", "ludzie wolni i równi", long[5000:5100]])
+    found = languages.identify_languages(docs, models).orderBy("doc_id").collect()
+    assert [r.lang_pred for r in found] == ["fi", "pl", "zh"]
+    monkeypatch.setattr(languages, "HELD_SURPRISES", 30)
+    joined = languages.identify_languages(docs, models).orderBy("doc_id").collect()
+    assert [(r.lang_pred, r.rejected) for r in joined] == [(r.lang_pred, r.rejected) for r in found]
+    assert [r.score for r in joined] == pytest.approx([r.score for r in found])
+
+
 def test_toxicity_learns_stems(spark):
     """Made-up texts; a made-up stem marks the toxic ones, and the held-out half has endings never seen."""
     rng = random.Random(4)
