@@ -175,6 +175,22 @@ def test_rare_language_keeps_its_model(spark, monkeypatch):
     assert [r.score for r in joined] == pytest.approx([r.score for r in found])
 
 
+def test_unknown_language_in_a_known_script(spark):
+    """Made-up languages of one alphabet: the known ones have words of their own syllables, the others are unknown."""
+    rng = random.Random(7)
+
+    def language(vowels, consonants):
+        words = ["".join(rng.choice(consonants) + rng.choice(vowels) for _ in range(rng.randint(1, 4))) for _ in range(2000)]
+        return lambda: " ".join(rng.choices(words, k=60))
+
+    one, two, unknown = language("aeiou", "bdfgklmnprst"), language("aeiouy", "chjlmnqrsvwz"), language(["ai", "ou", "yy", "eu"], ["szcz", "k", "pt", "w", "rz"])
+    letters = lambda: " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(60))
+    models = languages.train_models(spark.createDataFrame([(make(), lang) for lang, make in (("one", one), ("two", two)) for _ in range(150)], "text string, lang string"))
+    found = languages.identify_languages(documents(spark, [make() for make in (one, two, unknown, letters) for _ in range(20)]), models).orderBy("doc_id").collect()
+    assert [r.lang_pred for r in found[:40]] == ["one"] * 20 + ["two"] * 20
+    assert [r.rejected for r in found] == [False] * 40 + [True] * 40
+
+
 def test_toxicity_learns_stems(spark):
     """Made-up texts; a made-up stem marks the toxic ones, and the held-out half has endings never seen."""
     rng = random.Random(4)
