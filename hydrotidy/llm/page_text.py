@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 
 import numpy as np
@@ -24,6 +24,8 @@ CONTAINERS = frozenset("html head body main article section div nav header foote
 BLOCKS = CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr td th caption blockquote pre hr figcaption address summary".split())
 NOT_TEXT = frozenset("head nav header footer aside form noscript template dialog script style title button select option textarea svg iframe object canvas".split())
 UNPARSED = frozenset("script style title button select option textarea svg iframe object canvas".split())
+# A layout's name on these says what the page has, not what they are.
+PAGE_PARTS = frozenset("html body main article".split())
 # Words in class, id or role that mark what is not the article.
 MARKS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?|disqus|footer|header|menu|modal|nav\w*|newsletter|notices?|popup|"
@@ -36,8 +38,8 @@ SALTS = 64
 class PageReader(HTMLParser):
     """Reads a page into blocks of text, each with the path of containers around it.
 
-    A path is a tuple of element names with their class and id (digits dropped); an element that never is text is
-    marked with a leading ``!``.
+    A path joins element names with their class and id (digits dropped). An element that never is text is marked with a
+    leading ``!``; one that is text only if it holds the article, such as a form around the page, with ``?``.
     """
 
     def __init__(self, html: str):
@@ -68,8 +70,9 @@ class PageReader(HTMLParser):
             if tag in CONTAINERS:
                 given = dict(attrs)
                 names = " ".join(given.get(k) or "" for k in ("class", "id", "role")).lower()
-                mark = re.sub(r"[\d/]+", "", f"{tag} {names}").strip()
-                self.path.append((tag, f"!{mark}" if tag in NOT_TEXT or MARKS.search(names) else mark))
+                mark = re.sub(r"[\d/!?]+", "", f"{tag} {names}").strip()
+                doubtful = tag == "form" or tag not in PAGE_PARTS and MARKS.search(names)
+                self.path.append((tag, f"!{mark}" if tag in NOT_TEXT and tag != "form" else f"?{mark}" if doubtful else mark))
                 self.opened[self.where()] += 1
         elif tag == "br":
             self.words.append(" ")
@@ -105,15 +108,32 @@ def main_slots(paths: pd.DataFrame) -> list[str]:
             valid |= set(group["path"])
     template = {p for p in valid if all(p[: m.start()] in valid for m in re.finditer("/", p))}
     chars = {p: n for p, n in zip(paths["path"], paths["chars"], strict=True) if "!" not in p}
-    own = [p for p in template if "!" not in p]
-    for tag in ("article", "main"):
-        named = [p for p in own if re.match(rf"{tag}\b", p.rpartition("/")[2])]
-        if named:
-            return sorted(p for p in named if not any(p.startswith(f"{q}/") for q in named))
+    clean = {p for p in chars if "?" not in p}
+    total_chars = sum(chars.values())
+
+    def inside(of: Iterable[str]) -> dict[str, int]:
+        sums: dict[str, int] = defaultdict(int)
+        for path in of:
+            for m in re.finditer("/|$", path):
+                sums[path[: m.start()]] += chars[path]
+        return sums
+
+    every = inside(chars)
+    # Doubtful elements around most of the host's text are part of the layout.
+    doubtful = {p for p in chars if p.rpartition("/")[2].startswith("?")}
+    around = {p for p in doubtful if 2 * every[p] > total_chars}
+    layout = {p for p in chars if all(p[: m.start()] in around for m in re.finditer("/|$", p) if p[: m.start()] in doubtful)}
+    for usable in (clean, layout):
+        for tag in ("article", "main"):
+            named = [p for p in template & usable if re.match(rf"{tag}\b", p.rpartition("/")[2])]
+            if named:
+                return sorted(p for p in named if not any(p.startswith(f"{q}/") for q in named))
     # No such element: the innermost slot that still holds most of the host's text.
-    inside = {p: sum(n for q, n in chars.items() if q == p or q.startswith(f"{p}/")) for p in own}
-    most = max(inside.values(), default=0)
-    return [max((p for p in own if 5 * inside[p] >= 4 * most), key=lambda p: (p.count("/"), p))] if most else []
+    usable = clean if 10 * sum(chars[p] for p in clean) >= total_chars else layout
+    text = inside(usable)
+    held = {p: text[p] for p in template & usable}
+    most = max(held.values(), default=0)
+    return [max((p for p in held if 5 * held[p] >= 4 * most), key=lambda p: (p.count("/"), p))] if most else []
 
 
 def page_paths(page: PageReader, number: int) -> pd.DataFrame:
@@ -129,9 +149,9 @@ def page_paths(page: PageReader, number: int) -> pd.DataFrame:
 
 
 def article_text(page: PageReader, slots: list[str]) -> str:
-    """The blocks inside the given slots, without elements that never are text."""
-    inside = lambda path: any(path == s or path.startswith(f"{s}/") for s in slots)
-    return "\n".join(text for path, text in page.blocks if "!" not in path and inside(path))
+    """The blocks inside the given slots, without the marked elements in them."""
+    inside = lambda path: any((path == s or path.startswith(f"{s}/")) and not re.search("/[!?]", path[len(s) :]) for s in slots)
+    return "\n".join(text for path, text in page.blocks if inside(path))
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:

@@ -222,3 +222,20 @@ def test_page_text(spark):
     assert all(found[i].text == f"T{i} & co\nOne two three\nFour" for i in range(4))
     assert found[1].n_chars == len(found[1].text)
     assert found[5].text == "" and len(found) == 7
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<body class="single right-sidebar"><div class="sidebar">Links</div><article>{}</article></body>',
+        '<body class="header-image"><main class="nav-open"><p>{}</main></body>',
+        '<body><article class="post content-sidebar"><p>{}</p><div class="share">Share</div></article></body>',
+        '<body><form id="page"><div class="has-sidebar"><article>{}</article><div class="sidebar">Links</div></div></form></body>',
+        '<body><p>Skip</p><div class="has-sidebar"><div id="text">{}</div><div class="sidebar">Links</div></div></body>',
+    ],
+)
+def test_layout_names_do_not_hide_the_article(spark, page):
+    """Made-up pages whose outer elements name what the layout has."""
+    texts = [f"Article {i} " + "with a text longer than the links and menus around it" * 2 for i in range(4)]
+    pages = spark.createDataFrame([(i, "http://a.example/", page.format(t)) for i, t in enumerate(texts)], "page_id long, url string, html string")
+    assert [r.text for r in page_text.extract_pages(pages).orderBy("page_id").collect()] == texts
