@@ -1,9 +1,9 @@
 """Licence notices in texts: known phrases word by word, and notices that reword a template.
 
-A template matches a text block (a line) that contains at least a given share of its distinct words. This is an exact
-set-similarity join: words are ordered by how often the corpus uses them, rarest first, and a block that reaches the
-share must contain one of a template's first few words. Only such blocks are looked at, and length and position rule
-most of them out before any sets are intersected.
+A template matches a window of words that contains at least a given share of its distinct words. Windows run over line
+breaks and are at most three times as long as the template, so neither wrapping nor the text's length matters. This is an
+exact set-similarity join: words are ordered by how often the corpus uses them, rarest first, and a window that reaches
+the share must contain one of a template's first few words. Only such windows are looked at.
 """
 
 from __future__ import annotations
@@ -35,6 +35,8 @@ TEMPLATES = (
     ("reserved", "All rights reserved"),
 )
 CONTAINMENT = 0.9
+# Words of a window for each word of its template: room for rewording.
+WINDOW = 3
 
 
 class Words:
@@ -49,7 +51,6 @@ class Words:
         self.hashes = span_hashes(low, starts, lengths)
         self.text = points.text_of(starts)
         self.first = np.searchsorted(self.text, np.arange(len(texts) + 1))
-        self.block = np.searchsorted(np.flatnonzero(v == 10), starts) + self.text
 
 
 def word_hashes(text: str) -> list[int]:
@@ -77,33 +78,37 @@ def count_words(docs: DataFrame, words: list[int]) -> dict[int, int]:
 
 
 class Templates:
-    """Templates as word sets in corpus order, with the index from first words to templates."""
+    """Templates as word sets in corpus order, rarest first."""
 
     def __init__(self, templates: tuple[tuple[str, str], ...], counts: dict[int, int], share: float):
-        self.order = {w: i for i, w in enumerate(sorted(counts, key=lambda w: (counts[w], w)))}
-        self.words = np.array(sorted(self.order), np.uint64)
+        self.words = np.array(sorted(counts), np.uint64)
+        place = {w: i for i, w in enumerate(self.words.tolist())}
         self.labels = [label for label, _ in templates]
-        self.sets = [sorted({self.order[w] for w in word_hashes(text)}) for _, text in templates]
+        texts = [word_hashes(text) for _, text in templates]
+        self.sets = [[place[w] for w in sorted(set(t), key=lambda w: (counts[w], w))] for t in texts]
         self.least = [math.ceil(share * len(s)) for s in self.sets]
-        self.prefix: dict[int, list[tuple[int, int]]] = {}
-        for t, (words, least) in enumerate(zip(self.sets, self.least, strict=True)):
-            for position, word in enumerate(words[: len(words) - least + 1]):
-                self.prefix.setdefault(word, []).append((t, position))
-        hashes = {i: w for w, i in self.order.items()}
-        self.openers = np.array(sorted(hashes[w] for w in self.prefix), np.uint64)
-
-    def matches(self, block: list[int]) -> Iterator[tuple[str, float]]:
-        """Labels and containment of the templates that a block (sorted positions in the word order) reaches."""
-        seen = set()
-        for at, word in enumerate(block):
-            for t, position in self.prefix.get(word, ()):
-                words, least = self.sets[t], self.least[t]
-                if t in seen or len(block) < least or min(len(words) - position, len(block) - at) < least:
-                    continue
-                seen.add(t)
-                common = len(set(words).intersection(block))
-                if common >= least:
-                    yield self.labels[t], common / len(words)
+        self.window = [WINDOW * len(t) for t in texts]
+
+    def matches(self, words: Words) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
+        """For each template found: its label, and text and containment of every window that reaches the share."""
+        if not len(self.words):
+            return
+        at = np.searchsorted(self.words, words.hashes).clip(max=len(self.words) - 1)
+        found = np.flatnonzero(self.words[at] == words.hashes)
+        which = at[found]
+        order = np.argsort(which, kind="stable")
+        places = np.split(found[order], np.searchsorted(which[order], np.arange(1, len(self.words))))
+        for label, members, least, window in zip(self.labels, self.sets, self.least, self.window, strict=True):
+            first = np.sort(np.concatenate([places[w] for w in members[: len(members) - least + 1]] or [found[:0]]))
+            if not len(first):
+                continue
+            starts = np.sort(np.concatenate([places[w] for w in members]))
+            ends = np.minimum(starts + window, words.first[words.text[starts] + 1])
+            near = np.searchsorted(first, starts) < np.searchsorted(first, ends)
+            starts, ends = starts[near], ends[near]
+            common = sum((np.searchsorted(places[w], starts) < np.searchsorted(places[w], ends)).astype(int) for w in members)
+            reached = common >= least
+            yield label, words.text[starts[reached]], common[reached] / len(members)
 
 
 def scan_licenses(
@@ -141,13 +146,10 @@ def scan_licenses(
             places.append(at)
             for doc in np.unique(words.text[at]):
                 base[doc].add(label)
-        opened = np.unique(words.block[np.isin(h, known.openers)])
-        begin, end = np.searchsorted(words.block, opened), np.searchsorted(words.block, opened, side="right")
-        for a, b in zip(begin.tolist(), end.tolist(), strict=True):
-            found = np.intersect1d(h[a:b], known.words)
-            for label, share in known.matches(sorted(known.order[w] for w in found.tolist())):
-                more[words.text[a]].add(label)
-                score[words.text[a]] = max(score[words.text[a]], share)
+        for label, owners, shares in known.matches(words):
+            np.maximum.at(score, owners, shares)
+            for doc in np.unique(owners):
+                more[doc].add(label)
         at = np.sort(np.concatenate(places))
         owner = words.text[at]
         count = np.bincount(owner, minlength=n)

@@ -213,6 +213,21 @@ def test_licenses(spark):
     assert all(found[i].labels == "" and found[i].first_word is None for i in (0, 3, 4))
 
 
+def test_wrapped_and_scattered_notices(spark):
+    """Usual notices as files wrap them, and a made-up text that holds a notice's words far apart."""
+    texts = [
+        "/*\n * Permission is hereby granted, free of charge, to any person obtaining a copy\n * of this software and associated documentation files",
+        "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that",
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy",
+        " ".join(f"{word} {'river water level ' * 20}" for word in ("released", "under", "the", "mit", "license")),
+        "Released by its authors under the terms of the MIT License",
+        "released under the",
+        "mit license",
+    ]
+    found = licenses.scan_licenses(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r.labels for r in found] == ["mit", "bsd", "mpl-2.0", "", "mit", "", ""]
+
+
 def test_page_text(spark):
     """Made-up pages of one site, one broken, one without an article, one null."""
     page = '<body><nav><ul><li>Menu</ul></nav><div class="ad">Buy</div><article><h1>T{0} &amp; co</h1><p>One\n two<br>three<p>Four</p><div class="comments">Hi</div><script>"</p>"</script></article><footer>f</footer>'
