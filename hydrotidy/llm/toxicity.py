@@ -67,8 +67,11 @@ class Voters:
         return np.concatenate(where), np.concatenate(which)
 
 
-def find_beginnings(rows: DataFrame) -> pd.DataFrame:
-    """Word beginnings that are much more common in toxic than in clean rows, with both document counts."""
+def find_beginnings(rows: DataFrame, clean_weight: float = 1.0) -> pd.DataFrame:
+    """Word beginnings that are much more common in toxic than in clean rows, with both document counts.
+
+    A clean row counts ``clean_weight`` times as much as a toxic one.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -81,7 +84,7 @@ def find_beginnings(rows: DataFrame) -> pd.DataFrame:
                     yield counts.reset_index().assign(size=n)
 
     counts = rows.select("text", "toxic").mapInPandas(run, "hash long, bad long, good long, size int").groupBy("hash", "size").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
-    return counts.where("bad >= 2 and bad > 20 * good").orderBy(F.desc("bad"), F.desc("size"), "hash").limit(20 * MOST_VOTERS).toPandas()
+    return counts.where((F.col("bad") >= 2) & (F.col("bad") > 20 * clean_weight * F.col("good"))).orderBy(F.desc("bad"), F.desc("size"), "hash").limit(20 * MOST_VOTERS).toPandas()
 
 
 def choose_voters(candidates: pd.DataFrame, texts_hit: np.ndarray, voter_hit: np.ndarray) -> list[int]:
@@ -103,25 +106,27 @@ def choose_voters(candidates: pd.DataFrame, texts_hit: np.ndarray, voter_hit: np
     return chosen
 
 
-def posterior_labels(votes: np.ndarray, labels: np.ndarray, rounds: int = 20) -> np.ndarray:
+def posterior_labels(votes: np.ndarray, labels: np.ndarray, weights: np.ndarray, rounds: int = 20) -> np.ndarray:
     """Probability that each row is toxic, by expectation maximisation over voters and the given labels.
 
     A silent voter abstains; only the silence of all is evidence. Voters that fire together within the toxic class share
-    one vote's weight: each one's evidence is divided by the sum of its correlations.
+    one vote's weight: each one's evidence is divided by the sum of its correlations. ``weights`` restores the
+    classes' shares in all labelled documents.
     """
     quiet = ~votes.any(axis=1)
     p = np.where(labels == 1, LABEL_TRUST, 1 - LABEL_TRUST)
     given = np.where(labels == 1, 1, -1) * np.log(LABEL_TRUST / (1 - LABEL_TRUST))
     for _ in range(rounds):
-        rate = [(w @ votes + 0.1) / (w.sum() + 1) for w in (p, 1 - p)]
-        centred = (votes - rate[0]) * np.sqrt(p)[:, None]
+        bad, good = weights * p, weights * (1 - p)
+        rate = [(w @ votes + 0.1) / (w.sum() + 1) for w in (bad, good)]
+        centred = (votes - rate[0]) * np.sqrt(bad)[:, None]
         cov = centred.T @ centred
         spread = np.sqrt(np.diag(cov)) + 1e-9
         together = np.abs(cov / spread[:, None] / spread[None, :]).clip(0, 1)
         weight = 1 / np.maximum(1, (together * (together > 0.1)).sum(axis=0))
         fired = np.log(rate[0] / rate[1]) * weight
-        silent = np.log((p @ quiet + 0.1) / (p.sum() + 1)) - np.log(((1 - p) @ quiet + 0.1) / ((1 - p).sum() + 1))
-        prior = np.log((p.sum() + 1) / ((1 - p).sum() + 1))
+        silent = np.log((bad @ quiet + 0.1) / (bad.sum() + 1)) - np.log((good @ quiet + 0.1) / (good.sum() + 1))
+        prior = np.log((bad.sum() + 1) / (good.sum() + 1))
         new = 1 / (1 + np.exp(-np.clip(prior + given + votes @ fired + quiet * silent, -30, 30)))
         if np.abs(new - p).max() < 1e-4:
             break
@@ -129,26 +134,29 @@ def posterior_labels(votes: np.ndarray, labels: np.ndarray, rounds: int = 20) ->
     return p
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.05, rounds: int = 30) -> np.ndarray:
-    """Weights (the last one is the constant) of a ridge logistic regression on soft labels, by Newton's method."""
+def fit_logistic(x: np.ndarray, y: np.ndarray, weights: np.ndarray, ridge: float = 0.05, rounds: int = 30) -> np.ndarray:
+    """Weights (the last one is the constant) of a ridge logistic regression on weighted rows with soft labels, by Newton's method."""
     x = np.column_stack([x, np.ones(len(x))])
     w = np.zeros(x.shape[1])
     penalty = np.full(len(w), ridge)
     penalty[-1] = 1e-6
     for _ in range(rounds):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.diag(penalty + 1e-9), x.T @ (p - y) + penalty * w)
+        step = np.linalg.solve((x * (weights * p * (1 - p))[:, None]).T @ x + np.diag(penalty + 1e-9), x.T @ (weights * (p - y)) + penalty * w)
         w -= step
         if np.abs(step).max() < 1e-6:
             break
     return w
 
 
-def trusted_voters(votes: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Voters whose toxic texts are too many, and clean ones too few, to be chance among a million beginnings."""
+def trusted_voters(votes: np.ndarray, toxic: np.ndarray, clean_weight: float = 1.0) -> np.ndarray:
+    """Voters whose toxic texts are too many, and clean ones too few, to be chance among a million beginnings.
+
+    Chance draws from the given rows, so it goes by their own share of toxic ones.
+    """
     bad, good = toxic @ votes, (1 - toxic) @ votes
     share = (toxic.sum() + 1) / (len(toxic) + 2)
-    return (bad * -np.log(share) > np.log(1e6)) & (bad > 20 * good)
+    return (bad * -np.log(share) > np.log(1e6)) & (bad > 20 * clean_weight * good)
 
 
 class ToxicityModel:
@@ -179,14 +187,18 @@ class ToxicityModel:
 def train_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> ToxicityModel:
     """A model from up to ``rows`` toxic and ``rows`` clean labelled documents, picked by a hash of their id.
 
+    Rows are weighted so that both classes have the shares that they have in all labels, whatever the sample's are.
     ``labels`` holds ``doc_id`` and ``toxic`` (0 or 1; other values are left out).
     """
     marked = labels.select(labels["doc_id"].alias("labelled"), labels["toxic"].cast("int").alias("toxic"))
     pick = lambda value: marked.where(F.col("toxic") == value).orderBy(F.xxhash64("labelled"), "labelled").limit(rows)
     # The picked ids are written first: Spark then knows how few they are and need not shuffle the texts.
     picked = cut_lineage(pick(1).unionByName(pick(0)))
+    totals = dict(marked.where("toxic in (0, 1)").groupBy("toxic").count().collect())
+    stands_for = np.array([max(totals.get(value, 0) / rows, 1.0) for value in (0, 1)])
+    clean_weight = float(stands_for[0] / stands_for[1])
     sample = keyed_text(docs).join(picked, F.col("doc_id") == F.col("labelled")).select("text", "toxic")
-    found = find_beginnings(sample)
+    found = find_beginnings(sample, clean_weight)
     fixed = lexicon_hashes()
     sizes = np.array([min(len(w), LENGTHS[-1]) for w in LEXICON])
     candidates = Voters(np.concatenate((sizes, found["size"])).astype(int), np.concatenate((fixed, found["hash"].to_numpy(np.int64).view(np.uint64))))
@@ -215,11 +227,12 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS
     text, voter = text[used], number[voter[used]]
     x = np.zeros((len(votes), len(chosen)))
     x[text, voter] = 1
-    trusted = trusted_voters(x, toxic)
+    trusted = trusted_voters(x, toxic, clean_weight)
     weights = np.zeros(len(chosen) + 3)
     if len(votes):
         features = np.column_stack([x, *ToxicityModel.sums(len(x), trusted, text, voter)])
-        weights = fit_logistic(features, posterior_labels(x, toxic))
+        row_weights = (stands_for / stands_for.min())[toxic]
+        weights = fit_logistic(features, posterior_labels(x, toxic, row_weights), row_weights)
     return ToxicityModel(Voters(candidates.lengths[chosen], candidates.hashes[chosen]), trusted, weights)
 
 

@@ -205,6 +205,19 @@ def test_toxicity_learns_stems(spark):
     assert toxicity.score_toxicity(documents(spark, [None, ""]), empty).count() == 2
 
 
+def test_toxicity_keeps_class_shares_in_samples(spark):
+    """Made-up texts: "bleak" is in half of the toxic ones, and in nearly as many clean ones, since these are many."""
+    rng = random.Random(5)
+    filler = lambda: " ".join(rng.choices(["river", "water", "level", "rain", "gauge", "station"], k=20))
+    toxic = [f"{filler()} {'bleak' if i % 2 else 'grubnak'} {filler()}" for i in range(200)]
+    clean = [f"{filler()} {'bleak' if i % 50 == 0 else ''} {filler()}" for i in range(4000)]
+    docs = documents(spark, toxic + clean)
+    labels = docs.select("doc_id", (F.col("doc_id") < 200).cast("int").alias("toxic"))
+    for rows in (200, 10_000):
+        scores = [r.score for r in toxicity.score_toxicity(docs, toxicity.train_toxicity(docs, labels, rows)).orderBy("doc_id").collect()]
+        assert min(scores[:200:2]) >= 0.7 > max(scores[200:])
+
+
 def test_licenses(spark):
     texts = [None, "All rights\nreserved, ALL RIGHTS RESERVED", "released, under the mit license!", "Under license", "rights reserved"]
     found = {r.doc_id: r for r in licenses.scan_licenses(documents(spark, texts)).collect()}
