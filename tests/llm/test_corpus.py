@@ -176,15 +176,15 @@ def test_rare_language_keeps_its_model(spark, monkeypatch):
 
 
 def test_unknown_language_in_a_known_script(spark):
-    """Made-up languages of one alphabet: the known ones have words of their own syllables, the others are unknown."""
+    """Made-up languages of one alphabet that differ in how often they use its letters; two are known."""
     rng = random.Random(7)
+    alphabet = "etaoinshrdlucmfwypvbgkjqxz"
 
-    def language(vowels, consonants):
-        words = ["".join(rng.choice(consonants) + rng.choice(vowels) for _ in range(rng.randint(1, 4))) for _ in range(2000)]
-        return lambda: " ".join(rng.choices(words, k=60))
+    def language(letters, power=1.5):
+        weights = [(i + 1) ** -power for i in range(len(letters))]
+        return lambda: " ".join("".join(rng.choices(letters, weights, k=rng.randint(2, 8))) for _ in range(100))
 
-    one, two, unknown = language("aeiou", "bdfgklmnprst"), language("aeiouy", "chjlmnqrsvwz"), language(["ai", "ou", "yy", "eu"], ["szcz", "k", "pt", "w", "rz"])
-    letters = lambda: " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(60))
+    one, two, unknown, letters = language(alphabet), language(alphabet[5:] + alphabet[:5]), language(alphabet[::-1]), language(alphabet, 0)
     models = languages.train_models(spark.createDataFrame([(make(), lang) for lang, make in (("one", one), ("two", two)) for _ in range(150)], "text string, lang string"))
     found = languages.identify_languages(documents(spark, [make() for make in (one, two, unknown, letters) for _ in range(20)]), models).orderBy("doc_id").collect()
     assert [r.lang_pred for r in found[:40]] == ["one"] * 20 + ["two"] * 20
