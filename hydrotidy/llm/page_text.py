@@ -4,13 +4,15 @@ Pages of one host are filled in from a template, so the template's elements occu
 host the elements (by their path of containers) are grouped into classes with the same occurrence vector, compared by
 a hash over all pages. Elements of a class that occurs once a page, and whose containers do so too, make up the
 template; what lies between them are its slots. The article's slots are the text; menus, adverts and the like are not.
+Text that at least half of a host's pages repeat in the same place is part of the template too.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from html.parser import HTMLParser
 
 import numpy as np
@@ -19,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hydrotidy.llm.text_arrays import mix64
+from hydrotidy.session import cut_lineage
 
 CONTAINERS = frozenset("html head body main article section div nav header footer aside form ul ol dl table figure details dialog noscript template".split())
 BLOCKS = CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr td th caption blockquote pre hr figcaption address summary".split())
@@ -31,6 +34,8 @@ MARKS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?|disqus|footer|header|menu|modal|nav\w*|newsletter|notices?|popup|"
     r"promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])"
 )
+# Pages a host needs before repeated text counts as its template: a few pages may be versions of one article.
+TEMPLATE_PAGES = 10
 # Salts that spread one host's pages over tasks when they meet their template.
 SALTS = 64
 
@@ -148,10 +153,21 @@ def page_paths(page: PageReader, number: int) -> pd.DataFrame:
     )
 
 
-def article_text(page: PageReader, slots: list[str]) -> str:
-    """The blocks inside the given slots, without the marked elements in them."""
+def block_hash(path: str, text: str) -> int:
+    """A 64-bit hash of a block and its place; never 0."""
+    return int.from_bytes(hashlib.blake2b(f"{path}\n{text}".encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True) or 1
+
+
+def page_blocks(page: PageReader, number: int) -> pd.DataFrame:
+    """One page's distinct blocks that may be text, and the page itself as block 0."""
+    blocks = {0} | {block_hash(path, text) for path, text in page.blocks if "!" not in path}
+    return pd.DataFrame({"block": list(blocks), "pages": 1, "first": number, "last": number})
+
+
+def article_text(page: PageReader, slots: list[str], template: Collection[int] = ()) -> str:
+    """The blocks inside the given slots, without the marked elements in them and the template's own blocks."""
     inside = lambda path: any((path == s or path.startswith(f"{s}/")) and not re.search("/[!?]", path[len(s) :]) for s in slots)
-    return "\n".join(text for path, text in page.blocks if inside(path))
+    return "\n".join(text for path, text in page.blocks if inside(path) and not (template and block_hash(path, text) in template))
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
@@ -167,31 +183,41 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for name, rows in batch.groupby("host"):
-                found = pd.concat([page_paths(PageReader(html), number) for number, html in zip(rows["number"], rows["html"], strict=True)])
+                read = [(PageReader(html), number, content) for html, number, content in zip(rows["html"], rows["number"], rows["content"], strict=True)]
+                found = pd.concat([page_paths(page, number) for page, number, _ in read])
                 sums = found.groupby("path").agg({"pages": "sum", "once": "sum", "vector": np.bitwise_xor.reduce, "chars": "sum"})
-                yield pd.DataFrame({"host": str(name), "path": np.array([*sums.index, None], object)[:-1], **{c: sums[c].to_numpy() for c in sums}})
-
-    numbered = given.select("host", "html", F.xxhash64("page_id", "html").alias("number"))
-    schema = "host string, path string, pages long, once long, vector long, chars long"
-    paths = numbered.mapInPandas(count, schema).groupBy("host", "path")
-    paths = paths.agg(F.sum("pages").alias("pages"), F.sum("once").alias("once"), F.bit_xor("vector").alias("vector"), F.sum("chars").alias("chars"))
+                yield pd.DataFrame({"host": str(name), "path": np.array([*sums.index, None], object)[:-1], **{c: sums[c].to_numpy() for c in sums}, "block": None, "first": None, "last": None})
+                blocks = pd.concat([page_blocks(page, content) for page, _, content in read])
+                blocks = blocks.groupby("block").agg({"pages": "sum", "first": "min", "last": "max"}).reset_index()
+                yield blocks.assign(host=str(name), path=None, once=0, vector=0, chars=0)[["host", "path", "pages", "once", "vector", "chars", "block", "first", "last"]]
+
+    numbered = given.select("host", "html", F.xxhash64("page_id", "html").alias("number"), F.xxhash64("html").alias("content"))
+    schema = "host string, path string, pages long, once long, vector long, chars long, block long, first long, last long"
+    counts = numbered.mapInPandas(count, schema).groupBy("host", "path", "block")
+    counts = counts.agg(F.sum("pages").alias("pages"), F.sum("once").alias("once"), F.bit_xor("vector").alias("vector"), F.sum("chars").alias("chars"), F.min("first").alias("first"), F.max("last").alias("last"))
+    counts = cut_lineage(counts.where(F.col("path").isNotNull() | (2 * F.col("pages") >= TEMPLATE_PAGES)))
+    paths = counts.where("path is not null").select("host", "path", "pages", "once", "vector", "chars")
+    sizes = counts.where("block = 0").select("host", F.col("pages").alias("total")).where(F.col("total") >= TEMPLATE_PAGES)
+    # A block that only copies of one page hold is that page's own.
+    repeated = counts.where("block != 0 and first != last").join(sizes, "host").where("2 * pages >= total")
+    repeated = repeated.groupBy("host").agg(F.collect_list("block").alias("repeated"))
 
     def deduce(rows: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"host": [rows["host"].iloc[0]], "slots": [main_slots(rows)]})
 
-    templates = paths.groupBy("host").applyInPandas(deduce, "host string, slots array<string>")
+    templates = paths.groupBy("host").applyInPandas(deduce, "host string, slots array<string>").join(repeated, "host", "left")
     templates = templates.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     salted = given.withColumn("salt", F.pmod(F.xxhash64("page_id"), F.lit(SALTS)).cast("int"))
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = []
-            for html, slots in zip(batch["html"], batch["slots"], strict=True):
+            for html, slots, repeated in zip(batch["html"], batch["slots"], batch["repeated"], strict=True):
                 page = PageReader(html)
                 known = [s for s in (slots if slots is not None else []) if s in page.opened]
-                texts.append(article_text(page, known or (main_slots(page_paths(page, 0)) if page.opened else [""])))
+                texts.append(article_text(page, known or (main_slots(page_paths(page, 0)) if page.opened else [""]), set(repeated) if repeated is not None else ()))
             yield batch[["page_id", "url"]].assign(text=texts, n_chars=[len(t) for t in texts])
 
     kind = pages.schema["page_id"].dataType.simpleString()
-    joined = salted.join(templates, ["host", "salt"], "left").select("page_id", "url", "html", "slots")
+    joined = salted.join(templates, ["host", "salt"], "left").select("page_id", "url", "html", "slots", "repeated")
     return joined.mapInPandas(extract, f"page_id {kind}, url string, text string, n_chars long")
