@@ -1,0 +1,62 @@
+"""Work over groups of any size whose rows must be taken in order: running totals, and digests of whole groups."""
+
+from __future__ import annotations
+
+import hashlib
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from hydrotidy.operators.joins import join_null_safe
+
+Combine = Callable[[Column, Column], Column]
+SUM: tuple[Callable[[Column], Column], Combine] = (F.sum, lambda a, b: a + b)
+XOR: tuple[Callable[[Column], Column], Combine] = (F.bit_xor, lambda a, b: a.bitwiseXOR(b))
+
+
+def running(df: DataFrame, group: list[str], block: str, order: list[Column | str], kind, **totals: Column) -> DataFrame:
+    """Add, per name in ``totals``, what its values make up (``kind``: SUM or XOR) over all earlier rows of the group.
+
+    ``block`` cuts every group into ranges in the order of ``order``. Each range is one window; only its total crosses
+    to the later ranges, so a group that holds a third of all rows still spreads over many tasks.
+    """
+    total, combine = kind
+    inside = Window.partitionBy(*group, block).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*group).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
+    zero = F.lit(0).cast("long")
+    ranges = df.groupBy(*group, block).agg(*(total(value).alias(name) for name, value in totals.items()))
+    ranges = ranges.select(*group, block, *(F.coalesce(total(name).over(earlier), zero).alias(f"{name}_earlier") for name in totals))
+    local = df.withColumns({name: F.coalesce(total(value).over(inside), zero) for name, value in totals.items()})
+    met = join_null_safe(local, ranges, [*group, block])
+    return met.withColumns({name: combine(F.col(name), F.col(f"{name}_earlier")) for name in totals}).drop(*(f"{name}_earlier" for name in totals))
+
+
+def digests(df: DataFrame, key: str, piece: str, separator: str, name: str) -> DataFrame:
+    """SHA-256 of every group's ``piece`` texts joined by ``separator``: ``key, <name>``.
+
+    A group's rows must lie together in one partition, in order. They are hashed as they stream by, so a group may be
+    larger than memory. Keys and pieces must not be null.
+    """
+
+    def work(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        open_key, state = None, None
+        for batch in batches:
+            keys, pieces = batch[key].to_numpy(), batch[piece].to_numpy()
+            done = []
+            cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1), len(keys)] if len(keys) else [0]
+            for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+                text = separator.join(pieces[a:b]).encode("utf-8", "surrogatepass")
+                if state is not None and keys[a] == open_key:
+                    state.update(separator.encode() + text)
+                    continue
+                if state is not None:
+                    done.append((open_key, state.hexdigest()))
+                open_key, state = keys[a], hashlib.sha256(text)
+            yield pd.DataFrame(done, columns=[key, name])
+        if state is not None:
+            yield pd.DataFrame([(open_key, state.hexdigest())], columns=[key, name])
+
+    return df.select(key, piece).mapInPandas(work, f"{key} {df.schema[key].dataType.simpleString()}, {name} string")
