@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hydrotidy.llm import bpe, exact_copies, languages, licenses, near_copies, neighbours, packing, page_text, token_files, toxicity
+from hydrotidy.llm import bpe, exact_copies, languages, licenses, mixing, near_copies, neighbours, packing, page_text, token_files, toxicity
 from hydrotidy.llm.word_tokens import read_definition
+from hydrotidy.operators.joins import join_null_safe
 
 # Documents that score at least this count as toxic.
 TOXIC_SCORE = 0.7
@@ -79,3 +80,19 @@ def find_near_copies(spark: SparkSession, root: str) -> DataFrame:
 def extract_page_text(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every web page."""
     return page_text.extract_pages(table(spark, root, "pages"))
+
+
+def mix_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with its source's target and how many of its words the mix takes.
+
+    Sources weigh 1, 2, 3 and so on again, in the order of their names.
+    """
+    docs = mixing.measured(table(spark, root, "documents"))
+    by_name = Window.orderBy(F.col("source").asc_nulls_last())
+    weights = docs.select("source").distinct().withColumn("weight", (F.row_number().over(by_name) - 1) % 3 + 1)
+    mix, targets = mixing.mix_sources(docs, weights)
+    # A document with words is known by its source and the place of its first one.
+    taken = mix.groupBy("source", "start").agg(F.sum("n_words").alias("taken")).withColumn("worded", F.lit(True))
+    rows = join_null_safe(docs.withColumn("worded", F.col("size") > 0), taken, ["source", "start", "worded"])
+    rows = join_null_safe(rows, targets.withColumnRenamed("words", "source_size"), ["source"])
+    return rows.select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0).cast("long")).alias("taken"))

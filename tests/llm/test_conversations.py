@@ -9,7 +9,7 @@ import re
 import pytest
 
 from hydrotidy.llm import conversation_repair as repair
-from hydrotidy.llm.ordered_groups import digests
+from hydrotidy.llm.ordered_digests import digests
 
 
 def search_repair(turns: list[tuple[str, int]]) -> tuple[int, str]:
