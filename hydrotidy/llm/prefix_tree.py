@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hydrotidy.llm.list_ranking import totals_before
 from hydrotidy.llm.ordered_digests import digests
-from hydrotidy.llm.running_totals import SUM, XOR, running
+from hydrotidy.operators.running import SUM, XOR, running
 from hydrotidy.session import cut_lineage
 
 # Turn numbers that one window covers; a long conversation spreads over many.
