@@ -129,3 +129,9 @@ def water_presence_by_survey(spark: SparkSession, root: str) -> DataFrame:
     """Water bodies with and without water, per state, phase and survey month."""
     t = Tables(spark, root)
     return summaries.water_presence_by_survey(t.feed_files, t.gis_features)
+
+
+def nearest_dam(spark: SparkSession, root: str) -> DataFrame:
+    """Every river gauge with its nearest dam."""
+    t = Tables(spark, root)
+    return summaries.nearest_dam(t.feed_files, t.feed_rows, t.gis_features)

@@ -1,14 +1,16 @@
-"""National summaries over all feeds: the station register, rain against river levels, water found by survey."""
+"""National summaries over all feeds: the station register, rain against rivers, water found by survey, gauges and dams."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hydrotidy.functions.numbers import clip
+from hydrotidy.functions.numbers import clip, to_number
 from hydrotidy.functions.text import clean_state
-from hydrotidy.plans.gis import build_waterbody_atlas, phase_of
+from hydrotidy.operators.sphere import nearest_sites
+from hydrotidy.plans.gis import build_dam_register, build_waterbody_atlas, phase_of
 from hydrotidy.plans.lines import kept_lines, station_lines
+from hydrotidy.session import cut_lineage
 from hydrotidy.sources.catalog import station_feed_files
 from hydrotidy.sources.headers import detect_metric
 
@@ -96,3 +98,28 @@ def water_presence_by_survey(feed_files: DataFrame, features: DataFrame) -> Data
         F.count_if(F.col("flag") == "yes").alias("with_water"), F.count_if(F.col("flag") == "no").alias("dry")
     )
     return counts.withColumn("share", F.col("with_water") / (F.col("with_water") + F.col("dry")))
+
+
+def _on_map(lat: Column, lon: Column) -> Column:
+    """True for coordinates of the north-eastern quarter of the globe; zeros and junk are not."""
+    return (lat > 0) & (lat <= 90) & (lon > 0) & (lon <= 180)
+
+
+def nearest_dam(feed_files: DataFrame, feed_rows: DataFrame, features: DataFrame) -> DataFrame:
+    """Each river gauge (station and place) with the dam nearest to it along the Earth's surface, however far.
+
+    A gauge that reports from two places counts twice. Dams and gauges without usable coordinates are left out; ties go to
+    the dam registered first.
+    """
+    name = F.lower("file_name")
+    lines = station_lines(feed_rows).where(name.startswith("rwl_") | name.startswith("river_discharge_"))
+    gauges = cut_lineage(lines.where(_on_map(F.col("lat"), F.col("lon"))).select(F.col("station_clean").alias("station"), "lat", "lon").distinct())
+    cell = lambda column: F.max(F.when(F.col("column_name") == column, F.col("value")))
+    dams = build_dam_register(feed_files, features).groupBy("record_no").agg(
+        to_number(cell("Latitude")).alias("lat"), to_number(cell("Longitude")).alias("lon"), cell("Dam_Name").alias("dam_name")
+    )
+    dams = cut_lineage(dams.where(_on_map(F.col("lat"), F.col("lon"))).withColumnRenamed("record_no", "id"))
+    nearest = nearest_sites(gauges, dams.select("id", "lat", "lon")).join(dams.select("id", "dam_name"), "id")
+    return gauges.join(nearest, ["lat", "lon"]).select(
+        "station", F.col("lat").alias("latitude"), F.col("lon").alias("longitude"), F.col("id").alias("dam_record"), "dam_name", "distance_km"
+    )
