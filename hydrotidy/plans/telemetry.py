@@ -303,12 +303,9 @@ def _canonical_place_text(lines: DataFrame, dash_when_absent: bool) -> DataFrame
 
 # ---------------------------------------------------------------- rainfall with IDW
 
-RAINFALL_ROLES = roles_with(station_keywords=("station",), time_exact=None)
-
-
 def rainfall_plan(feed_files: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     """Feed plan of the rainfall cleaner: files named rainfall with a rainfall column."""
-    return feed_plan(feed_files, RAINFALL_ROLES, RAINFALL_METRICS, None, min_bytes, ("time",), rainfall_only=True)
+    return feed_plan(feed_files, DEFAULT_ROLES, RAINFALL_METRICS, None, min_bytes, ("time",), rainfall_only=True)
 
 
 def clean_rainfall_idw(

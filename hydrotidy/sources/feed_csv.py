@@ -155,3 +155,15 @@ def scan_feed_files(spark: SparkSession, files: DataFrame, multi_line: bool = Fa
     names = files.select("path", "file_name")
     scanned = cut_lineage(stacked.join(names, "path").drop("path"))
     return number_lines(scanned)
+
+
+def bind_records(records: DataFrame) -> DataFrame:
+    """Lines of ``sources.csv_bytes.scan_csv_records`` with their cells bound to the line table's columns by header name."""
+    headers = with_header_arrays(records.where("record_no = 0").select("file_name", F.transform("cells", lambda c: F.coalesce(c, F.lit(""))).alias("header")))
+    headers = headers.withColumnRenamed("header_cols", "columns")
+    lines = records.where("record_no > 0").join(headers, "file_name")
+    bound = [F.get("cells", F.array_position("columns", F.lit(c)).cast("int") - 1).alias(c) for c in LINE_COLUMNS]
+    named = F.transform("header_clean", lambda name, i: F.struct(name.alias("name"), F.get("cells", i).alias("value"), F.get("columns", i).alias("column"), i.alias("place")))
+    other = F.filter(named, lambda c: c["column"].isNull() | (F.array_position("columns", c["column"]) != c["place"] + 1))
+    plain = F.transform(other, lambda c: F.struct(c["name"].alias("name"), c["value"].alias("value")))
+    return lines.select("file_name", F.col("record_no").alias("line_no"), *bound, plain.alias(OTHER_CELLS))

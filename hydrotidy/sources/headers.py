@@ -21,6 +21,7 @@ HEADER_COLUMNS = {
     "SlNo": "sl_no",
     "Station": "station",
     "Site Name": "station",
+    "Site": "station",
     "Agency": "agency",
     "State LGD Code": "state_lgd_code",
     "State": "state",
@@ -82,16 +83,9 @@ DEFAULT_ROLES = (
 )
 
 
-def roles_with(station_keywords: tuple[str, ...] = ("station", "site"), time_exact: str | None = "Data Acquisition Time") -> tuple[Role, ...]:
-    """Default roles with another station keyword list or exact time name."""
-    out = []
-    for r in DEFAULT_ROLES:
-        if r.role == "station":
-            r = Role("station", r.exact, station_keywords)
-        if r.role == "time":
-            r = Role("time", time_exact, r.keywords)
-        out.append(r)
-    return tuple(out)
+def roles_with(station_keywords: tuple[str, ...]) -> tuple[Role, ...]:
+    """Default roles with another station keyword list."""
+    return tuple(Role(r.role, r.exact, station_keywords) if r.role == "station" else r for r in DEFAULT_ROLES)
 
 
 @dataclass(frozen=True)

@@ -27,6 +27,7 @@ TABLE_NAMES = (
     "district_centres",
     "expected_feeds",
     "raw_csvs",
+    "raw_archives",
 )
 
 

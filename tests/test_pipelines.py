@@ -39,6 +39,17 @@ def test_master_cleaner_rules(spark, sf001):
         assert n == audit[name]["rows_after"]
 
 
+@pytest.mark.parametrize("place,name", [(0, "Update No"), (1, "Site Name"), (1, "Site")])
+def test_rainfall_keeps_every_line_under_other_column_names(spark, data_dir, place, name):
+    t = Tables(spark, os.path.join(data_dir, "sf0.001"))
+    # A made-up name for the serial number or the station column.
+    renamed = t.feed_files.withColumn("header", F.transform("header", lambda h, i: F.when(i == place, name).otherwise(h)))
+    expected = telemetry.clean_rainfall_idw(t.feed_files, t.feed_rows, t.district_centres)
+    found = telemetry.clean_rainfall_idw(renamed, t.feed_rows, t.district_centres)
+    assert expected.count() > 0
+    assert found.exceptAll(expected).count() == expected.exceptAll(found).count() == 0
+
+
 def test_batch_cleaners_write_and_audit_every_file(spark, data_dir, tmp_path):
     t = Tables(spark, os.path.join(data_dir, "sf0.001"))
     # Made-up catalog rows: a file below the size limit, one without lines and a level feed without a time column.

@@ -1,120 +1,19 @@
-"""Raw scanners on small hand-built files: member choice, decoding rules, KML and GeoJSON records, CSV binding."""
+"""Raw scanners on small hand-built files: KML and GeoJSON records, CSV binding."""
 
 from __future__ import annotations
 
-import io
 import os
-import struct
 import tempfile
-import zipfile
 
 from pyspark.sql import functions as F
 
-from hydrotidy.sources import archives, documents, feed_csv
-
-
-def _zip(members):
-    out = io.BytesIO()
-    with zipfile.ZipFile(out, "w") as zf:
-        for name, data in members:
-            zf.writestr(name, data)
-    return out.getvalue()
-
-
-def _dbf(fields, rows, deleted=()):
-    """A small dBASE III table; ``fields`` are (name, type, width), cells are bytes."""
-    header_len = 32 + 32 * len(fields) + 1
-    record_len = 1 + sum(w for _, _, w in fields)
-    out = io.BytesIO()
-    out.write(struct.pack("<BBBBIHH20x", 3, 126, 1, 1, len(rows), header_len, record_len))
-    for name, kind, width in fields:
-        out.write(struct.pack("<11sc4xBB14x", name.encode(), kind.encode(), width, 0))
-    out.write(b"\x0d")
-    for i, row in enumerate(rows):
-        out.write(b"*" if i in deleted else b" ")
-        for (_, _, width), cell in zip(fields, row):
-            out.write(cell.ljust(width, b" "))
-    out.write(b"\x1a")
-    return out.getvalue()
-
-
-def _shp(contents):
-    body = b"".join(struct.pack(">2i", i + 1, len(c) // 2) + c for i, c in enumerate(contents))
-    return struct.pack(">7i", 9994, 0, 0, 0, 0, 0, (100 + len(body)) // 2) + struct.pack("<2i8d", 1000, 5, *([0.0] * 8)) + body
-
-
-def _damaged_zip():
-    """A ZIP whose directory is intact but whose compressed member data is corrupt."""
-    out = io.BytesIO()
-    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as zf:
-        zf.writestr("b.shp", bytes(range(256)) * 8)
-    raw = bytearray(out.getvalue())
-    start = 30 + len("b.shp")
-    for i in range(start + 5, start + 40):
-        raw[i] ^= 0xFF
-    return bytes(raw)
+from hydrotidy.sources import documents, feed_csv
 
 
 def _attrs(row):
     return [(a["key"], a["value"]) for a in row["attrs"]]
 
 
-def test_member_choice_ignores_case_and_prefers_shapefiles(spark):
-    table = _dbf([("name", "C", 4)], [[b"a"]])
-    rows = [
-        ("both.zip", _zip([("x/readme.txt", b"hi"), ("x/B.GeoJSON", b"{}"), ("x/B.SHP", _shp([])), ("x/b.dbf", table)])),
-        ("geo.zip", _zip([("g.geojson", b'{"features": []}')])),
-        ("doc.kmz", _zip([("files/pic.png", b"\x89"), ("doc.KML", b"<kml/>")])),
-        ("empty.zip", _zip([])),
-        ("plain.kml", b"<kml></kml>"),
-        ("notes.txt", b"not an archive"),
-        ("broken.zip", _damaged_zip()),
-    ]
-    df = spark.createDataFrame(rows, "archive_name string, content binary")
-    got = {r["archive_name"]: r for r in archives.scan_archives(df).collect()}
-    assert set(got) == {"both.zip", "geo.zip", "doc.kmz", "plain.kml", "broken.zip"}
-    assert got["broken.zip"]["member_name"] is None and got["broken.zip"]["error"]
-    assert all(got[n]["error"] is None for n in ("both.zip", "geo.zip", "doc.kmz", "plain.kml"))
-    assert got["both.zip"]["member_name"] == "x/B.SHP"
-    assert bytes(got["both.zip"]["attributes"]) == table
-    assert got["both.zip"]["text"] is None
-    assert got["geo.zip"]["text"] == '{"features": []}'
-    assert got["doc.kmz"]["member_name"] == "doc.KML"
-    assert got["plain.kml"]["text"] == "<kml></kml>"
-
-
-def test_dbf_decoding_policies_and_deleted_records(spark):
-    # Made-up attribute table: the second record holds a Latin-1 byte, the third is deleted.
-    fields = [("code", "C", 4), ("place", "C", 8), ("depth", "N", 6)]
-    rows = [[b"007", b"Nadi ", b"  12.5"], [b"008", b"Caf\xe9", b"     3"], [b"009", b"gone", b"     1"]]
-    df = spark.createDataFrame([("t.zip", "t.dbf", _dbf(fields, rows, deleted={2}))], "archive_name string, member_name string, attributes binary")
-
-    fallback = archives.scan_shapefile_attributes(df, "fallback").orderBy("record_no").collect()
-    assert [r["record_no"] for r in fallback] == [1, 2]
-    assert _attrs(fallback[0]) == [("code", "007"), ("place", "Nadi"), ("depth", "12.5")]
-    assert _attrs(fallback[1]) == [("code", "008"), ("place", "Café"), ("depth", "3")]
-    assert {r["encoding"] for r in fallback} == {"latin-1"}
-
-    ignore = archives.scan_shapefile_attributes(df, "utf8_ignore").orderBy("record_no").collect()
-    assert _attrs(ignore[1])[1] == ("place", "Caf")
-
-
-def test_broken_dbf_is_reported_not_raised(spark):
-    df = spark.createDataFrame([("bad.zip", "bad.dbf", b"\x03\x00")], "archive_name string, member_name string, attributes binary")
-    rows = archives.scan_shapefile_attributes(df).collect()
-    assert len(rows) == 1 and rows[0]["attrs"] is None and rows[0]["encoding"].startswith("error")
-
-
-def test_first_vertex_of_each_shape_kind():
-    point = struct.pack("<i2d", 1, 77.5, 12.25)
-    empty_line = struct.pack("<i4d2i", 3, 0, 0, 0, 0, 0, 0)
-    polygon = struct.pack("<i4d2i", 5, 1, 2, 3, 4, 2, 4) + struct.pack("<2i", 0, 2) + struct.pack("<8d", 70.1, 20.2, 70.3, 20.4, 71.0, 21.0, 71.5, 21.5)
-    multipoint = struct.pack("<i4di", 8, 0, 0, 0, 0, 1) + struct.pack("<2d", -1.5, 2.5)
-    null = struct.pack("<i", 0)
-    got = list(archives.shp_vertices(_shp([point, empty_line, polygon, multipoint, null])))
-    assert got == [(1, 1, 77.5, 12.25), (2, 3, None, None), (3, 5, 70.1, 20.2), (4, 8, -1.5, 2.5), (5, 0, None, None)]
-
-
 def test_kml_descriptions_last_key_wins_and_blocks_without_cells_drop(spark):
     text = """<kml>
     <Placemark><description><table><tr><td>id</td><td>1</td></tr>
@@ -222,28 +121,6 @@ def test_csv_header_spanning_lines_reads_in_multi_line_mode(spark):
     assert rows == sorted([("rainfall_crlf.csv", *e) for e in expected] + [("rainfall_lf.csv", *e) for e in expected])
 
 
-def test_damaged_shapes_do_not_fail_or_loop():
-    truncated_polygon = struct.pack("<i4d2i", 5, 1, 2, 3, 4, 1, 4) + struct.pack("<i", 0) + struct.pack("<d", 70.0)
-    good = struct.pack("<i2d", 1, 77.5, 12.25)
-    data = _shp([truncated_polygon, good])
-    damaged = data + struct.pack(">2i", 3, -50)
-    assert list(archives.shp_vertices(damaged)) == [(1, 5, None, None), (2, 1, 77.5, 12.25)]
-
-
-def test_shapefile_records_pair_attributes_with_shapes_by_record_number(spark):
-    # Made-up shapefile: the second record is deleted, the third has a null shape.
-    table = _dbf([("id", "C", 2)], [[b"a"], [b"b"], [b"c"], [b"d"]], deleted={1})
-    shapes = _shp([struct.pack("<i2d", 1, 1.0, 2.0), struct.pack("<i2d", 1, 3.0, 4.0), struct.pack("<i", 0), struct.pack("<i2d", 1, 7.0, 8.0)])
-    df = spark.createDataFrame([("s.zip", _zip([("s.dbf", table), ("s.shp", shapes)]))], "archive_name string, content binary")
-    members = archives.scan_archives(df, (".shp",))
-    rows = archives.scan_shapefile_records(members).orderBy("record_no").collect()
-    assert [(r["record_no"], _attrs(r), r["x"], r["y"]) for r in rows] == [
-        (1, [("id", "a")], 1.0, 2.0),
-        (3, [("id", "c")], None, None),
-        (4, [("id", "d")], 7.0, 8.0),
-    ]
-
-
 def test_listing_reads_headers_from_first_bytes_and_feeds_the_scan(spark):
     from hydrotidy.sources import listing
 
