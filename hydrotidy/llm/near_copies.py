@@ -6,17 +6,16 @@ so two linked documents name at least s + 1 groups of equal content, and no link
 groups with others are done: a passage that many documents quote doesn't bring them together. Documents with equal sets
 are one class from the start.
 
-Within a bucket (the classes that name a group), every class is first compared with the smallest one. Most buckets then
-hold a single component and are done. In the others the classes' count vectors (n-grams per group, as points) form an
-R-tree: the overlap of two sets is at most the sum of the smaller counts, so a subtree whose largest counts give too
-small a sum is skipped. Surviving pairs of different components are verified on their sets. A large bucket is split into
-blocks that meet pair by pair in separate tasks.
+Within a bucket (the classes that name a group), every class is first compared with the smallest one, its pivot. Most
+buckets then hold a single component and are done. The others meet by pivot: the classes' count vectors (n-grams per
+group, as points) form an R-tree, where the overlap of two sets is at most the sum of the smaller counts, so a subtree
+whose largest counts give too small a sum is skipped. Surviving pairs of different components are verified on their sets
+at once, and only links that join two components leave the task, fewer than the classes that entered it. A large group
+is split into blocks that meet pair by pair in separate tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -24,13 +23,15 @@ from pyspark.sql import functions as F
 
 from hydrotidy.llm.components import connected_components
 from hydrotidy.llm.rows import keyed_text, map_texts
-from hydrotidy.llm.text_arrays import Points, mix64, span_hashes
+from hydrotidy.llm.text_arrays import Points, gather, mix64, span_hashes
 from hydrotidy.session import cut_lineage
 
 DIMENSIONS = 32
-BLOCK = 2000
-# Rows of small buckets that one call of the tree search takes together.
+# Classes of one group that a task compares with as many others; and rows of small groups that one call takes together.
+BLOCK = 8000
 BUNDLE = 4000
+# N-grams that one step of a comparison looks at together.
+COMPARED = 4_000_000
 LEVEL_STEP = 1.3
 # A key's lowest bits hold its size class.
 LEVELS = 64
@@ -110,25 +111,22 @@ def meeting(members: DataFrame, percent: int) -> DataFrame:
 
 
 def describe(docs: DataFrame, percent: int, words: int) -> DataFrame:
-    """Per document: set size, a 128-bit fingerprint of the set, its group keys and its count vector."""
+    """Per document: set size, a 128-bit fingerprint of the set and its group keys."""
 
     def work(rows: pd.DataFrame) -> pd.DataFrame:
         sets = shingle_sets(rows["text"].tolist(), words)
         total = [(int(mix64(s).sum()) if len(s) else 0, int(np.bitwise_xor.reduce(s)) if len(s) else 0) for s in sets]
         signed = np.array(total, np.uint64).reshape(-1, 2).view(np.int64)
-        return pd.DataFrame(
-            {
-                "doc_id": rows["doc_id"].array,
-                "size": [len(s) for s in sets],
-                "f1": signed[:, 0],
-                "f2": signed[:, 1],
-                "keys": [group_keys(s, percent) for s in sets],
-                "point": [np.bincount((s & np.uint64(DIMENSIONS - 1)).astype(np.int64), minlength=DIMENSIONS).astype("<u4").tobytes() for s in sets],
-            }
-        )
+        keys = [group_keys(s, percent) for s in sets]
+        return pd.DataFrame({"doc_id": rows["doc_id"].array, "size": [len(s) for s in sets], "f1": signed[:, 0], "f2": signed[:, 1], "keys": keys})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return map_texts(docs, work, f"doc_id {kind}, size long, f1 long, f2 long, keys array<long>, point binary")
+    return map_texts(docs, work, f"doc_id {kind}, size long, f1 long, f2 long, keys array<long>")
+
+
+def count_points(sets: list[np.ndarray]) -> np.ndarray:
+    """Every set's number of n-grams per group, a row each."""
+    return np.array([np.bincount((s & (DIMENSIONS - 1)).astype(np.int64), minlength=DIMENSIONS) for s in sets])
 
 
 class CountTree:
@@ -137,6 +135,7 @@ class CountTree:
     FAN_OUT = 16
 
     def __init__(self, points: np.ndarray, sizes: np.ndarray):
+        self.points = points
         self.order = np.lexsort((*points.T[: min(4, points.shape[1])], sizes))
         boxes, least = points[self.order], sizes[self.order]
         self.levels = [(boxes, least)]
@@ -166,34 +165,48 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where((100 + percent) * common >= percent * (F.size("x") + F.size("y"))).select("a", "b")
 
 
-def tree_pairs(buckets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different components, within each ``key, low, high`` group, that the R-tree cannot rule out."""
+def joining_links(component: np.ndarray, block: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Pairs of rows whose sets overlap enough, each joining two components that no earlier pair joined.
 
-    def search(rows: dict[str, np.ndarray]) -> Iterator[tuple[int, int]]:
-        component, ids = rows["component"], rows["rep"]
-        names, counts = np.unique(component, return_counts=True)
-        tree = CountTree(rows["point"], rows["size"])
-        for i in np.flatnonzero(component != names[counts.argmax()]):
-            near = tree.reachable(rows["point"][i], int(rows["size"][i]), percent)
-            near = near[component[near] != component[i]]
-            if rows["low"][0] != rows["high"][0]:
-                near = near[rows["block"][near] != rows["block"][i]]
-            yield from ((min(ids[i], ids[j]), max(ids[i], ids[j])) for j in near)
+    Rows of one block aren't compared, unless all are in one.
+    """
+    sizes = np.array([len(s) for s in sets])
+    tree = CountTree(count_points(sets), sizes)
+    component = np.unique(component, return_inverse=True)[1]
+    largest = np.bincount(component).argmax()
+    codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    starts = np.cumsum(sizes) - sizes
+    own = np.zeros(codes.max() + 1, bool)
+    apart = block.min() != block.max()
+    links = []
+    for i in np.flatnonzero(component != largest):
+        near = tree.reachable(tree.points[i], int(sizes[i]), percent)
+        near = near[(component[near] != component[i]) & ~(apart & (block[near] == block[i]))]
+        mine = codes[starts[i] : starts[i] + sizes[i]]
+        own[mine] = True
+        for part in np.split(near, np.flatnonzero(np.diff(np.cumsum(sizes[near]) // COMPARED)) + 1) if len(near) else ():
+            common = np.add.reduceat(own[gather(codes, starts[part], sizes[part])], np.cumsum(sizes[part]) - sizes[part], dtype=np.int64)
+            for j in part[(100 + percent) * common >= percent * (sizes[i] + sizes[part])]:
+                if component[j] != component[i]:
+                    links.append((i, j))
+                    component[component == component[j]] = component[i]
+        own[mine] = False
+    return links
+
+
+def search_groups(groups: DataFrame, percent: int) -> DataFrame:
+    """Links ``a, b`` that join different components within each ``pivot, low, high`` group of classes with their sets."""
 
     def search_all(frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.sort_values(["key", "low", "high"])
-        rows = {c: frame[c].to_numpy() for c in ("key", "low", "high", "block", "rep", "component", "size")}
-        rows["point"] = np.frombuffer(b"".join(frame["point"]), "<u4").reshape(len(frame), -1).astype(np.int64)
-        new = np.logical_or.reduce([np.diff(rows[c]) != 0 for c in ("key", "low", "high")])
-        cuts = (np.flatnonzero(new) + 1).tolist()
-        found = {pair for a, b in zip([0, *cuts], [*cuts, len(frame)], strict=True) for pair in search({c: v[a:b] for c, v in rows.items()})}
-        return pd.DataFrame(sorted(found), columns=["a", "b"])
+        found = []
+        for _, rows in frame.groupby(["pivot", "low", "high"], sort=False):
+            ids = rows["rep"].to_numpy()
+            sets = [np.asarray(s, np.int64) for s in rows["shingles"]]
+            found += [(ids[i], ids[j]) for i, j in joining_links(rows["component"].to_numpy(), rows["block"].to_numpy(), sets, percent)]
+        return pd.DataFrame(found, columns=["a", "b"])
 
-    kind = buckets.schema["rep"].dataType.simpleString()
-    buckets = cut_lineage(buckets)
-    bundles = max(1, buckets.count() // BUNDLE)
-    bundle = F.pmod(F.xxhash64("key", "low", "high"), F.lit(bundles))
-    return buckets.groupBy(bundle.alias("bundle")).applyInPandas(search_all, f"a {kind}, b {kind}").distinct()
+    kind = groups.schema["rep"].dataType.simpleString()
+    return groups.groupBy("bundle").applyInPandas(search_all, f"a {kind}, b {kind}")
 
 
 def near_copies(docs: DataFrame, percent: int = 90, words: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -224,11 +237,16 @@ def near_copies(docs: DataFrame, percent: int = 90, words: int = 3, id_col: str
     labels = connected_components(links)
     named = shared.join(labels.withColumnRenamed("id", "rep"), "rep", "left").withColumn("component", F.coalesce("component", "rep"))
     mixed = named.groupBy("key").agg(F.min("component").alias("c1"), F.max("component").alias("c2")).where("c1 < c2").select("key")
-    left = named.join(mixed, "key").join(rows.select(F.col("doc_id").alias("rep"), "size", "point").dropDuplicates(["rep"]), "rep")
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    left = left.withColumn("block", F.pmod(F.xxhash64("rep"), blocks).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    # Buckets of one pivot hold much the same classes; together they take each class, and its set, once.
+    left = cut_lineage(named.join(mixed, "key").groupBy("pivot", "rep").agg(F.first("component").alias("component")))
+    blocks = left.groupBy("pivot").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    left = left.join(blocks, "pivot").withColumn("block", F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int"))
+    left = left.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     left = left.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    more = cut_lineage(verified(tree_pairs(left, percent), sets, percent))
+    left = cut_lineage(left.select("pivot", "rep", "component", "block", "low", "high"))
+    bundle = F.pmod(F.xxhash64("pivot", "low", "high"), F.lit(max(1, left.count() // BUNDLE)))
+    groups = left.withColumn("bundle", bundle).join(sets.withColumnRenamed("doc_id", "rep"), "rep")
+    more = cut_lineage(search_groups(groups, percent))
     if not more.isEmpty():
         labels = connected_components(links.unionByName(more))
 
