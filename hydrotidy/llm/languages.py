@@ -110,11 +110,10 @@ def last_characters(size: int) -> Column:
 
 def count_tables(counts: DataFrame, languages: int) -> CountTables:
     """Tables for all orders from the counts ``lang, gram, n`` of the highest one."""
-    level = counts.select(F.lit(ORDER).alias("size"), "lang", "gram", "n")
-    grams = level
-    for size in range(ORDER - 1, 0, -1):
-        level = level.groupBy(F.lit(size).alias("size"), "lang", last_characters(size).alias("gram")).agg(F.count("*").alias("n"))
-        grams = grams.unionByName(level)
+    # Below the highest order an n-gram counts the distinct n-grams that are one character longer and end in it.
+    ends = F.array(*(F.struct(F.lit(size).alias("size"), last_characters(size).alias("gram"), last_characters(size + 1).alias("longer")) for size in range(1, ORDER)))
+    shorter = counts.select("lang", F.inline(ends)).distinct().groupBy("size", "lang", "gram").agg(F.count("*").alias("n"))
+    grams = counts.select(F.lit(ORDER).alias("size"), "lang", "gram", "n").unionByName(shorter)
     grams = cut_lineage(grams)
     discounts, symbols = np.full((ORDER + 1, languages), 0.5), np.zeros(languages)
     for row in grams.groupBy("size", "lang").agg(F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice"), F.count("*").alias("kinds")).collect():
@@ -190,6 +189,7 @@ def text_surprises(texts: DataFrame, tables: CountTables) -> DataFrame:
     found = map_texts(texts.select("doc_id", "text"), work, f"doc_id {kind}, size long, total array<double>, others array<long>")
     # Written with its row numbers, which would change if a task ran again.
     found = cut_lineage(found.withColumn("row", F.monotonically_increasing_id()))
+    shared.destroy()
     others = found.select("row", F.explode("others").alias("gram")).groupBy("row", "gram").agg(F.count("*").alias("times")).join(surprises, "gram")
     others = others.groupBy("row").agg(F.array(*(F.sum(F.col("times") * F.col("surprise")[i]) for i in range(languages))).alias("more"))
     total = F.when(F.col("more").isNull(), F.col("total")).otherwise(F.zip_with("total", "more", lambda a, b: a + b))

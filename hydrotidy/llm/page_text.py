@@ -4,7 +4,8 @@ Pages of one host are filled in from a template, so the template's elements occu
 host the elements (by their path of containers) are grouped into classes with the same occurrence vector, compared by
 a hash over all pages. Elements of a class that occurs once a page, and whose containers do so too, make up the
 template; what lies between them are its slots. The article's slots are the text; menus, adverts and the like are not.
-Text that at least half of a host's pages repeat in the same place is part of the template too.
+Text that at least half of a host's pages repeat before or after an article is part of the template too, unless it makes
+up most of the article: then the pages are versions of one.
 """
 
 from __future__ import annotations
@@ -25,17 +26,16 @@ from hydrotidy.session import cut_lineage
 
 CONTAINERS = frozenset("html head body main article section div nav header footer aside form ul ol dl table figure details dialog noscript template".split())
 BLOCKS = CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr td th caption blockquote pre hr figcaption address summary".split())
-NOT_TEXT = frozenset("head nav header footer aside form noscript template dialog script style title button select option textarea svg iframe object canvas".split())
-UNPARSED = frozenset("script style title button select option textarea svg iframe object canvas".split())
+NOT_TEXT = frozenset("head nav header footer aside form noscript template dialog script style title button select datalist textarea svg iframe object canvas".split())
+UNPARSED = frozenset("script style title button select datalist textarea svg iframe object canvas".split())
 # A layout's name on these says what the page has, not what they are.
 PAGE_PARTS = frozenset("html body main article".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Words in class, id or role that mark what is not the article.
 MARKS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?|disqus|footer|header|menu|modal|nav\w*|newsletter|notices?|popup|"
     r"promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])"
 )
-# Pages a host needs before repeated text counts as its template: a few pages may be versions of one article.
-TEMPLATE_PAGES = 10
 # Salts that spread one host's pages over tasks when they meet their template.
 SALTS = 64
 
@@ -52,6 +52,8 @@ class PageReader(HTMLParser):
         self.path: list[tuple[str, str]] = []
         self.opened: dict[str, int] = defaultdict(int)
         self.blocks: list[tuple[str, str]] = []
+        self.headings: set[int] = set()
+        self.block = self.marked = ""
         self.words: list[str] = []
         self.hidden: list[str] = []
         self.feed(html)
@@ -65,16 +67,22 @@ class PageReader(HTMLParser):
         text = " ".join("".join(self.words).split())
         self.words.clear()
         if text:
-            self.blocks.append((self.where(), text))
+            if self.block in HEADINGS:
+                self.headings.add(len(self.blocks))
+            self.blocks.append((self.where() + self.marked, text))
+        self.block = self.marked = ""
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in UNPARSED:
             self.hidden.append(tag)
         elif tag in BLOCKS:
             self.end_block()
-            if tag in CONTAINERS:
-                given = dict(attrs)
-                names = " ".join(given.get(k) or "" for k in ("class", "id", "role")).lower()
+            given = dict(attrs)
+            names = " ".join(given.get(k) or "" for k in ("class", "id", "role")).lower()
+            self.block = tag
+            if tag not in CONTAINERS:
+                self.marked = "/!" if names and tag not in HEADINGS and MARKS.search(names) else ""
+            else:
                 mark = re.sub(r"[\d/!?]+", "", f"{tag} {names}").strip()
                 doubtful = tag == "form" or tag not in PAGE_PARTS and MARKS.search(names)
                 self.path.append((tag, f"!{mark}" if tag in NOT_TEXT and tag != "form" else f"?{mark}" if doubtful else mark))
@@ -158,24 +166,38 @@ def block_hash(path: str, text: str) -> int:
     return int.from_bytes(hashlib.blake2b(f"{path}\n{text}".encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True) or 1
 
 
-def page_blocks(page: PageReader, number: int) -> pd.DataFrame:
+def page_blocks(page: PageReader) -> pd.DataFrame:
     """One page's distinct blocks that may be text, and the page itself as block 0."""
     blocks = {0} | {block_hash(path, text) for path, text in page.blocks if "!" not in path}
-    return pd.DataFrame({"block": list(blocks), "pages": 1, "first": number, "last": number})
+    return pd.DataFrame({"block": list(blocks), "pages": 1})
 
 
 def article_text(page: PageReader, slots: list[str], template: Collection[int] = ()) -> str:
-    """The blocks inside the given slots, without the marked elements in them and the template's own blocks."""
-    inside = lambda path: any((path == s or path.startswith(f"{s}/")) and not re.search("/[!?]", path[len(s) :]) for s in slots)
-    return "\n".join(text for path, text in page.blocks if inside(path) and not (template and block_hash(path, text) in template))
-
+    """The blocks inside the given slots, without the marked elements in them and the template's text around them.
 
-def extract_pages(pages: DataFrame) -> DataFrame:
+    Between the article's own text everything stays, and so do headings before it.
+    """
+    inside = lambda path: any((path == s or path.startswith(f"{s}/")) and not re.search("/[!?]", path[len(s) :]) for s in slots)
+    texts, own, headings = [], [], []
+    for i, (path, text) in enumerate(page.blocks):
+        if inside(path):
+            texts.append(text)
+            own.append(not (template and block_hash(path, text) in template))
+            headings.append(i in page.headings)
+    if 2 * sum(len(t) for t, o in zip(texts, own, strict=True) if o) <= sum(map(len, texts)):
+        return "\n".join(texts)
+    first, last = own.index(True), len(own) - own[::-1].index(True)
+    return "\n".join([t for t, h in zip(texts[:first], headings, strict=False) if h] + texts[first:last])
+
+
+def extract_pages(pages: DataFrame, evidence: int = 5) -> DataFrame:
     """Per row of ``page_id, url, html``: ``page_id, url, text, n_chars``.
 
     White space in a block is one space and blocks are joined by a line feed. Null and empty pages, and pages without an
     article, give an empty text. A page that lacks its host's article element is read by its own structure. Pages
-    without a host share one. Repeated rows give repeated results.
+    without a host share one. Repeated rows give repeated results. An empty table gives an empty result.
+
+    Text around an article is the template's only if ``evidence`` pages repeat it, since articles may share a line by chance.
     """
     host = F.lower(F.coalesce(F.regexp_extract(pages["url"], r"^[A-Za-z][\w+.-]*://([^/?#]*)", 1), F.lit("")))
     given = pages.select(pages["page_id"], pages["url"], host.alias("host"), F.coalesce(pages["html"], F.lit("")).alias("html"))
@@ -183,23 +205,21 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for name, rows in batch.groupby("host"):
-                read = [(PageReader(html), number, content) for html, number, content in zip(rows["html"], rows["number"], rows["content"], strict=True)]
-                found = pd.concat([page_paths(page, number) for page, number, _ in read])
+                read = [(PageReader(html), number) for html, number in zip(rows["html"], rows["number"], strict=True)]
+                found = pd.concat([page_paths(page, number) for page, number in read])
                 sums = found.groupby("path").agg({"pages": "sum", "once": "sum", "vector": np.bitwise_xor.reduce, "chars": "sum"})
-                yield pd.DataFrame({"host": str(name), "path": np.array([*sums.index, None], object)[:-1], **{c: sums[c].to_numpy() for c in sums}, "block": None, "first": None, "last": None})
-                blocks = pd.concat([page_blocks(page, content) for page, _, content in read])
-                blocks = blocks.groupby("block").agg({"pages": "sum", "first": "min", "last": "max"}).reset_index()
-                yield blocks.assign(host=str(name), path=None, once=0, vector=0, chars=0)[["host", "path", "pages", "once", "vector", "chars", "block", "first", "last"]]
+                yield pd.DataFrame({"host": str(name), "path": np.array([*sums.index, None], object)[:-1], **{c: sums[c].to_numpy() for c in sums}, "block": None})
+                blocks = pd.concat([page_blocks(page) for page, _ in read]).groupby("block").agg({"pages": "sum"}).reset_index()
+                yield blocks.assign(host=str(name), path=None, once=0, vector=0, chars=0)[["host", "path", "pages", "once", "vector", "chars", "block"]]
 
-    numbered = given.select("host", "html", F.xxhash64("page_id", "html").alias("number"), F.xxhash64("html").alias("content"))
-    schema = "host string, path string, pages long, once long, vector long, chars long, block long, first long, last long"
+    numbered = given.select("host", "html", F.xxhash64("page_id", "html").alias("number"))
+    schema = "host string, path string, pages long, once long, vector long, chars long, block long"
     counts = numbered.mapInPandas(count, schema).groupBy("host", "path", "block")
-    counts = counts.agg(F.sum("pages").alias("pages"), F.sum("once").alias("once"), F.bit_xor("vector").alias("vector"), F.sum("chars").alias("chars"), F.min("first").alias("first"), F.max("last").alias("last"))
-    counts = cut_lineage(counts.where(F.col("path").isNotNull() | (2 * F.col("pages") >= TEMPLATE_PAGES)))
+    counts = counts.agg(F.sum("pages").alias("pages"), F.sum("once").alias("once"), F.bit_xor("vector").alias("vector"), F.sum("chars").alias("chars"))
+    counts = cut_lineage(counts.where(F.col("path").isNotNull() | (F.col("block") == 0) | (F.col("pages") >= evidence)))
     paths = counts.where("path is not null").select("host", "path", "pages", "once", "vector", "chars")
-    sizes = counts.where("block = 0").select("host", F.col("pages").alias("total")).where(F.col("total") >= TEMPLATE_PAGES)
-    # A block that only copies of one page hold is that page's own.
-    repeated = counts.where("block != 0 and first != last").join(sizes, "host").where("2 * pages >= total")
+    sizes = counts.where("block = 0").select("host", F.col("pages").alias("total"))
+    repeated = counts.where("block != 0").join(sizes, "host").where("2 * pages >= total")
     repeated = repeated.groupBy("host").agg(F.collect_list("block").alias("repeated"))
 
     def deduce(rows: pd.DataFrame) -> pd.DataFrame:

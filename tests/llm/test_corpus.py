@@ -275,3 +275,22 @@ def test_text_repeated_over_a_host_is_template(spark):
     pages = [(i, "http://a.example/", page.format(i, i)) for i in range(12)] + [(i, "http://b.example/", page.format(0, 0)) for i in range(12, 24)]
     found = page_text.extract_pages(spark.createDataFrame(pages, "page_id long, url string, html string")).orderBy("page_id").collect()
     assert [r.text for r in found] == [f"Article {i}\nMore {i}" for i in range(12)] + ["Article 0\nBuy now\nMore 0"] * 12
+
+
+@pytest.mark.parametrize("pages", [2, 9, 12])
+def test_articles_stay_whole_on_hosts_of_any_size(spark, pages):
+    """Made-up hosts: one article under changing menus, recipes with common headings, open options, marked paragraphs."""
+    same = "<body><nav>Menu {0}</nav><article><h1>Floods</h1><p>The river rose.</p><p>It fell again.</p></article></body>"
+    recipe = "<body><article><h2>Ingredients</h2><p>{0} eggs and much more</p><h2>Method</h2><p>Beat them {0} times</p></article></body>"
+    options = "<body><article><datalist><option>a<option>b</datalist><p>Seen {0}</p></article></body>"
+    marked = "<body><article><h1 class='header'>Title {0}</h1><p class='notice'>We moved</p><p>Body {0}</p></article></body>"
+    hosts = {
+        same: "Floods\nThe river rose.\nIt fell again.",
+        recipe: "Ingredients\n{0} eggs and much more\nMethod\nBeat them {0} times",
+        options: "Seen {0}",
+        marked: "Title {0}\nBody {0}",
+    }
+    rows = [(i, f"http://{h}.example/", page.format(i)) for h, page in enumerate(hosts) for i in range(pages)]
+    found = page_text.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert page_text.extract_pages(found.selectExpr("page_id", "url", "text as html").limit(0)).count() == 0
+    assert {(r.url, r.page_id, r.text) for r in found.collect()} == {(f"http://{h}.example/", i, text.format(i)) for h, text in enumerate(hosts.values()) for i in range(pages)}
