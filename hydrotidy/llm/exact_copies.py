@@ -26,13 +26,18 @@ def text_digests(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def merge_runs(runs: DataFrame, fan_in: int) -> DataFrame:
-    """One round: runs ``fan_in * k`` up to ``fan_in * (k + 1) - 1`` become run ``k``."""
+    """One round: runs ``fan_in * k`` up to ``fan_in * (k + 1) - 1`` become run ``k``.
+
+    The smallest id travels as a struct, which Spark can't keep in a hash table: it merges the runs in the order of their
+    digests, holding one digest at a time, however many there are.
+    """
     met = runs.withColumn("run", F.floor(F.col("run") / fan_in).cast("int"))
-    ordered = met.repartition("run", "digest", "size").sortWithinPartitions("run", "digest", "size")
-    return ordered.groupBy("run", "digest", "size").agg(F.min("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"))
+    smallest = F.min(F.when(F.col("keep_id").isNotNull(), F.struct("keep_id")))
+    merged = met.groupBy("run", "digest", "size").agg(smallest.alias("smallest"), F.sum("group_size").alias("group_size"))
+    return merged.select("run", "digest", "size", "smallest.keep_id", "group_size")
 
 
-def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", fan_in: int = 64) -> DataFrame:
+def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", fan_in: int = 8) -> DataFrame:
     """One row per document: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
     Texts are equal when they are after white space runs become one space; null counts as empty. Digests are trusted
@@ -41,7 +46,7 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     An empty table gives an empty result.
     """
     digests = cut_lineage(text_digests(docs, id_col, text_col))
-    first = digests.groupBy("run", "digest", "size").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    first = merge_runs(digests.select("run", "digest", "size", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size")), 1)
     top = digests.agg(F.max("run")).first()[0] or 0
     merged = merge_runs(first, fan_in)
     while top >= fan_in:

@@ -1,14 +1,16 @@
 """Licence notices in texts: known phrases word by word, and notices that reword a template.
 
-A template matches a window of words that contains at least a given share of its distinct words. Windows run over line
-breaks and are at most three times as long as the template, so neither wrapping nor the text's length matters. This is an
-exact set-similarity join: words are ordered by how often the corpus uses them, rarest first, and a window that reaches
-the share must contain one of a template's first few words. Only such windows are looked at.
+A template matches a window of words that contains at least a given share of its distinct words, in its order. Windows run
+over line breaks and leave room for a few added words, so neither wrapping nor the text's length matters. This is an exact
+set-similarity join: words are ordered by how often the corpus uses them, rarest first, and a window that reaches the share
+must contain one of a template's first few words (prefix), within reach of the others (length). Of these windows only those
+count that hold the words in the template's order (position), so words scattered over a sentence make no notice.
 """
 
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,8 +37,8 @@ TEMPLATES = (
     ("reserved", "All rights reserved"),
 )
 CONTAINMENT = 0.9
-# Words of a window for each word of its template: room for rewording.
-WINDOW = 3
+# Words that may be added to a template, for each of its words; two at least.
+ADDED = 1.25
 
 
 class Words:
@@ -77,17 +79,31 @@ def count_words(docs: DataFrame, words: list[int]) -> dict[int, int]:
     return {int(w): found.get(i, 0) for i, w in enumerate(wanted)}
 
 
+def in_order(window: list[int], places: dict[int, list[int]]) -> int:
+    """How many distinct words of a template a window holds in the template's order.
+
+    ``places`` has each word's places in the template, last one first: the longest rising series of places is sought.
+    """
+    ends: list[int] = []
+    for word in window:
+        for place in places.get(word, ()):
+            at = bisect_left(ends, place)
+            ends[at : at + 1] = [place]
+    return min(len(ends), len(places))
+
+
 class Templates:
     """Templates as word sets in corpus order, rarest first."""
 
-    def __init__(self, templates: tuple[tuple[str, str], ...], counts: dict[int, int], share: float):
+    def __init__(self, templates: tuple[tuple[str, str], ...], counts: dict[int, int], share: float, added: float):
         self.words = np.array(sorted(counts), np.uint64)
         place = {w: i for i, w in enumerate(self.words.tolist())}
         self.labels = [label for label, _ in templates]
         texts = [word_hashes(text) for _, text in templates]
         self.sets = [[place[w] for w in sorted(set(t), key=lambda w: (counts[w], w))] for t in texts]
         self.least = [math.ceil(share * len(s)) for s in self.sets]
-        self.window = [WINDOW * len(t) for t in texts]
+        self.window = [len(t) + max(2, int(added * len(t))) for t in texts]
+        self.orders = [{w: [i for i, x in enumerate(t) if x == w][::-1] for w in set(t)} for t in texts]
 
     def matches(self, words: Words) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
         """For each template found: its label, and text and containment of every window that reaches the share."""
@@ -96,9 +112,9 @@ class Templates:
         at = np.searchsorted(self.words, words.hashes).clip(max=len(self.words) - 1)
         found = np.flatnonzero(self.words[at] == words.hashes)
         which = at[found]
-        order = np.argsort(which, kind="stable")
-        places = np.split(found[order], np.searchsorted(which[order], np.arange(1, len(self.words))))
-        for label, members, least, window in zip(self.labels, self.sets, self.least, self.window, strict=True):
+        by_word = np.argsort(which, kind="stable")
+        places = np.split(found[by_word], np.searchsorted(which[by_word], np.arange(1, len(self.words))))
+        for label, members, least, window, order in zip(self.labels, self.sets, self.least, self.window, self.orders, strict=True):
             first = np.sort(np.concatenate([places[w] for w in members[: len(members) - least + 1]] or [found[:0]]))
             if not len(first):
                 continue
@@ -107,8 +123,10 @@ class Templates:
             near = np.searchsorted(first, starts) < np.searchsorted(first, ends)
             starts, ends = starts[near], ends[near]
             common = sum((np.searchsorted(places[w], starts) < np.searchsorted(places[w], ends)).astype(int) for w in members)
-            reached = common >= least
-            yield label, words.text[starts[reached]], common[reached] / len(members)
+            reached = np.flatnonzero(common >= least)
+            held = np.array([in_order(words.hashes[a:b].tolist(), order) for a, b in zip(starts[reached], ends[reached], strict=True)], int)
+            reached, held = reached[held >= least], held[held >= least]
+            yield label, words.text[starts[reached]], np.minimum(held, len(members)) / len(members)
 
 
 def scan_licenses(
@@ -116,6 +134,7 @@ def scan_licenses(
     phrases: dict[str, str] = PHRASES,
     templates: tuple[tuple[str, str], ...] = TEMPLATES,
     containment: float = CONTAINMENT,
+    added: float = ADDED,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -124,10 +143,11 @@ def scan_licenses(
     ``n_base`` counts the places where a phrase's words stand one after the other; ``first_word`` and ``last_word`` are
     the smallest and largest word numbers (from 0) where one starts, or null. ``labels`` adds those of the templates.
     ``score`` is 1 with a phrase, else the best containment of a matching template, else 0. Null and empty texts have
-    no words. Repeated rows give repeated results.
+    no words. Repeated rows give repeated results. An empty table gives an empty result. ``added`` limits how many words
+    a notice may have between those of its template, as a share of them.
     """
     texts = keyed_text(docs, id_col, text_col)
-    known = Templates(templates, count_words(texts, [w for _, t in templates for w in word_hashes(t)]), containment)
+    known = Templates(templates, count_words(texts, [w for _, t in templates for w in word_hashes(t)]), containment, added)
     sought = [(word_hashes(phrase), label) for phrase, label in phrases.items()]
 
     def work(rows: pd.DataFrame) -> pd.DataFrame:

@@ -294,3 +294,25 @@ def test_articles_stay_whole_on_hosts_of_any_size(spark, pages):
     found = page_text.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string"))
     assert page_text.extract_pages(found.selectExpr("page_id", "url", "text as html").limit(0)).count() == 0
     assert {(r.url, r.page_id, r.text) for r in found.collect()} == {(f"http://{h}.example/", i, text.format(i)) for h, text in enumerate(hosts.values()) for i in range(pages)}
+
+
+@pytest.mark.parametrize(
+    "text,labels",
+    [
+        ("Released to you by MIT under some license of the state", ""),
+        ("All the seats are taken; rights of way reserved", ""),
+        ("It is released under\nthe (old) MIT\nlicense.", "mit"),
+        ("Permission is hereby granted, free of charge, to any person obtaining a\ncopy of this fine software", "mit"),
+        ("x " * 5000 + "All of our rights reserved", "reserved"),
+    ],
+)
+def test_notices_need_their_words_in_order(spark, text, labels):
+    """Made-up sentences that hold a template's words, as a notice or by chance."""
+    docs = documents(spark, [text, None])
+    assert [r.labels for r in licenses.scan_licenses(docs).orderBy("doc_id").collect()] == [labels, ""]
+    assert licenses.scan_licenses(docs.limit(0)).count() == 0
+
+
+def test_exact_copies_merge_in_order(spark):
+    plan = exact_copies.merge_runs(spark.range(9).selectExpr("0 as run", "id as digest", "1 as size", "id as keep_id", "1L as group_size"), 2)._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" in plan and "Sort [" in plan
