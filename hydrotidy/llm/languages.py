@@ -155,7 +155,8 @@ def gram_surprises(wanted: DataFrame, tables: CountTables) -> DataFrame:
             known = known.withColumn("lower", F.array(*map(F.lit, tables.unseen.tolist())))
         else:
             known = known.withColumn("suffix", last_characters(size - 1)).join(below, "suffix")
-        below = known.select(F.col("gram").alias("suffix"), estimates(tables.discounts[size]).alias("lower"))
+        # One plan a level: a single plan over all levels would be planned anew after each of its many stages.
+        below = cut_lineage(known.select(F.col("gram").alias("suffix"), estimates(tables.discounts[size]).alias("lower")))
     return wanted.join(below, F.col("gram") == F.col("suffix")).select("gram", "n", F.transform("lower", lambda p: -F.log(p)).alias("surprise"))
 
 
