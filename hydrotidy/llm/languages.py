@@ -24,7 +24,9 @@ ORDER = 4
 # Surprises (one a language and n-gram) that every task has at hand; it joins the others, so results don't depend on it.
 HELD_SURPRISES = 2_000_000
 # Distinct n-grams a counting task holds before it hands them on.
-HELD_GRAMS = 1_000_000
+HELD_GRAMS = 500_000
+# Characters that a task turns into n-grams at once.
+CHUNK_CHARS = 400_000
 # One labelled text in so many is left out of training when the usual surprise is measured.
 LEFT_OUT = 5
 # Text lengths are told apart by their power of two; a class of lengths needs so many texts, or borrows from its neighbours.
@@ -88,7 +90,7 @@ def count_grams(rows: DataFrame) -> DataFrame:
         for batch in batches:
             codes, parts = pd.factorize(batch["part"])
             texts = batch["text"].tolist()
-            for start, stop in chunks(texts):
+            for start, stop in chunks(texts, CHUNK_CHARS):
                 grams, owner = letter_grams(texts[start:stop])
                 of = codes[start:stop][owner]
                 new = [pd.Series(grams[of == i].view(np.int64)).value_counts(sort=False) for i in range(len(parts))]
@@ -187,7 +189,7 @@ def text_surprises(texts: DataFrame, tables: CountTables) -> DataFrame:
         )
 
     kind = texts.schema["doc_id"].dataType.simpleString()
-    found = map_texts(texts.select("doc_id", "text"), work, f"doc_id {kind}, size long, total array<double>, others array<long>")
+    found = map_texts(texts.select("doc_id", "text"), work, f"doc_id {kind}, size long, total array<double>, others array<long>", CHUNK_CHARS)
     # Written with its row numbers, which would change if a task ran again.
     found = cut_lineage(found.withColumn("row", F.monotonically_increasing_id()))
     shared.destroy()
@@ -268,7 +270,7 @@ def identify_languages(docs: DataFrame, models: LanguageModels, reject: float =
     Null texts and texts without a letter are ``und`` with score 0 and rejected. A text is also rejected when its mean
     surprise lies more than ``reject`` spreads above what is usual for texts of its length in the best language: it is
     in none of the known languages. Repeated rows give repeated results. Without models every row is ``und``
-    and only texts without a letter are rejected.
+    and only texts without a letter are rejected. An empty table gives an empty result.
     """
     texts = keyed_text(docs, id_col, text_col)
     schema = f"doc_id {docs.schema[id_col].dataType.simpleString()}, lang_pred string, score double, rejected boolean"
