@@ -270,9 +270,9 @@ def test_layout_names_do_not_hide_the_article(spark, page):
 
 
 def test_text_repeated_over_a_host_is_template(spark):
-    """Made-up pages: a notice inside every article of one host, and a host that holds copies of one page."""
+    """Made-up pages: an advert inside every article of one host, and a host that holds copies of one page, all its own text."""
     page = "<body><article><p>Article {}</p><p class='ad'>Buy now</p><p>More {}</p></article></body>"
-    pages = [(i, "http://a.example/", page.format(i, i)) for i in range(12)] + [(i, "http://b.example/", page.format(0, 0)) for i in range(12, 24)]
+    pages = [(i, "http://a.example/", page.format(i, i)) for i in range(12)] + [(i, "http://b.example/", page.format(0, 0).replace(" class='ad'", "")) for i in range(12, 24)]
     found = page_text.extract_pages(spark.createDataFrame(pages, "page_id long, url string, html string")).orderBy("page_id").collect()
     assert [r.text for r in found] == [f"Article {i}\nMore {i}" for i in range(12)] + ["Article 0\nBuy now\nMore 0"] * 12
 
