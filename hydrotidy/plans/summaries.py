@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hydrotidy.functions.numbers import clip, to_number
-from hydrotidy.functions.text import clean_state
+from hydrotidy.functions.text import clean_state, strip_ws
 from hydrotidy.operators.sphere import nearest_sites
 from hydrotidy.plans.gis import build_dam_register, build_waterbody_atlas, phase_of
 from hydrotidy.plans.lines import kept_lines, station_lines
@@ -81,25 +81,63 @@ def rain_and_river_by_day(feed_files: DataFrame, feed_rows: DataFrame) -> DataFr
     )
 
 
+def _survey_flags(cells: DataFrame) -> DataFrame:
+    """Atlas cells with the survey (``2022-04``) and the lower-case ``flag`` of those that say whether there was water."""
+    code = F.lower(F.replace(F.regexp_replace("column_name", "(?i)^Water_Presence_", ""), F.lit("_"), F.lit("")))
+    month = F.when(F.col("code").startswith("apr"), "-04").otherwise("-11")
+    survey = F.when(F.col("code").rlike("^(apr|nov)[0-9]{2}$"), F.concat(F.lit("20"), F.right("code", F.lit(2)), month))
+    return cells.withColumn("code", code).withColumn("survey", survey).withColumn("flag", F.when(F.col("survey").isNotNull(), F.lower("value")))
+
+
 def water_presence_by_survey(feed_files: DataFrame, features: DataFrame) -> DataFrame:
     """How many mapped water bodies held water and how many were dry, per state, phase and survey month."""
-    cells = build_waterbody_atlas(feed_files, features)
-    code = F.lower(F.replace(F.regexp_replace("column_name", "(?i)^Water_Presence_", ""), F.lit("_"), F.lit("")))
-    flag = F.lower("value")
-    named = cells.withColumn("code", code).withColumn("flag", F.when(F.col("code").rlike("^(apr|nov)[0-9]{2}$"), flag))
+    named = _survey_flags(build_waterbody_atlas(feed_files, features))
     # A record's state stands in another of its cells, so the cells of each record meet first.
     records = named.groupBy("group_key", "record_no").agg(
         F.max(F.when(F.col("column_name") == "State_Name", F.col("value"))).alias("state"),
-        F.collect_list(F.when(F.col("flag").isin("yes", "no"), F.struct("code", "flag"))).alias("flags"),
+        F.collect_list(F.when(F.col("flag").isin("yes", "no"), F.struct("code", "survey", "flag"))).alias("flags"),
     )
     found = records.select("state", phase_of(F.col("group_key")).alias("phase"), F.inline("flags"))
-    month = F.when(F.col("code").startswith("apr"), "-04").otherwise("-11")
-    counts = found.groupBy("state", "phase", F.concat(F.lit("20"), F.right("code", F.lit(2)), month).alias("survey")).agg(
+    counts = found.groupBy("state", "phase", "survey").agg(
         F.count_if(F.col("flag") == "yes").alias("with_water"), F.count_if(F.col("flag") == "no").alias("dry")
     )
     return counts.withColumn("share", F.col("with_water") / (F.col("with_water") + F.col("dry")))
 
 
+def drying_water_bodies(feed_files: DataFrame, features: DataFrame) -> DataFrame:
+    """Water bodies that were dry in their latest survey, over both phases and all states.
+
+    A water body is wet in a survey if any of its records says so. ``dry_since`` is the first survey after the last wet
+    one that found it dry; surveys that left it out don't count.
+    """
+    cells = _survey_flags(build_waterbody_atlas(feed_files, features))
+    records = cells.groupBy("group_key", "record_no").agg(
+        F.max(F.when(F.col("column_name") == "UUID", F.col("value"))).alias("uuid"),
+        F.max(F.when(F.col("column_name") == "GIS_Area_ha", F.col("number"))).alias("area_ha"),
+        F.array_distinct(F.collect_list(F.when(F.col("flag") == "yes", F.col("survey")))).alias("wet"),
+        F.array_distinct(F.collect_list(F.when(F.col("flag") == "no", F.col("survey")))).alias("dry"),
+    )
+    records = records.where(strip_ws(F.col("uuid")) != "")
+    # Sets of surveys stay short, however often a water body is recorded.
+    outcomes = records.select("uuid", "area_ha", F.explode_outer(F.concat(_outcomes("wet", True), _outcomes("dry", False))).alias("o"))
+    surveys = outcomes.groupBy("uuid", "o.survey").agg(F.max("o.wet").alias("wet"), F.max("area_ha").alias("area_ha"))
+    bodies = surveys.groupBy("uuid").agg(
+        F.max("survey").alias("last_survey"),
+        F.max(F.when(F.col("wet"), F.col("survey"))).alias("last_wet"),
+        F.collect_list(F.when(~F.col("wet"), F.col("survey"))).alias("dry"),
+        F.count("survey").alias("surveys"),
+        F.max("area_ha").alias("area_ha"),
+    )
+    since = F.array_min(F.filter("dry", lambda s: F.col("last_wet").isNull() | (s > F.col("last_wet"))))
+    return bodies.withColumn("dry_since", since).where("dry_since is not null").select(
+        "uuid", "last_survey", "dry_since", "last_wet", "surveys", "area_ha"
+    )
+
+
+def _outcomes(surveys: str, wet: bool) -> Column:
+    return F.transform(surveys, lambda s: F.struct(s.alias("survey"), F.lit(wet).alias("wet")))
+
+
 def _on_map(lat: Column, lon: Column) -> Column:
     """True for coordinates of the north-eastern quarter of the globe; zeros and junk are not."""
     return (lat > 0) & (lat <= 90) & (lon > 0) & (lon <= 180)
