@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hydrotidy.jobs.outputs import CHANGED_SINCE, scratch_folder
-from hydrotidy.plans import readings, summaries
+from hydrotidy.plans import forecast, readings, summaries
+from hydrotidy.session import cut_lineage
 from hydrotidy.sinks.growing import read_grown
 from hydrotidy.sources.tables import Tables
 from hydrotidy.streaming.incremental import changed_files
@@ -49,3 +51,15 @@ def drying_water_bodies(spark: SparkSession, root: str) -> DataFrame:
     """Water bodies that were dry when last surveyed."""
     t = Tables(spark, root)
     return summaries.drying_water_bodies(t.feed_files, t.gis_features)
+
+
+def forecast_river_level(spark: SparkSession, root: str) -> DataFrame:
+    """Learn to forecast river levels, save the model, and forecast each gauge's latest days with it."""
+    t = Tables(spark, root)
+    cases = cut_lineage(forecast.level_cases(t.feed_files, readings.national_readings(t.feed_files, t.feed_rows)))
+    latest = cases.where("held_out")
+    if latest.isEmpty():
+        return latest.select("station", "day", F.col("level").alias("actual"), "last_level", F.col("level").alias("forecast"))
+    folder = scratch_folder(spark, "level-model")
+    forecast.train_level_model(cases, folder)
+    return forecast.forecast_levels(latest, folder)

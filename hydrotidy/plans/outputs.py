@@ -15,7 +15,7 @@ from hydrotidy.plans import gis, quality, telemetry
 from hydrotidy.plans.lines import CANONICAL_COLUMNS
 from hydrotidy.plans.telemetry import clean_telemetry
 from hydrotidy.session import cut_lineage
-from hydrotidy.sinks.csv_out import read_datasets, records_per_part, write_datasets, write_wide_tables, written_files
+from hydrotidy.sinks.csv_out import read_datasets, write_bounded_datasets, write_datasets, write_wide_tables, written_files
 from hydrotidy.sources.headers import OTHER_CELLS, other_positions, with_header_arrays
 
 # Columns of a written observation file; the value column is named after the metric.
@@ -46,8 +46,10 @@ def write_observations(observations: DataFrame, out: str, max_bytes: int | None
     """
     for metric in _metrics(observations):
         df = _per_metric(observations, metric)
-        per_part = records_per_part(df.drop("dataset"), max_bytes) if max_bytes else None
-        write_datasets(df, out, "dataset", per_part)
+        if max_bytes:
+            write_bounded_datasets(df, out, max_bytes)
+        else:
+            write_datasets(df, out, ("line_no",))
 
 
 def written_rows(spark: SparkSession, out: str) -> DataFrame:
@@ -135,7 +137,7 @@ def export_manifest(feed_files: DataFrame, features: DataFrame, out: str) -> Dat
     """
     spark = features.sparkSession
     long = cut_lineage(gis.build_waterbody_atlas(feed_files, features))
-    write_datasets(long.withColumnRenamed("group_key", "dataset"), out, "dataset")
+    write_datasets(long.withColumnRenamed("group_key", "dataset"), out, ("record_no", "position"))
     sizes = written_files(spark, out).groupBy("dataset").agg(F.sum("bytes").alias("_bytes"))
     counts = long.groupBy(F.col("group_key").alias("dataset")).agg(F.count_distinct("record_no").cast("long").alias("total_records"))
     picks = gis.pick_source(feed_files).where(F.col("family") == "atlas").select(
@@ -247,8 +249,8 @@ def _write_layouts(rows: DataFrame, layouts: dict[tuple, list[str]], out: str) -
     for layout, files in sorted(layouts.items()):
         names = _unique_names([name for name, _ in layout])
         cols = [_source_cell(src).alias(name) for name, (_, src) in zip(names, layout)]
-        part = rows.where(F.col("file_name").isin(*files)).sortWithinPartitions("file_name", "line_no")
-        write_datasets(part.select(F.col("file_name").alias("dataset"), *cols), out, "dataset")
+        part = rows.where(F.col("file_name").isin(*files)).select(F.col("file_name").alias("dataset"), F.col("line_no").alias("_line"), *cols)
+        write_datasets(part, out, ("_line",), hidden=("_line",))
 
 
 def _manifest(spark: SparkSession, counts: DataFrame, out: str) -> DataFrame:
@@ -285,7 +287,7 @@ def write_quality_tables(feed_files: DataFrame, samples: DataFrame, out: str, no
     tidy = cut_lineage(quality.tidy_samples(samples, normalize_dates))
     _write_layouts(tidy, quality_layouts(feed_files), out)
     master = cut_lineage(quality.union_master(samples))
-    write_datasets(master.select(F.lit("water_quality_master").alias("dataset"), *master.columns), out, "dataset")
+    write_datasets(master.select(F.lit("water_quality_master").alias("dataset"), *master.columns), out)
     counts = tidy.groupBy(F.col("file_name").alias("dataset")).agg(F.count(F.lit(1)).alias("records")).unionByName(
         master.agg(F.count(F.lit(1)).alias("records")).select(F.lit("water_quality_master").alias("dataset"), "records")
     )

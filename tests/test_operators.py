@@ -288,7 +288,7 @@ def test_written_csv_keeps_line_breaks_padding_and_names_that_differ_in_case(spa
     csv_out.write_datasets(rows, str(tmp_path / "a"))
     back = csv_out.read_datasets(spark, str(tmp_path / "a"), "text string")
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, rows.collect()))
-    assert csv_out.max_line_bytes(rows.where("text like '%x'").select("text")) >= 51
+    assert rows.where("text like '%x'").select(csv_out.line_bytes(["text"])).first()[0] >= 51
 
     long = spark.createDataFrame([("d", 1, 0, "Name", "A"), ("d", 1, 1, "name", "b")], "dataset string, record_no int, position int, column_name string, value string")
     csv_out.write_wide_tables(long, str(tmp_path / "b"))
