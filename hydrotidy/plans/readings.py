@@ -39,8 +39,11 @@ def cleaned_lines(feed_files: DataFrame, feed_rows: DataFrame) -> DataFrame:
 
 
 def numbers_by_file(lines: DataFrame) -> DataFrame:
-    """Every number that a file gives for a station, measure and time, with the first line that gives it."""
-    return lines.where("value is not null").groupBy(*KEY, "file_name", "value").agg(F.min("line_no").alias("line_no"))
+    """Every number that a file gives for a station, measure and time, with the first line that gives it.
+
+    Lines are dealt out by ``KEY`` once, which also serves ``first_numbers``.
+    """
+    return lines.where("value is not null").repartition(*KEY).groupBy(*KEY, "file_name", "value").agg(F.min("line_no").alias("line_no"))
 
 
 def first_numbers(numbers: DataFrame) -> DataFrame:
@@ -48,9 +51,11 @@ def first_numbers(numbers: DataFrame) -> DataFrame:
 
     ``files`` and ``numbers`` count the files and the distinct numbers, so more than one number is a conflict.
     """
-    first = F.min(F.struct("file_name", "line_no", "value")).alias("first")
-    readings = numbers.groupBy(*KEY).agg(first, F.count_distinct("file_name").alias("files"), F.count_distinct("value").alias("numbers"))
-    return readings.select(*KEY, "first.value", "first.file_name", "first.line_no", "files", "numbers")
+    in_order = Window.partitionBy(*KEY).orderBy("file_name", "line_no", "value")
+    all_of_key = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    distinct = lambda c: F.size(F.collect_set(c).over(all_of_key)).cast("long")
+    placed = numbers.withColumns({"files": distinct("file_name"), "numbers": distinct("value"), "place": F.row_number().over(in_order)})
+    return placed.where("place = 1").select(*KEY, "value", "file_name", "line_no", "files", "numbers")
 
 
 def national_readings(feed_files: DataFrame, feed_rows: DataFrame) -> DataFrame:
