@@ -6,7 +6,9 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from hydrotidy.operators.dedup import keep_first
 from hydrotidy.plans import quality, readings, telemetry
 from hydrotidy.sources.tables import Tables
 
@@ -51,6 +53,11 @@ def test_cleaners_run_compiled_code(static_plans, monkeypatch, small, cleaner):
     assert max(longest_method(t) for t in tables) < LONGEST_COMPILED
 
 
+def test_first_lines_are_picked_after_the_shuffle_only(static_plans, spark):
+    plan = operators(keep_first(spark.range(9).select(F.col("id").alias("line_no"), (F.col("id") % 2).alias("k")), ["k"]))
+    assert not {"SortExec", "WindowGroupLimitExec"} & set(plan[plan.index("ShuffleExchangeExec") :])
+
+
 def test_national_readings_shuffle_lines_once_and_never_multiply_them(static_plans, spark):
     lines = spark.createDataFrame([], "station string, measure string, acquisition_time timestamp_ntz, value double, file_name string, line_no long")
     plan = operators(readings.first_numbers(readings.numbers_by_file(lines)))
