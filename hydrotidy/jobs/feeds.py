@@ -165,7 +165,7 @@ def backward_fill(spark: SparkSession, root: str) -> DataFrame:
 
 def fill_median(spark: SparkSession, root: str) -> DataFrame:
     """Missing coordinates from the file median, then (20, 78)."""
-    kept = cut_lineage(kept_lines(_rows(spark, root)))
+    kept = cut_lineage(kept_lines(_rows(spark, root)).select("file_name", "line_no", "lat", "lon"))
     out = fill_with_median(kept, "lat", "latitude_f", ["file_name"], 20.0)
     out = fill_with_median(out, "lon", "longitude_f", ["file_name"], 78.0)
     return out.select("file_name", "line_no", "latitude_f", "longitude_f")

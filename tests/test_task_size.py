@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from hydrotidy.jobs import feeds
 from hydrotidy.operators.dedup import keep_first
 from hydrotidy.plans import quality, readings, telemetry
 from hydrotidy.sources.tables import Tables
@@ -62,3 +63,10 @@ def test_national_readings_shuffle_lines_once_and_never_multiply_them(static_pla
     lines = spark.createDataFrame([], "station string, measure string, acquisition_time timestamp_ntz, value double, file_name string, line_no long")
     plan = operators(readings.first_numbers(readings.numbers_by_file(lines)))
     assert plan.count("ShuffleExchangeExec") == 1 and "ExpandExec" not in plan
+
+
+@pytest.mark.parametrize("job", ["fill_median"])
+def test_fills_write_only_the_columns_they_use(spark, data_dir, monkeypatch, job):
+    tables = written_tables(monkeypatch, feeds)
+    getattr(feeds, job)(spark, os.path.join(data_dir, "sf0.001"))
+    assert len(tables[0].columns) <= 5
