@@ -150,7 +150,7 @@ def count_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 def forward_fill(spark: SparkSession, root: str) -> DataFrame:
     """Each station's last known reading carried forward in file order."""
-    kept = cut_lineage(kept_lines(_rows(spark, root)))
+    kept = cut_lineage(kept_lines(_rows(spark, root)).select("file_name", "line_no", "station_clean", "v"))
     ff = carry_forward(kept, "v", "filled_value", ["file_name", "station_clean"])
     return ff.select("file_name", "line_no", F.col("v").alias("raw_value"), "filled_value")
 
