@@ -174,7 +174,7 @@ def fill_median(spark: SparkSession, root: str) -> DataFrame:
 def fill_coords_from_district(spark: SparkSession, root: str) -> DataFrame:
     """Missing coordinates from the district centre, in files that miss a latitude."""
     t = Tables(spark, root)
-    kept = cut_lineage(kept_lines(t.feed_rows))
+    kept = cut_lineage(kept_lines(t.feed_rows).select("file_name", "line_no", "district", "lat", "lon"))
     out = fill_from_centre(kept, t.district_centres, ["file_name"])
     return out.select("file_name", "line_no", F.col("lat").alias("latitude"), F.col("lon").alias("longitude"), "filled_from_centre")
 

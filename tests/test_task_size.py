@@ -65,7 +65,7 @@ def test_national_readings_shuffle_lines_once_and_never_multiply_them(static_pla
     assert plan.count("ShuffleExchangeExec") == 1 and "ExpandExec" not in plan
 
 
-@pytest.mark.parametrize("job", ["fill_median", "forward_fill", "backward_fill"])
+@pytest.mark.parametrize("job", ["fill_median", "forward_fill", "backward_fill", "fill_coords_from_district"])
 def test_fills_write_only_the_columns_they_use(spark, data_dir, monkeypatch, job):
     tables = written_tables(monkeypatch, feeds)
     getattr(feeds, job)(spark, os.path.join(data_dir, "sf0.001"))
