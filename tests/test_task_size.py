@@ -54,18 +54,27 @@ def test_cleaners_run_compiled_code(static_plans, monkeypatch, small, cleaner):
     assert max(longest_method(t) for t in tables) < LONGEST_COMPILED
 
 
+def test_generic_tidying_runs_compiled_code(static_plans, small):
+    assert longest_method(quality.tidy_generic_lines(small.feed_files, small.feed_rows)) < LONGEST_COMPILED
+
+
 def test_first_lines_are_picked_after_the_shuffle_only(static_plans, spark):
     plan = operators(keep_first(spark.range(9).select(F.col("id").alias("line_no"), (F.col("id") % 2).alias("k")), ["k"]))
     assert not {"SortExec", "WindowGroupLimitExec"} & set(plan[plan.index("ShuffleExchangeExec") :])
 
 
+def test_equal_lines_are_merged_after_the_shuffle_only(static_plans, small):
+    plan = operators(quality.tidy_generic_lines(small.feed_files, small.feed_rows))
+    assert "HashAggregateExec" not in plan[plan.index("ShuffleExchangeExec") :]
+
+
 def test_national_readings_shuffle_lines_once_and_never_multiply_them(static_plans, spark):
     lines = spark.createDataFrame([], "station string, measure string, acquisition_time timestamp_ntz, value double, file_name string, line_no long")
     plan = operators(readings.first_numbers(readings.numbers_by_file(lines)))
     assert plan.count("ShuffleExchangeExec") == 1 and "ExpandExec" not in plan
 
 
-@pytest.mark.parametrize("job", ["fill_median", "forward_fill", "backward_fill", "fill_coords_from_district"])
+@pytest.mark.parametrize("job", ["forward_fill", "backward_fill", "fill_median", "fill_coords_from_district"])
 def test_fills_write_only_the_columns_they_use(spark, data_dir, monkeypatch, job):
     tables = written_tables(monkeypatch, feeds)
     getattr(feeds, job)(spark, os.path.join(data_dir, "sf0.001"))
