@@ -80,7 +80,7 @@ def station_outages(feed_files: DataFrame, feed_rows: DataFrame) -> DataFrame:
     ``empty_times`` counts the times at which the station sent lines without a number; 0 means that nothing arrived.
     Lines are counted by day before the days of a station meet, so a station has at most one row a day in a window.
     """
-    times = cleaned_lines(feed_files, feed_rows).groupBy(*KEY).agg(F.max(F.col("value").isNotNull()).alias("read"))
+    times = cleaned_lines(feed_files, feed_rows).repartition(*KEY).groupBy(*KEY).agg(F.max(F.col("value").isNotNull()).alias("read"))
     days = times.groupBy(*SERIES, F.to_date("acquisition_time").alias("day")).agg(F.max("read").alias("read"), F.count("*").alias("n"))
     so_far = Window.partitionBy(*SERIES).orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     since = days.withColumn("last_read", F.max(F.when(F.col("read"), F.col("day"))).over(so_far)).where("last_read is not null")
