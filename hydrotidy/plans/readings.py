@@ -9,6 +9,7 @@ from hydrotidy.functions.numbers import clip, round_half_even, to_number
 from hydrotidy.functions.text import clean_station
 from hydrotidy.functions.times import parse_day_first
 from hydrotidy.plans.telemetry import RAIN_METRIC, master_plan
+from hydrotidy.session import cut_lineage
 from hydrotidy.sinks.growing import grow
 from hydrotidy.sources.catalog import station_feed_headers
 from hydrotidy.sources.headers import detect_metric
@@ -162,16 +163,18 @@ def find_overlapping_files(feed_files: DataFrame, feed_rows: DataFrame) -> DataF
     """
     files = detect_metric(station_feed_headers(feed_files)).withColumnRenamed("measure_column", "measure")
     lines = timed_lines(files, feed_rows).where("value is not null")
-    readings = lines.groupBy(*KEY, "file_name").agg(F.min_by("value", "line_no").alias("value"))
-    totals = readings.groupBy("file_name").agg(F.count("*").alias("n"))
-    held = readings.groupBy(*KEY).agg(F.array_sort(F.collect_list(F.struct("file_name", "value"))).alias("held")).where(F.size("held") > 1)
+    readings = lines.repartition(*KEY).groupBy(*KEY, "file_name").agg(F.min_by("value", "line_no").alias("value"))
+    held = readings.groupBy(*KEY).agg(F.array_sort(F.collect_list(F.struct("file_name", "value"))).alias("held"))
     # Files with equal numbers get the same place: that of the number's first file.
     values = F.col("held.value")
     places = F.transform("held", lambda h: F.struct(h["file_name"].alias("file"), F.array_position(values, h["value"]).alias("place")))
     ways = held.groupBy(places.alias("ways")).agg(
         F.count("*").alias("n"), F.min("acquisition_time").alias("first_time"), F.max("acquisition_time").alias("last_time")
     )
+    # Readings of one file alone are a way too, so the few ways also tell how many readings each file has.
+    ways = cut_lineage(ways)
     firsts = ways.select("*", F.explode("ways").alias("a"))
+    totals = firsts.groupBy(F.col("a.file").alias("file_name")).agg(F.sum("n").alias("n"))
     pairs = firsts.select("n", "first_time", "last_time", "a", F.explode(F.filter("ways", lambda b: b["file"] > F.col("a.file"))).alias("b"))
     shared = pairs.groupBy(F.col("a.file").alias("file_a"), F.col("b.file").alias("file_b")).agg(
         F.sum("n").alias("shared"),

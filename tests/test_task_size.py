@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hydrotidy.jobs import feeds
+from hydrotidy.jobs import readings as reading_jobs
 from hydrotidy.operators.dedup import keep_first
 from hydrotidy.plans import quality, readings, telemetry
 from hydrotidy.sources.tables import Tables
@@ -74,6 +75,11 @@ def test_national_readings_shuffle_lines_once_and_never_multiply_them(static_pla
     assert plan.count("ShuffleExchangeExec") == 1 and "ExpandExec" not in plan
 
 
+def test_overlapping_files_read_the_lines_once(spark, data_dir):
+    found = reading_jobs.find_overlapping_files(spark, os.path.join(data_dir, "sf0.001"))
+    assert not any("feed_rows" in f for f in found.inputFiles())
+
+
 @pytest.mark.parametrize("job", ["forward_fill", "backward_fill", "fill_median", "fill_coords_from_district"])
 def test_fills_write_only_the_columns_they_use(spark, data_dir, monkeypatch, job):
     tables = written_tables(monkeypatch, feeds)
