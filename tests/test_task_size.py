@@ -64,6 +64,11 @@ def test_first_lines_are_picked_after_the_shuffle_only(static_plans, spark):
     assert not {"SortExec", "WindowGroupLimitExec"} & set(plan[plan.index("ShuffleExchangeExec") :])
 
 
+def test_first_lines_are_picked_in_as_many_tasks_as_the_session_shuffles_to(spark):
+    lines = spark.range(1000).select(F.col("id").alias("line_no"), (F.col("id") % 100).alias("k"))
+    assert keep_first(lines, ["k"]).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_equal_lines_are_merged_after_the_shuffle_only(static_plans, small):
     plan = operators(quality.tidy_generic_lines(small.feed_files, small.feed_rows))
     assert "HashAggregateExec" not in plan[plan.index("ShuffleExchangeExec") :]
