@@ -69,6 +69,21 @@ def test_first_lines_are_picked_in_as_many_tasks_as_the_session_shuffles_to(spar
     assert keep_first(lines, ["k"]).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def test_carried_readings_are_written_without_the_other_columns(monkeypatch, small):
+    tables = written_tables(monkeypatch, telemetry)
+    telemetry.clean_telemetry(small.feed_files, small.feed_rows, small.district_centres)
+    carried = [t.columns for t in tables if "_ff" in t.columns]
+    assert carried and max(map(len, carried)) <= 7
+
+
+def test_carried_readings_meet_lines_without_a_station(spark):
+    rows = [("f", None, 1, 5.0), ("f", None, 2, None), ("f", "a", 3, None), ("f", "a", 4, 7.0), ("g", "a", 5, None)]
+    lines = spark.createDataFrame(rows, "file_name string, station_clean string, line_no long, v double")
+    lines = lines.withColumn("acquisition_time", F.timestamp_seconds("line_no").cast("timestamp_ntz")).withColumn("river", F.lit("r"))
+    filled = telemetry.carry_and_median(lines, telemetry.FillSettings()).select("line_no", "value", "river").collect()
+    assert sorted(map(tuple, filled)) == [(1, 5.0, "r"), (2, 5.0, "r"), (3, 7.0, "r"), (4, 7.0, "r"), (5, 0.0, "r")]
+
+
 def test_equal_lines_are_merged_after_the_shuffle_only(static_plans, small):
     plan = operators(quality.tidy_generic_lines(small.feed_files, small.feed_rows))
     assert "HashAggregateExec" not in plan[plan.index("ShuffleExchangeExec") :]
