@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hydrotidy.llm.components import connected_components
@@ -103,8 +103,9 @@ def group_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
 
 def meeting(members: DataFrame, percent: int) -> DataFrame:
     """The rows ``key, rep`` of documents that share enough keys with others to be linked."""
-    common = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    shared = cut_lineage(members.join(common, "key").withColumn("level", F.col("key").bitwiseAND(LEVELS - 1).cast("int")))
+    # Most keys have one document. Counting beside the rows shuffles all keys once, where a join with counts does so twice.
+    counted = members.withColumn("n", F.count("*").over(Window.partitionBy("key"))).where("n > 1")
+    shared = cut_lineage(counted.select("key", "rep", F.col("key").bitwiseAND(LEVELS - 1).cast("int").alias("level")))
     needed = F.array(*(F.lit(level_plan(level, percent)[2] + 1) for level in range(LEVELS)))[F.col("level")]
     enough = shared.groupBy("rep", "level").agg(F.count("*").alias("n")).where(F.col("n") >= needed)
     return shared.join(enough, ["rep", "level"], "left_semi").select("key", "rep")

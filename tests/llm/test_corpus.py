@@ -128,6 +128,19 @@ def test_near_copies_equal_brute_force(spark, texts, percent, words):
     assert near_copies.near_copies(documents(spark, [])).count() == 0
 
 
+def test_keys_of_near_copies_are_shuffled_once(spark, monkeypatch):
+    cut, written = near_copies.cut_lineage, []
+    monkeypatch.setattr(near_copies, "cut_lineage", lambda df: (written.append(df), cut(df))[1])
+    members = spark.createDataFrame([(64, 1), (64, 2), (128, 2), (192, 3)], "key long, rep long")
+    near_copies.meeting(members, 90)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        assert written[0].select("*")._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert {tuple(r) for r in written[0].select("key", "rep").collect()} == {(64, 1), (64, 2)}
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(5, 40)] + [(100, 101)], "a long, b long")
     assert {tuple(r) for r in connected_components(links).collect()} == {(i, 5) for i in range(5, 41)} | {(100, 100), (101, 100)}
