@@ -16,7 +16,7 @@ import regex
 OTHER, LETTER, NUMBER, SPACE = 0, 1, 2, 3
 CODE_POINTS = 0x110000
 # Characters worked on at once; bounds a task's memory at about 60 bytes a character.
-CHUNK_CHARS = 1_500_000
+CHUNK_CHARS = 500_000
 
 
 def mix64(x: np.ndarray) -> np.ndarray:
