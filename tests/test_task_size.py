@@ -8,10 +8,12 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from hydrotidy.functions import is_number_text, parse_day_first
 from hydrotidy.jobs import feeds
 from hydrotidy.jobs import readings as reading_jobs
 from hydrotidy.operators.dedup import keep_first
 from hydrotidy.plans import quality, readings, telemetry
+from hydrotidy.sinks.csv_out import read_datasets, write_datasets
 from hydrotidy.sources.tables import Tables
 
 # The JVM never compiles a longer method, it only interprets it.
@@ -55,6 +57,20 @@ def test_cleaners_run_compiled_code(static_plans, monkeypatch, small, cleaner):
     assert max(longest_method(t) for t in tables) < LONGEST_COMPILED
 
 
+@pytest.mark.parametrize("parse", [parse_day_first, is_number_text])
+def test_parsers_name_their_text_once(spark, parse):
+    assert str(parse(F.col("cell"))).count("cell") == 1
+
+
+def test_written_rows_take_their_dataset_from_the_folder(spark, tmp_path):
+    rows = spark.createDataFrame([("a+b (1).csv", 1), ("a+b (1).csv", 2), ("01", 3)], "dataset string, line_no long")
+    write_datasets(rows, str(tmp_path / "out"), ("line_no",))
+    back = read_datasets(spark, str(tmp_path / "out"), "line_no BIGINT")
+    assert sorted(map(tuple, back.collect())) == [("01", 3), ("a+b (1).csv", 1), ("a+b (1).csv", 2)]
+    assert len(back.where("dataset = '01'").select(F.input_file_name()).distinct().collect()) == 1
+    assert "url_decode" not in back.groupBy("dataset").count()._jdf.queryExecution().toString()
+
+
 def test_generic_tidying_runs_compiled_code(static_plans, small):
     assert longest_method(quality.tidy_generic_lines(small.feed_files, small.feed_rows)) < LONGEST_COMPILED
 
