@@ -33,6 +33,15 @@ RULES_A_ROUND = 4096
 LEAST_USES = 8
 
 
+def frequent_places(symbols: np.ndarray) -> np.ndarray:
+    """Where pairs begin that may occur ``LEAST_USES`` times, among them all that do.
+
+    Pairs are counted by a short hash. That is much faster than telling them apart, which most pairs then don't need.
+    """
+    hashes = (symbols[:-1] * np.uint32(0x9E3779B1) + symbols[1:]) * np.uint32(0x85EBCA6B) >> np.uint32(14)
+    return np.flatnonzero(np.bincount(hashes)[hashes] >= LEAST_USES)
+
+
 def replace_pairs(symbols: np.ndarray, last: np.ndarray, next_rule: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """One round: give the most frequent pairs new symbols. Returns the new sequence, its document ends and the rules.
 
@@ -42,17 +51,20 @@ def replace_pairs(symbols: np.ndarray, last: np.ndarray, next_rule: int) -> tupl
     if len(symbols) < 2:
         return symbols, last, none
     keys = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
-    codes, pairs = pd.factorize(keys)
-    inside = ~last[:-1]
+    often = frequent_places(symbols)
+    codes, pairs = pd.factorize(keys[often])
+    inside = ~last[often]
     uses = np.bincount(codes[inside], minlength=len(pairs))
     top = np.flatnonzero(uses >= LEAST_USES)
     top = top[np.argsort(-uses[top], kind="stable")][:RULES_A_ROUND]
-    rank = np.full(len(pairs), len(pairs), np.int64)
+    rank = np.full(len(pairs), len(pairs), np.int32)
     rank[top] = np.arange(len(top))
-    here = np.where(inside, rank[codes], len(pairs))
-    before, after = np.roll(here, 1), np.roll(here, -1)
-    before[0] = after[-1] = len(pairs)
-    at = np.flatnonzero((here < before) & (here <= after))
+    here = np.full(len(keys), len(pairs), np.int32)
+    here[often] = np.where(inside, rank[codes], len(pairs))
+    first = here < len(pairs)
+    first[1:] &= here[1:] < here[:-1]
+    first[:-1] &= here[:-1] <= here[1:]
+    at = np.flatnonzero(first)
     kept = np.flatnonzero(np.bincount(here[at], minlength=len(top)) >= LEAST_USES // 2)
     if not len(kept):
         return symbols, last, none

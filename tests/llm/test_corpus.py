@@ -65,6 +65,14 @@ def library_ids(texts):
     return [np.array([*e.ids, 0], "<u4") for e in tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
 
 
+def test_rare_pairs_are_told_from_frequent_ones_before_they_are_counted():
+    symbols = np.random.default_rng(5).integers(0, 50_000, 100_000).astype(np.uint32)
+    at = np.arange(token_files.LEAST_USES) * 1000
+    symbols[at], symbols[at + 1] = 7, token_files.FIRST_RULE + 3
+    places = token_files.frequent_places(symbols)
+    assert set(at) <= set(places.tolist()) and len(places) < 1000
+
+
 def test_token_files_round_trip(spark, texts):
     folder = token_files.write_token_files(documents(spark, texts), word_tokens.read_definition())
     found = {r.doc_id: r for r in token_files.read_token_files(spark, folder).collect()}
