@@ -121,3 +121,14 @@ def test_fills_write_only_the_columns_they_use(spark, data_dir, monkeypatch, job
     tables = written_tables(monkeypatch, feeds)
     getattr(feeds, job)(spark, os.path.join(data_dir, "sf0.001"))
     assert len(tables[0].columns) <= 5
+
+
+def test_audits_count_on_the_lines_of_their_cleaner(spark, small):
+    # Made-up lines: every line comes again without a time.
+    lines = small.feed_rows.withColumn("acq_time", F.lit("no time")).unionByName(small.feed_rows)
+    counts = telemetry.cut_lineage(lines.groupBy("file_name").agg(F.count("*").alias("lines")))
+    first = telemetry.climate_lines(small.feed_files, lines)
+    audit = telemetry.audit_first_lines(first, counts)
+    assert not any("feed_rows" in f for f in audit.inputFiles())
+    rows = audit.where("rows_before > 0").collect()
+    assert rows and all(r["invalid_times"] * 2 >= r["rows_before"] for r in rows)
