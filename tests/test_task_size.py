@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from hydrotidy.functions import is_number_text, parse_day_first
 from hydrotidy.jobs import feeds
 from hydrotidy.jobs import readings as reading_jobs
+from hydrotidy.operators import idw
 from hydrotidy.operators.dedup import keep_first
 from hydrotidy.plans import quality, readings, telemetry
 from hydrotidy.sinks.csv_out import read_datasets, write_datasets
@@ -42,6 +43,12 @@ def operators(df) -> list[str]:
     return [n["class"].rsplit(".", 1)[-1] for n in json.loads(df._jdf.queryExecution().executedPlan().toJSON())]
 
 
+def scan_steps(df) -> list[str]:
+    """What the tasks that read the input do before the first shuffle."""
+    plan = operators(df)
+    return plan[len(plan) - plan[::-1].index("ShuffleExchangeExec") :]
+
+
 def written_tables(monkeypatch, module) -> list:
     """The tables that ``module`` writes in between, as they come."""
     tables, cut = [], module.cut_lineage
@@ -132,3 +139,13 @@ def test_audits_count_on_the_lines_of_their_cleaner(spark, small):
     assert not any("feed_rows" in f for f in audit.inputFiles())
     rows = audit.where("rows_before > 0").collect()
     assert rows and all(r["invalid_times"] * 2 >= r["rows_before"] for r in rows)
+
+
+def test_known_readings_are_ranked_after_the_shuffle_only(static_plans, spark, monkeypatch):
+    # Made-up readings: 20 places, each with lines in two blocks, and one line without a reading.
+    rows = [("f", i * 140_000 + p, float(p), 0.0, 1.0 + i) for p in range(20) for i in range(2)] + [("f", 99, 3.1, 0.0, None)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, lat double, lon double, v double")
+    tables = written_tables(monkeypatch, idw)
+    found = idw.location_estimates(lines, ["file_name"], k=1).collect()
+    assert "SortExec" not in scan_steps(tables[0])
+    assert [(r["lat"], r["estimate"]) for r in found] == [(3.1, pytest.approx(1.0))]
