@@ -29,32 +29,39 @@ def line_stats(lines: DataFrame, thresholds: tuple[float, float] = EVENT_THRESHO
     unclipped); ``rain_missing`` (missing reading cells); ``coords_ok``
     (every line has both coordinates above 0); ``first_state`` (state of the
     first line that has one); and ``m_<column>`` missing-cell counts.
+
+    Lines are summed up per station and state first, in numbers only: Spark would sort all
+    lines of a scan task to keep a text, such as the first state, while it reads them.
     """
     t = parse_day_first(F.col("acq_time"))
     lat = to_number(F.col("latitude"))
     lon = to_number(F.col("longitude"))
     v = to_number(F.col("reading"))
     lo, hi = thresholds
-    aggs = [
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(t.isNull()).alias("invalid_times"),
-        F.min(t).alias("min_time"),
-        F.max(t).alias("max_time"),
-        F.min(lat).alias("min_lat"),
-        F.max(lat).alias("max_lat"),
-        F.min(lon).alias("min_lon"),
-        F.max(lon).alias("max_lon"),
-        F.count_distinct(F.col("station")).alias("stations"),
-        F.count_if(v.isNotNull()).alias("valid"),
-        F.count_if(v >= lo).alias("events_50"),
-        F.count_if(v >= hi).alias("events_100"),
-        F.count_if(is_missing_cell(F.col("reading"))).alias("rain_missing"),
-        F.count_if(~is_missing_cell(F.col("reading"))).alias("rain_present"),
+    counts = {
+        "rows": F.count(F.lit(1)),
+        "invalid_times": F.count_if(t.isNull()),
+        "valid": F.count_if(v.isNotNull()),
+        "events_50": F.count_if(v >= lo),
+        "events_100": F.count_if(v >= hi),
+        "rain_missing": F.count_if(is_missing_cell(F.col("reading"))),
+        "rain_present": F.count_if(~is_missing_cell(F.col("reading"))),
+        **{f"m_{c}": F.count_if(is_missing_cell(F.col(c))) for c in LINE_COLUMNS},
+    }
+    ranges = {"time": t, "lat": lat, "lon": lon}
+    parts = lines.groupBy("file_name", "station", "state").agg(
+        *[count.alias(name) for name, count in counts.items()],
+        *[end(value).alias(f"{side}_{name}") for name, value in ranges.items() for side, end in (("min", F.min), ("max", F.max))],
         F.bool_and(F.coalesce((lat > 0) & (lon > 0), F.lit(False))).alias("coords_ok"),
-        F.min_by(F.col("state"), F.when(F.col("state").isNotNull(), F.col("line_no"))).alias("first_state"),
-    ]
-    aggs += [F.count_if(is_missing_cell(F.col(c))).alias(f"m_{c}") for c in LINE_COLUMNS]
-    return lines.groupBy("file_name").agg(*aggs)
+        F.min("line_no").alias("_first"),
+    )
+    return parts.groupBy("file_name").agg(
+        *[F.sum(name).alias(name) for name in counts],
+        *[end(f"{side}_{name}").alias(f"{side}_{name}") for name in ranges for side, end in (("min", F.min), ("max", F.max))],
+        F.count_distinct("station").alias("stations"),
+        F.bool_and("coords_ok").alias("coords_ok"),
+        F.min_by("state", F.when(F.col("state").isNotNull(), F.col("_first"))).alias("first_state"),
+    )
 
 
 def missing_cells_over_header(stats: DataFrame, catalog: DataFrame) -> Column:

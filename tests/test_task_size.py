@@ -13,6 +13,7 @@ from hydrotidy.jobs import feeds
 from hydrotidy.jobs import readings as reading_jobs
 from hydrotidy.operators import idw
 from hydrotidy.operators.dedup import keep_first
+from hydrotidy.operators.profile import line_stats
 from hydrotidy.plans import quality, readings, telemetry
 from hydrotidy.sinks.csv_out import read_datasets, write_datasets
 from hydrotidy.sources.tables import Tables
@@ -149,3 +150,7 @@ def test_known_readings_are_ranked_after_the_shuffle_only(static_plans, spark, m
     found = idw.location_estimates(lines, ["file_name"], k=1).collect()
     assert "SortExec" not in scan_steps(tables[0])
     assert [(r["lat"], r["estimate"]) for r in found] == [(3.1, pytest.approx(1.0))]
+
+
+def test_line_counters_never_sort_a_scan(static_plans, spark, small):
+    assert "SortExec" not in scan_steps(line_stats(spark.createDataFrame([], small.feed_rows.schema)))
