@@ -13,6 +13,7 @@ from hydrotidy.jobs import feeds
 from hydrotidy.jobs import readings as reading_jobs
 from hydrotidy.operators import idw
 from hydrotidy.operators.dedup import keep_first
+from hydrotidy.operators.fill import backward_fill, forward_fill
 from hydrotidy.operators.profile import line_stats
 from hydrotidy.plans import quality, readings, telemetry
 from hydrotidy.sinks.csv_out import read_datasets, write_datasets
@@ -154,3 +155,9 @@ def test_known_readings_are_ranked_after_the_shuffle_only(static_plans, spark, m
 
 def test_line_counters_never_sort_a_scan(static_plans, spark, small):
     assert "SortExec" not in scan_steps(line_stats(spark.createDataFrame([], small.feed_rows.schema)))
+
+
+@pytest.mark.parametrize("fill", [forward_fill, backward_fill])
+def test_carry_fills_deal_blocks_out_by_number(spark, fill):
+    lines = spark.createDataFrame([("f", 1, 2.0)], "file_name string, line_no long, v double")
+    assert "REPARTITION_BY_NUM" in fill(lines, "v", "filled", ["file_name"])._jdf.queryExecution().toString()
